@@ -604,9 +604,8 @@ FROM s
 """
 
 
-def training_input_check(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
-    """One row judging whether the raw export can be trained on: label gaps, size, empty features."""
-    raw = read_listings(spark, data_dir)
+def input_check(raw: DataFrame, folds: int = 10) -> DataFrame:
+    """One row judging whether a raw listings table can be trained on: label gaps, size, empty features."""
     present = []
     for c in _FEATURES_RAW:
         observed = F.col(c).isNotNull()
@@ -632,6 +631,11 @@ def training_input_check(spark: SparkSession, data_dir: str, folds: int = 10) ->
     )
 
 
+def training_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row judging whether the raw export can be trained on: label gaps, size, empty features."""
+    return input_check(read_listings(spark, data_dir))
+
+
 def assert_trainable(check: DataFrame) -> dict:
     """Raise with a clear message when the export is not fit to train on; returns the check row."""
     row = one_row(check)
