@@ -21,6 +21,7 @@ from tabprice.functions import normalize_make
 from tabprice.plans.cleaning import DEFAULT_SEED, REFERENCE_TIME, clean_listings
 from tabprice.plans.features import FeatureState, feature_pipeline, fit_feature_state, idx_col, num_col
 from tabprice.plans.listing_reports import assert_trainable, input_check
+from tabprice.plans.request_checks import request_reason
 from tabprice.plans.scoring import prepared_requests
 from tabprice.plans.training import (
     DEFAULT_FOLDS,
@@ -149,8 +150,8 @@ def scaled_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accepted requests, decoded and prepared for the model."""
-    prepared = prepared_requests(read_requests(spark, data_dir).dropDuplicates(["request_id"]), REFERENCE_TIME)
-    return prepared.where(F.col("_reason").isNull()).drop("_reason")
+    rows = read_requests(spark, data_dir).dropDuplicates(["request_id"]).where(request_reason().isNull())
+    return prepared_requests(rows, REFERENCE_TIME)
 
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
