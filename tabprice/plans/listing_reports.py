@@ -651,12 +651,21 @@ def assert_trainable(check: DataFrame) -> dict:
 # The full cleaning job and its report.
 
 
+CLEAN_LISTINGS_SQL = f"{S.CLEANED_WITH} SELECT {', '.join(CLEAN_COLUMNS)} FROM cleaned"
+
+
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned training table (written as Parquet under the work folder) for the reference time."""
     run = run_cleaning(read_listings(spark, data_dir), new_run_folder(spark, "clean"), REFERENCE_TIME, DEFAULT_SEED)
     return run.cleaned
 
 
+PROJECT_FEATURES_SQL = (
+    f"{S.CLEANED_WITH} SELECT listing_id, manufactor, Year, model, Hand, Gear, capacity_Engine, Engine_type, "
+    "Prev_ownership, Curr_ownership, Area, City, Km, Test_days, Supply_score, Pic_num, Color, Price FROM cleaned"
+)
+
+
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen model features and the price of each cleaned listing, in model order."""
     from tabprice.columns import FEATURES, LABEL

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprice.columns import CATEGORY_FEATURES, ID, LABEL, NUMERIC_FEATURES
+from tabprice.plans import sql_parts as S
 from tabprice.functions import normalize_make
 from tabprice.plans.cleaning import DEFAULT_SEED, REFERENCE_TIME, clean_listings
 from tabprice.plans.features import FeatureState, feature_pipeline, fit_feature_state, idx_col, num_col
@@ -77,6 +78,65 @@ def _state(spark: SparkSession, data_dir: str) -> tuple[FeatureState, DataFrame]
     return fit_feature_state(cleaned), cleaned
 
 
+_NUM = S.NUMERIC
+_CAT = S.CATEGORY
+
+
+def _union(parts: list[str]) -> str:
+    return " UNION ALL ".join(parts)
+
+
+FIT_MEDIAN_IMPUTER_SQL = f"{S.CLEANED_WITH} " + _union(
+    [
+        f"SELECT '{c}' AS column_name, CAST(median({c}) AS DOUBLE) AS fill_value, count(*) - count({c}) AS n_missing "
+        f"FROM cleaned HAVING count({c}) > 0"
+        for c in _NUM
+    ]
+)
+
+FIT_STANDARD_SCALER_SQL = (
+    f"{S.CLEANED_WITH}, med AS (SELECT {', '.join(f'median({c}) AS {c}' for c in _NUM)} FROM cleaned), "
+    "mom AS (" + _union(
+        [
+            f"SELECT '{c}' AS column_name, avg(coalesce(c.{c}, m.{c})) AS mean, stddev_pop(coalesce(c.{c}, m.{c})) AS std, "
+            f"count(c.{c}) AS n FROM cleaned c CROSS JOIN med m"
+            for c in _NUM
+        ]
+    ) + ") SELECT column_name, mean, std, CASE WHEN std > 0 THEN std ELSE 1.0 END AS scale FROM mom WHERE n > 0"
+)
+
+FIT_MODE_IMPUTER_SQL = f"{S.CLEANED_WITH} " + _union(
+    [
+        f"SELECT '{c}' AS column_name, {S.mode_sql(c, 'cleaned')} AS fill_value, count(*) - count({c}) AS n_missing "
+        f"FROM cleaned HAVING count({c}) > 0"
+        for c in _CAT
+    ]
+)
+
+FIT_ONE_HOT_SQL = f"{S.CLEANED_WITH} " + _union(
+    [
+        f"SELECT '{c}' AS column_name, level, CAST(row_number() OVER (ORDER BY level) - 1 AS INTEGER) AS position "
+        f"FROM (SELECT DISTINCT {c} AS level FROM cleaned WHERE {c} IS NOT NULL)"
+        for c in _CAT
+    ]
+)
+
+FEATURE_LAYOUT_SQL = (
+    f"{S.CLEANED_WITH}, slots AS ("
+    + _union(
+        [f"SELECT {i} AS block, 0 AS pos, '{c}' AS column_name, CAST(NULL AS VARCHAR) AS level FROM cleaned "
+         f"HAVING count({c}) > 0" for i, c in enumerate(_NUM)]
+        + [f"SELECT {100 + j} AS block, row_number() OVER (ORDER BY level) AS pos, '{c}', level "
+           f"FROM (SELECT DISTINCT {c} AS level FROM cleaned WHERE {c} IS NOT NULL)" for j, c in enumerate(_CAT)]
+    )
+    + ") SELECT CAST(row_number() OVER (ORDER BY block, pos) - 1 AS INTEGER) AS slot, column_name, level FROM slots"
+)
+
+ASSIGN_FOLDS_SQL = (
+    f"{S.CLEANED_WITH} SELECT listing_id, CAST(ntile(10) OVER (ORDER BY listing_id) - 1 AS INTEGER) AS fold FROM cleaned"
+)
+
+
 def fit_median_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill value (exact median) and missing count of each numeric feature over the cleaned rows."""
     state, _ = _state(spark, data_dir)

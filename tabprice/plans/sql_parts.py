@@ -75,3 +75,58 @@ def sampled_fill_ctes(seed: int, columns: list[str], source: str = "parsed") ->
 def sampled_fill_sql(seed: int, c: str, alias: str = "p") -> str:
     draw = draw_sql(seed, c, f"(SELECT t FROM total_{c})", id_expr=f"{alias}.listing_id")
     return f"coalesce({alias}.{c}, (SELECT level FROM ranges_{c} r WHERE {draw} >= r.lo AND {draw} < r.lo + r.n), 'Unknown')"
+
+
+SAMPLED = ["Prev_ownership", "Curr_ownership", "Color"]
+NUMERIC = ["Year", "Hand", "capacity_Engine", "Km", "Test_days", "Supply_score", "Pic_num"]
+CATEGORY = ["manufactor", "model", "Gear", "Engine_type", "Prev_ownership", "Curr_ownership", "Area", "City", "Color"]
+
+
+def _engine_mode_ctes() -> str:
+    return (
+        "etc AS (SELECT model, Engine_type, count(*) AS n FROM parsed WHERE model IS NOT NULL AND Engine_type IS NOT NULL "
+        "GROUP BY 1, 2), et AS (SELECT model, first(Engine_type ORDER BY n DESC, Engine_type) AS mode FROM etc GROUP BY 1)"
+    )
+
+
+def _cleaned_with(seed: int = 42) -> str:
+    fences = ", ".join(
+        f"quantile_cont({c}, 0.15) AS q15_{c}, quantile_cont({c}, 0.85) AS q85_{c}" for c in NUMERIC
+    )
+    keep = " AND ".join(
+        f"NOT coalesce(f.{c} < q.q15_{c} - 1.5 * (q.q85_{c} - q.q15_{c}) OR f.{c} > q.q85_{c} + 1.5 * (q.q85_{c} - q.q15_{c}), false)"
+        for c in NUMERIC
+    )
+    return (
+        f"{PARSED_WITH}, {sampled_fill_ctes(seed, SAMPLED)}, "
+        f"gstats AS (SELECT {mode_sql('Gear')} AS gear, {mode_sql('Area')} AS area, "
+        "(SELECT median(Pic_num) FROM parsed) AS pic, "
+        "(SELECT test_date FROM parsed WHERE test_date IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS tmode), "
+        "cap AS (SELECT manufactor, model, median(capacity_Engine) AS m FROM parsed "
+        "WHERE manufactor IS NOT NULL AND model IS NOT NULL GROUP BY 1, 2), "
+        "kmy AS (SELECT Year, median(Km) AS m FROM parsed WHERE Year IS NOT NULL GROUP BY 1), "
+        "sup AS (SELECT manufactor, median(Supply_score) AS m FROM parsed WHERE manufactor IS NOT NULL GROUP BY 1), "
+        f"{_engine_mode_ctes()}, "
+        "filled AS (SELECT p.listing_id, p.manufactor, p.Year, p.model, p.Hand, "
+        "coalesce(p.Gear, g.gear, 'Unknown') AS Gear, "
+        "CASE WHEN p.manufactor IS NULL OR p.model IS NULL THEN NULL ELSE coalesce(p.capacity_Engine, cap.m) END AS capacity_Engine, "
+        "CASE WHEN p.model IS NULL THEN NULL ELSE coalesce(p.Engine_type, et.mode, 'Unknown') END AS Engine_type, "
+        f"{sampled_fill_sql(seed, 'Prev_ownership')} AS Prev_ownership, "
+        f"{sampled_fill_sql(seed, 'Curr_ownership')} AS Curr_ownership, "
+        "coalesce(p.Area, g.area, 'Unknown') AS Area, p.City, "
+        "CASE WHEN p.Year IS NULL THEN NULL ELSE coalesce(p.Km, kmy.m) END AS Km, "
+        "CASE WHEN p.manufactor IS NULL THEN NULL ELSE coalesce(p.Supply_score, sup.m) END AS Supply_score, "
+        "coalesce(p.Pic_num, g.pic) AS Pic_num, "
+        f"{sampled_fill_sql(seed, 'Color')} AS Color, p.Price, p.Description, "
+        f"{days_sql('coalesce(p.test_date, g.tmode, ' + AS_OF_SQL + ')')} AS Test_days "
+        "FROM parsed p CROSS JOIN gstats g "
+        "LEFT JOIN cap ON p.manufactor = cap.manufactor AND p.model = cap.model "
+        "LEFT JOIN kmy ON p.Year = kmy.Year LEFT JOIN sup ON p.manufactor = sup.manufactor "
+        "LEFT JOIN et ON p.model = et.model), "
+        f"q AS (SELECT {fences} FROM filled), "
+        f"cleaned AS (SELECT f.* FROM filled f CROSS JOIN q WHERE {keep})"
+    )
+
+
+# WITH-clause ending in ``cleaned``: the cleaned listings exactly as the cleaning job defines them.
+CLEANED_WITH = _cleaned_with()

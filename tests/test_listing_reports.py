@@ -43,3 +43,9 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale):
     folder = sf_dir(scale) if scale != "odd" else sf_dir("0.001").replace("sf0.001", "odd")
     assert_same_rows(job(spark, folder), run_duckdb(sql, folder))
+
+
+@pytest.mark.parametrize("scale", ["0.001", "odd"])
+def test_clean_listings_matches_sql(spark, scale):
+    folder = sf_dir(scale) if scale != "odd" else sf_dir("0.001").replace("sf0.001", "odd")
+    assert_same_rows(L.clean_listings(spark, folder), run_duckdb(L.CLEAN_LISTINGS_SQL, folder))
