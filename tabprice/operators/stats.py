@@ -139,19 +139,23 @@ def approx_group_median(
     )
 
 
-def group_mode(df: DataFrame, by: Sequence[str], value: str, out: str, fallback: str | None = None) -> DataFrame:
-    """Most frequent non-null ``value`` per group (ties to the smallest) and how many rows carry it.
+def group_mode(
+    df: DataFrame, by: Sequence[str], value: str, out: str, fallback: str | None = None, with_count: bool = True
+) -> DataFrame:
+    """Most frequent non-null ``value`` per group (ties to the smallest), with the group's row count.
 
-    Returns ``by..., n_rows, out, <out>_count``; an all-null group gets ``fallback`` and count 0.
+    Returns ``by..., n_rows, out`` and, with ``with_count``, ``<out>_count`` (rows carrying the mode);
+    an all-null group gets ``fallback`` and count 0.
     """
     keyed = df
     for key in by:
         keyed = keyed.where(F.col(key).isNotNull())
-    mode = exact_mode(value)
-    per_group = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"), mode.alias(out))
+    per_group = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"), exact_mode(value).alias(out))
     if fallback is not None:
         per_group = per_group.withColumn(out, F.coalesce(F.col(out), F.lit(fallback)))
-    # Count of the mode: one more small aggregate over (group, value) pairs joined back by key.
+    if not with_count:
+        return per_group
+    # Count of the mode: a second small aggregate over (group, value) pairs, joined back by key.
     pair_counts = keyed.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias(f"{out}_count"))
     pair_counts = pair_counts.withColumnRenamed(value, out)
     from tabprice.operators.joins import attach_small

@@ -132,7 +132,7 @@ def group_statistics_for(snapshot: DataFrame, value: str) -> DataFrame:
         if v == value:
             if kind == "median":
                 return group_median(snapshot, by, value, "_stat")
-            return group_mode(snapshot, by, value, "_stat", fallback=UNKNOWN).select(*by, "_stat")
+            return group_mode(snapshot, by, value, "_stat", fallback=UNKNOWN, with_count=False).select(*by, "_stat")
     raise KeyError(value)
 
 

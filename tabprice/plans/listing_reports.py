@@ -605,30 +605,40 @@ FROM s
 
 
 def input_check(raw: DataFrame, folds: int = 10) -> DataFrame:
-    """One row judging whether a raw listings table can be trained on: label gaps, size, empty features."""
+    """One row judging whether a raw listings table can be trained on: label gaps, size, empty features.
+
+    Two single-row aggregates (over the raw rows and over the de-duplicated rows) are combined on
+    the driver; only their counters leave the executors.
+    """
     present = []
     for c in _FEATURES_RAW:
         observed = F.col(c).isNotNull()
         if c in ("Supply_score", "Pic_num"):
             observed = observed & ~F.isnan(F.col(c))
         present.append(F.count_if(observed).alias(c))
-    stats = raw.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("Price").isNull() | F.isnan("Price")).cast("bigint").alias("n_null_price"),
-        F.count_if(F.col("Price") <= 0).cast("bigint").alias("n_nonpositive_price"),
-        *present,
+    stats = one_row(
+        raw.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("Price").isNull() | F.isnan("Price")).alias("n_null_price"),
+            F.count_if(F.col("Price") <= 0).alias("n_nonpositive_price"),
+            *present,
+        )
+    )
+    n_distinct = one_row(dedup_rows(raw, ID).agg(F.count(F.lit(1)).alias("n")))["n"]
+    empty = ",".join(sorted(c for c in _FEATURES_RAW if stats[c] == 0))
+    row = (
+        int(stats["n_rows"]),
+        int(stats["n_null_price"]),
+        int(stats["n_nonpositive_price"]),
+        int(n_distinct),
+        empty,
+        stats["n_null_price"] == 0 and n_distinct >= folds,
     )
-    distinct = dedup_rows(raw, ID).agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    joined = stats.join(distinct, how="inner")  # two one-row aggregates side by side
-    empty = F.array_compact(F.array(*[F.when(F.col(c) == 0, F.lit(c)) for c in _FEATURES_RAW]))
-    return joined.select(
-        "n_rows",
-        "n_null_price",
-        "n_nonpositive_price",
-        "n_distinct_rows",
-        F.array_join(F.array_sort(empty), ",").alias("all_null_features"),
-        ((F.col("n_null_price") == 0) & (F.col("n_distinct_rows") >= folds)).alias("trainable"),
+    schema = (
+        "n_rows bigint, n_null_price bigint, n_nonpositive_price bigint, n_distinct_rows bigint, "
+        "all_null_features string, trainable boolean"
     )
+    return raw.sparkSession.createDataFrame([row], schema)
 
 
 def training_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
