@@ -27,7 +27,9 @@ def row_ranks(
     """Add a 0-based position of each row in the global order of ``order_cols`` (ties broken arbitrarily).
 
     Rows are range-partitioned and sorted within partitions; ``monotonically_increasing_id`` then
-    encodes (partition, position). Only one count per partition reaches the driver.
+    encodes (partition, position). Only one count per partition reaches the driver. Range bounds
+    are sampled deterministically, so a recomputed partition (after an executor loss, or for the
+    second use below) gets the same rows in the same order when ``order_cols`` are unique.
     """
     parts = _partitions(df, num_partitions)
     ordered = (
@@ -37,7 +39,6 @@ def row_ranks(
         .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_mid")
-        .persist()
     )
     offsets = _offsets(ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
     return ordered.withColumn(out_col, _offset_of(offsets) + F.col("_pos")).drop("_part", "_pos")
@@ -55,7 +56,7 @@ def running_total(
     ``order_cols`` must identify rows uniquely for the result to be deterministic.
     """
     parts = _partitions(df, num_partitions)
-    ordered = df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id()).persist()
+    ordered = df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id())
     offsets = _offsets(ordered.groupBy("_part").agg(F.sum(weight_col).alias("_n")))
     window = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = F.coalesce(F.sum(weight_col).over(window), F.lit(0))

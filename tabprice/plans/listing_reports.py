@@ -53,7 +53,7 @@ from tabprice.plans.cleaning import (
     parsed_listings,
     with_test_date,
 )
-from tabprice.sources.tables import new_run_folder, read_listings
+from tabprice.sources.tables import new_run_folder, read_listings, write_table
 
 _AS_OF = as_of_micros(REFERENCE_TIME)
 
@@ -62,6 +62,11 @@ def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_rows(read_listings(spark, data_dir), ID)
 
 
+def _snapshot(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate table that several statistics read, and read it back (cuts the lineage)."""
+    return write_table(df, new_run_folder(spark, label))
+
+
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated, NaN as NULL, numbers and test date parsed, ``Test_days`` unfilled."""
     parsed = parsed_listings(_deduped(spark, data_dir))
@@ -92,7 +97,7 @@ def make_km_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per make (exact text, NULL its own group): listings, median mileage and median price after
     de-duplication, mileage parsing, a by-year median fill of mileage and a mileage fence filter."""
     deduped = _deduped(spark, data_dir).select("listing_id", "manufactor", "Year", "Km", "Price")
-    parsed = deduped.withColumn("Km", parse_number("Km", strip_commas=True)).cache()
+    parsed = _snapshot(spark, deduped.withColumn("Km", parse_number("Km", strip_commas=True)), "make-km")
     by_year = group_median(parsed, ["Year"], "Km", "_stat")
     filled = fill_from_groups(parsed, by_year, ["Year"], "Km", "_stat", null_keys="keep")
     bounds = fence_dict(percentile_fences(filled, ["Km"]))
@@ -247,7 +252,7 @@ FROM parsed p
 
 def fill_sampled_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ownership and colour NULLs filled by seeded frequency-weighted draws from observed values."""
-    rows = _deduped(spark, data_dir).select(ID, *SAMPLED_COLUMNS).cache()
+    rows = _snapshot(spark, _deduped(spark, data_dir).select(ID, *SAMPLED_COLUMNS), "sampled")
     return fill_sampled(rows, SAMPLED_COLUMNS, ID, DEFAULT_SEED, fallback=UNKNOWN)
 
 
@@ -260,7 +265,7 @@ SELECT listing_id, coalesce(Gear, {S.mode_sql('Gear')}, 'Unknown') AS Gear,
 
 def fill_global_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gearbox and area NULLs filled with each column's most frequent value (ties to the smallest)."""
-    rows = _deduped(spark, data_dir).select(ID, "Gear", "Area").cache()
+    rows = _snapshot(spark, _deduped(spark, data_dir).select(ID, "Gear", "Area"), "modes")
     modes = one_row(rows.agg(exact_mode("Gear").alias("Gear"), exact_mode("Area").alias("Area")))
     return fill_constants(rows, {c: (v if v is not None else UNKNOWN) for c, v in modes.items()})
 
@@ -275,7 +280,7 @@ SELECT listing_id, test_date, {S.days_sql('test_date')} AS Test_days FROM f
 
 def fill_test_date_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing or unparseable test dates filled with the most common one, then test age in days."""
-    rows = with_test_date(_deduped(spark, data_dir).select(ID, "Test")).cache()
+    rows = _snapshot(spark, with_test_date(_deduped(spark, data_dir).select(ID, "Test")), "test-dates")
     mode = one_row(rows.agg(exact_mode(F.unix_micros("test_date")).alias("m")))["m"]
     filled = F.coalesce(F.col("test_date"), micros_to_timestamp(mode if mode is not None else _AS_OF))
     out = rows.select(ID, filled.alias("test_date"))
@@ -290,7 +295,7 @@ SELECT listing_id, coalesce(Pic_num, (SELECT median(Pic_num) FROM parsed)) AS Pi
 
 def fill_pic_num_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Photo-count NULLs (NaN included) filled with the median over all de-duplicated listings."""
-    rows = parsed_listings(_deduped(spark, data_dir)).select(ID, "Pic_num").cache()
+    rows = _snapshot(spark, parsed_listings(_deduped(spark, data_dir)).select(ID, "Pic_num"), "pic-num")
     median = one_row(rows.agg(exact_median("Pic_num").alias("m")))["m"]
     return fill_constants(rows, {"Pic_num": median})
 
@@ -315,9 +320,11 @@ LEFT JOIN sup ON p.manufactor = sup.manufactor
 def fill_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engine size by make and model, mileage by year, supply score by make: NULLs take the group
     median; a row with a NULL key part gets NULL."""
-    rows = parsed_listings(_deduped(spark, data_dir)).select(
-        ID, "manufactor", "model", "Year", "capacity_Engine", "Km", "Supply_score"
-    ).cache()
+    rows = _snapshot(
+        spark,
+        parsed_listings(_deduped(spark, data_dir)).select(ID, "manufactor", "model", "Year", "capacity_Engine", "Km", "Supply_score"),
+        "group-medians",
+    )
     out = rows
     for value, by, kind in GROUP_FILLS:
         if kind == "median":
@@ -338,7 +345,7 @@ FROM parsed p LEFT JOIN m ON p.model = m.model
 def fill_engine_type_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Engine-type NULLs take their model's most frequent engine type ('Unknown' if none); a row
     without a model gets NULL."""
-    rows = _deduped(spark, data_dir).select(ID, "model", "Engine_type").cache()
+    rows = _snapshot(spark, _deduped(spark, data_dir).select(ID, "model", "Engine_type"), "engine-type")
     stats = group_statistics_for(rows, "Engine_type")
     return fill_from_groups(rows, stats, ["model"], "Engine_type", "_stat", null_keys="erase").select(ID, "Engine_type")
 
@@ -366,7 +373,7 @@ APPROX_GROUP_MEDIANS_COLUMNS = ["Year", "n_rows", "n_km", "median_km"]
 
 def approx_group_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model year: exact row counts and a median mileage within 1% in rank of the exact one."""
-    rows = parse_numbers(_deduped(spark, data_dir).select("Year", "Km")).cache()
+    rows = _snapshot(spark, parse_numbers(_deduped(spark, data_dir).select("Year", "Km")), "km-by-year")
     out = approx_group_median(rows, ["Year"], "Km", "median_km", rank_tolerance=0.01)
     return out.select("Year", "n_rows", F.col("n_values").alias("n_km"), "median_km")
 
@@ -476,7 +483,8 @@ def quantile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_quantile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``quantile_fences`` with percentiles within 0.1% in rank, in bounded memory."""
-    return approx_percentile_fences(_parsed(spark, data_dir).cache(), NUMERIC_FEATURES, rank_tolerance=0.001)
+    rows = _snapshot(spark, _parsed(spark, data_dir).select(*NUMERIC_FEATURES), "approx-fences")
+    return approx_percentile_fences(rows, NUMERIC_FEATURES, rank_tolerance=0.001)
 
 
 def _fences_cte() -> str:
@@ -498,7 +506,7 @@ FILTER_OUTLIERS_SQL = (
 
 def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed, unfilled rows with every numeric value inside its fences (NULLs never drop a row)."""
-    rows = _parsed(spark, data_dir).select(ID, *NUMERIC_FEATURES).cache()
+    rows = _snapshot(spark, _parsed(spark, data_dir).select(ID, *NUMERIC_FEATURES), "fence-filter")
     bounds = fence_dict(percentile_fences(rows, NUMERIC_FEATURES))
     return drop_outside_fences(rows, bounds)
 
@@ -516,7 +524,7 @@ OUTLIER_COUNTS_BY_COLUMN_SQL = (
 
 def outlier_counts_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric column: rows below and above its fences and rows without a value."""
-    rows = _parsed(spark, data_dir).select(*NUMERIC_FEATURES).cache()
+    rows = _snapshot(spark, _parsed(spark, data_dir).select(*NUMERIC_FEATURES), "fence-counts")
     bounds = fence_dict(percentile_fences(rows, NUMERIC_FEATURES))
     return outlier_counts(rows, {c: bounds[c] for c in NUMERIC_FEATURES})
 

@@ -32,6 +32,9 @@ from tabprice.operators.ranking import assign_folds
 from tabprice.plans.features import FEATURES_COL, FeatureState, feature_stages, fit_feature_state
 
 NORMAL_SOLVER_MAX_FEATURES = 4096
+# Rows per partition of a cached training-vector table. Each fit is one aggregation pass over it, so
+# on small tables fewer, larger partitions cut per-task overhead; large tables keep many partitions.
+ROWS_PER_VECTOR_PARTITION = 200_000
 MAX_ITER = 1000
 TOLERANCE = 1e-10
 DEFAULT_FOLDS = 10
@@ -91,11 +94,20 @@ class FittedModel:
         return float(self.regression.intercept)
 
 
+def cached_vectors(features: PipelineModel, rows: DataFrame, n_rows: int) -> DataFrame:
+    """Training vectors and labels, cached in about ``n_rows / ROWS_PER_VECTOR_PARTITION`` partitions."""
+    vectors = features.transform(rows).select(FEATURES_COL, LABEL)
+    target = max(1, -(-n_rows // ROWS_PER_VECTOR_PARTITION))
+    if target < vectors.rdd.getNumPartitions():
+        vectors = vectors.coalesce(target)
+    return vectors.persist()
+
+
 def fit_model(spark: SparkSession, rows: DataFrame, alpha: float, l1_ratio: float) -> FittedModel:
     """Learn the feature state from ``rows`` and fit one elastic net on them."""
     state = fit_feature_state(rows)
     stages = feature_stages(spark, state)
-    vectors = PipelineModel(stages).transform(rows).select(FEATURES_COL, LABEL).persist()
+    vectors = cached_vectors(PipelineModel(stages), rows, state.n_rows)
     try:
         reg = elastic_net(state, alpha, l1_ratio).fit(vectors)
     finally:
@@ -140,42 +152,54 @@ def cross_validate(
     candidates: list[tuple[int, float, float]],
     k: int = DEFAULT_FOLDS,
     parallelism: int = 8,
+    fold_parallelism: int = 2,
 ) -> CrossValidation:
     """Score every candidate ``(candidate_id, alpha, l1_ratio)`` by k-fold cross-validation.
 
-    ``folded`` holds the cleaned rows with a ``fold`` column. For each fold the feature state is
-    learned from the other folds only, their vectors are cached once, and the candidates are fitted
-    concurrently (each fit is a Spark job; the pool only overlaps them). The held-out fold is then
-    scored for all candidates in one aggregate.
+    ``folded`` holds the cleaned rows with a ``fold`` column. The k feature states (each learned
+    from the other folds only) are computed first, as k concurrent aggregates. Then, for at most
+    ``fold_parallelism`` folds at a time, the fold's training vectors are cached once, the
+    candidates are fitted concurrently on them (``parallelism`` Spark jobs in flight), and the
+    held-out fold is scored for all candidates in a single aggregate before the cache is released.
     """
     cv = CrossValidation()
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for f in range(k):
-            train = folded.where(F.col("fold") != f)
-            held = folded.where(F.col("fold") == f)
-            state = fit_feature_state(train)
-            stages = feature_stages(spark, state)
-            features = PipelineModel(stages)
-            vectors = features.transform(train).select(FEATURES_COL, LABEL).persist()
+    with ThreadPoolExecutor(max_workers=max(1, min(k, parallelism))) as pool:
+        states = list(pool.map(lambda f: fit_feature_state(folded.where(F.col("fold") != f)), range(k)))
+
+    fit_pool = ThreadPoolExecutor(max_workers=max(1, parallelism))
+
+    def run_fold(f: int):
+        train = folded.where(F.col("fold") != f)
+        held = folded.where(F.col("fold") == f)
+        state = states[f]
+        features = PipelineModel(feature_stages(spark, state))
+        vectors = cached_vectors(features, train, state.n_rows)
+        try:
             vectors.count()
             fits = list(
-                pool.map(
-                    lambda cand, st=state, vec=vectors: (cand[0], elastic_net(st, cand[1], cand[2]).fit(vec)),
-                    candidates,
-                )
+                fit_pool.map(lambda cand: (cand[0], elastic_net(state, cand[1], cand[2]).fit(vectors)), candidates)
             )
             scored = features.transform(held).select(FEATURES_COL, LABEL)
             for cid, model in fits:
                 scored = model.copy().setPredictionCol(f"p{cid}").transform(scored)
-                cv.fold_models[(cid, f)] = model
             errs = scored.agg(
                 F.count(F.lit(1)).alias("n"),
                 *[F.sqrt(F.avg((F.col(LABEL) - F.col(f"p{cid}")) ** 2)).alias(f"r{cid}") for cid, _m in fits],
             ).first()
+        finally:
             vectors.unpersist()
-            cv.fold_pipelines[f] = features
-            for cid, _m in fits:
-                cv.fold_rows.append((cid, f, int(errs["n"]), float(errs[f"r{cid}"])))
+        rows = [(cid, f, int(errs["n"]), float(errs[f"r{cid}"])) for cid, _m in fits]
+        return f, features, fits, rows
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, fold_parallelism)) as fold_pool:
+            for f, features, fits, rows in fold_pool.map(run_fold, range(k)):
+                cv.fold_pipelines[f] = features
+                for cid, model in fits:
+                    cv.fold_models[(cid, f)] = model
+                cv.fold_rows.extend(rows)
+    finally:
+        fit_pool.shutdown()
     return cv
 
 
