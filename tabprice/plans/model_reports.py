@@ -24,6 +24,7 @@ from tabprice.plans.features import FeatureState, feature_pipeline, fit_feature_
 from tabprice.plans.listing_reports import assert_trainable, input_check
 from tabprice.plans.request_checks import request_reason
 from tabprice.plans.scoring import prepared_requests
+from tabprice.sources.requests import dedup_requests
 from tabprice.plans.training import (
     DEFAULT_FOLDS,
     CrossValidation,
@@ -210,7 +211,7 @@ def scaled_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accepted requests, decoded and prepared for the model."""
-    rows = read_requests(spark, data_dir).dropDuplicates(["request_id"]).where(request_reason().isNull())
+    rows = dedup_requests(read_requests(spark, data_dir)).where(request_reason().isNull())
     return prepared_requests(rows, REFERENCE_TIME)
 
 

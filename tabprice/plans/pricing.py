@@ -15,6 +15,7 @@ from tabprice.plans.cleaning import REFERENCE_TIME
 from tabprice.plans.model_reports import training_run
 from tabprice.plans.scoring import PREDICTION_COLUMNS, merge_new_keys, score_requests as price_requests
 from tabprice.plans.training import load_model
+from tabprice.sources.requests import dedup_requests
 from tabprice.sources.tables import new_run_folder, read_requests, write_table
 from tabprice.streaming.request_stream import run_scoring_stream, run_validation_counts_stream, utc_day
 
@@ -36,15 +37,15 @@ def score_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     into one table by request_id (a day already merged adds nothing when run again).
 
     The scoring plan is built once; each day runs it under a ``ts`` range filter that reaches the
-    Parquet scan (copies of a post share their ``ts``, so collapsing them on ``(request_id, ts)``
-    keeps the filter below the de-duplication). The table is partitioned by day, and every copy of
-    a post falls in its own ``ts`` day, so a day's merge reads only that day's keys.
+    Parquet scan (copies of a post are whole-row equal, so the de-duplication groups on every
+    column, ``ts`` included, and the filter passes below it). The table is partitioned by day, and
+    every copy of a post falls in its own ``ts`` day, so a day's merge reads only that day's keys.
     """
     run = training_run(spark, data_dir)
     model = load_model(spark, run.model_path).pipeline
     requests = read_requests(spark, data_dir)
     days = sorted(r["d"] for r in requests.select(utc_day(F.col("ts")).alias("d")).distinct().collect())
-    distinct = requests.dropDuplicates(["request_id", "ts"])
+    distinct = dedup_requests(requests)
     scored = price_requests(model, distinct, REFERENCE_TIME, distinct=False, passthrough=("ts",))
     table = new_run_folder(spark, "predictions-daily")
     for day in days:

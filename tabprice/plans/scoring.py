@@ -16,7 +16,7 @@ from tabprice.functions import as_of_micros, days_between
 from tabprice.functions.parse import micros_to_timestamp, parse_date_strict
 from tabprice.plans.request_checks import request_reason
 from tabprice.columns import REQUEST_FIELDS
-from tabprice.sources.requests import decode_requests
+from tabprice.sources.requests import decode_requests, dedup_requests
 
 PREDICTION_COLUMNS = ["request_id", "predicted_price", "status", "reason"]
 
@@ -60,12 +60,12 @@ def score_requests(
 ) -> DataFrame:
     """``request_id, predicted_price, status, reason`` for every distinct request, rejected ones included.
 
-    With ``distinct`` redelivered posts are collapsed first (a shuffle on ``request_id``); a caller
+    With ``distinct`` redelivered posts are collapsed first (one hash-aggregate shuffle); a caller
     that already holds one row per id (a de-duplicated stream) passes ``False``. The raw form fields
     ride through the model under private names and the validation rules are applied after it, which
     keeps the plan the model stages analyse small. ``passthrough`` columns of the input are kept.
     """
-    rows = requests.dropDuplicates(["request_id"]) if distinct else requests
+    rows = dedup_requests(requests) if distinct else requests
     raw = rows.select("*", *[F.col(f).alias(_raw_name(f)) for f in REQUEST_FIELDS])
     keep = ("request_id", *passthrough, *[_raw_name(f) for f in REQUEST_FIELDS])
     prepared = prepared_requests(raw, as_of, keep=keep)

@@ -41,11 +41,13 @@ DECODED_NAMES = {
 def dedup_requests(df: DataFrame, count_col: str | None = None) -> DataFrame:
     """One row per ``request_id``; redelivered posts repeat the whole row, so any copy stands for all.
 
-    With ``count_col`` the number of deliveries is added. The aggregation combines copies map-side.
+    Because copies are identical, a whole-row distinct is one row per id; it runs as a hash
+    aggregate that collapses copies map-side (keying on the id alone would need a sort-based
+    ``first()`` over every text column). With ``count_col`` the number of deliveries is added.
     """
     if count_col:
         return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
-    return df.dropDuplicates(["request_id"])
+    return df.dropDuplicates()
 
 
 def field_value(field: str) -> Column:
