@@ -91,7 +91,7 @@ def parse_date_strict(c: Column | str) -> Column:
 
 
 def as_of_micros(as_of: str | _dt.datetime | None) -> int:
-    """Reference time as microseconds since the epoch.
+    """A moment as microseconds since the epoch.
 
     A string is read as 'yyyy-MM-dd HH:mm:ss' in UTC, a naive datetime is taken as UTC, and ``None``
     means the current time.

@@ -47,8 +47,8 @@ from tabprice.operators.stats import (
 )
 from tabprice.sources.tables import write_table
 
-# Reference time of the bundled listings export and request feed ("now" for test ages).
-REFERENCE_TIME = "2024-08-01 12:00:00"
+# "Now" of the bundled listings export and request feed, used for test ages.
+EXPORT_AS_OF = "2024-08-01 12:00:00"
 DEFAULT_SEED = 42
 
 # Group fills: (value column, group key, statistic kind).
@@ -155,14 +155,14 @@ class CleaningRun:
 def clean_listings(
     raw: DataFrame,
     out_folder: str,
-    as_of: str | None = REFERENCE_TIME,
+    as_of: str | None = EXPORT_AS_OF,
     seed: int = DEFAULT_SEED,
     null_keys: str = "erase",
 ) -> CleaningRun:
     """Run the whole cleaning chain on a raw listings table; writes ``snapshot`` and ``cleaned`` Parquet
     tables under ``out_folder`` and returns them with the fences used.
 
-    ``as_of`` is the reference time for test ages ('yyyy-MM-dd HH:mm:ss' UTC, ``None`` for now).
+    ``as_of`` is the moment test ages are measured to ('yyyy-MM-dd HH:mm:ss' UTC, ``None`` for now).
     ``null_keys='erase'`` nulls a group-filled value whose group key is NULL (the export's semantics);
     ``'keep'`` leaves such values alone.
     """

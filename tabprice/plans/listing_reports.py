@@ -45,7 +45,7 @@ from tabprice.plans.cleaning import (
     CLEAN_COLUMNS,
     DEFAULT_SEED,
     GROUP_FILLS,
-    REFERENCE_TIME,
+    EXPORT_AS_OF,
     clean_listings as run_cleaning,
     global_fill_values,
     group_statistics_for,
@@ -55,7 +55,7 @@ from tabprice.plans.cleaning import (
 )
 from tabprice.sources.tables import new_run_folder, read_listings, write_table
 
-_AS_OF = as_of_micros(REFERENCE_TIME)
+_AS_OF = as_of_micros(EXPORT_AS_OF)
 
 
 def _deduped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +193,7 @@ TEST_DAYS_SQL = f"SELECT listing_id, {S.days_sql(S.test_date_sql('Test'))} AS Te
 
 
 def test_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole days from each raw row's test date to the reference time (NULL without a date)."""
+    """Whole days from each raw row's test date to the export time (NULL without a date)."""
     dated = with_test_date(read_listings(spark, data_dir).select(ID, "Test"))
     return dated.select(ID, days_between("test_date", _AS_OF).alias("Test_days"))
 
@@ -673,8 +673,8 @@ CLEAN_LISTINGS_SQL = f"{S.CLEANED_WITH} SELECT {', '.join(CLEAN_COLUMNS)} FROM c
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned training table (written as Parquet under the work folder) for the reference time."""
-    run = run_cleaning(read_listings(spark, data_dir), new_run_folder(spark, "clean"), REFERENCE_TIME, DEFAULT_SEED)
+    """The cleaned training table (written as Parquet under the work folder) as of the export time."""
+    run = run_cleaning(read_listings(spark, data_dir), new_run_folder(spark, "clean"), EXPORT_AS_OF, DEFAULT_SEED)
     return run.cleaned
 
 
@@ -703,7 +703,7 @@ _STILL_NULL_COLUMNS = _FILLED_REPORT_COLUMNS[:3] + ["Test_days"] + _FILLED_REPOR
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by de-duplication and by the fences, cells filled per column, and NULLs left."""
     raw = read_listings(spark, data_dir)
-    run = run_cleaning(raw, new_run_folder(spark, "clean-report"), REFERENCE_TIME, DEFAULT_SEED)
+    run = run_cleaning(raw, new_run_folder(spark, "clean-report"), EXPORT_AS_OF, DEFAULT_SEED)
     snap = run.snapshot
     n_raw = raw.count()
     n_snap = snap.count()

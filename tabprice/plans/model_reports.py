@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabprice.columns import CATEGORY_FEATURES, ID, LABEL, NUMERIC_FEATURES
 from tabprice.plans import sql_parts as S
 from tabprice.functions import normalize_make
-from tabprice.plans.cleaning import DEFAULT_SEED, REFERENCE_TIME, clean_listings
+from tabprice.plans.cleaning import DEFAULT_SEED, EXPORT_AS_OF, clean_listings
 from tabprice.plans.features import FeatureState, feature_pipeline, fit_feature_state, idx_col, num_col
 from tabprice.plans.listing_reports import assert_trainable, input_check
 from tabprice.plans.request_checks import request_reason
@@ -61,7 +61,7 @@ def _key(spark: SparkSession, data_dir: str, *extra) -> tuple:
 
 
 def cleaned_listings(spark: SparkSession, data_dir: str, normalize: bool = False) -> CleanedListings:
-    """Clean the listings once per session and folder (reference time, seed 42); reused by later jobs."""
+    """Clean the listings once per session and folder (export time, seed 42); reused by later jobs."""
     key = _key(spark, data_dir, normalize)
     with _LOCK:
         if key not in _CLEANED:
@@ -69,7 +69,7 @@ def cleaned_listings(spark: SparkSession, data_dir: str, normalize: bool = False
             if normalize:
                 raw = raw.withColumn("manufactor", normalize_make("manufactor"))
             folder = new_run_folder(spark, "train")
-            run = clean_listings(raw, f"{folder}/clean", REFERENCE_TIME, DEFAULT_SEED)
+            run = clean_listings(raw, f"{folder}/clean", EXPORT_AS_OF, DEFAULT_SEED)
             _CLEANED[key] = CleanedListings(folder, run.cleaned, run.snapshot)
         return _CLEANED[key]
 
@@ -212,7 +212,7 @@ def scaled_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def accepted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accepted requests, decoded and prepared for the model."""
     rows = dedup_requests(read_requests(spark, data_dir)).where(request_reason().isNull())
-    return prepared_requests(rows, REFERENCE_TIME)
+    return prepared_requests(rows, EXPORT_AS_OF)
 
 
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -350,9 +350,9 @@ def train_price_model_normalized(spark: SparkSession, data_dir: str) -> DataFram
     return spark.read.parquet(run.results_path).select("candidate_id", "alpha", "l1_ratio", "mean_rmse", "is_best")
 
 
-def reproduce_reference_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original application's training result on this export: chosen alpha and l1_ratio and the
-    best mean cross-validated RMSE, with raw make spellings kept as the original training did."""
+def tuned_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of the training job on raw make spellings: the chosen alpha and l1_ratio, their mean
+    cross-validated RMSE, the rows the final refit used and the number of feature slots."""
     run = training_run(spark, data_dir)
     alpha, l1 = next((a, r) for cid, a, r in run.grid if cid == run.best_id)
     return spark.createDataFrame(

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprice.plans.cleaning import REFERENCE_TIME
+from tabprice.plans.cleaning import EXPORT_AS_OF
 from tabprice.plans.model_reports import training_run
 from tabprice.plans.scoring import PREDICTION_COLUMNS, merge_new_keys, score_requests as price_requests
 from tabprice.plans.training import load_model
@@ -29,7 +29,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     run = training_run(spark, data_dir)
     model = load_model(spark, run.model_path).pipeline
     out = new_run_folder(spark, "predictions")
-    return write_table(price_requests(model, read_requests(spark, data_dir), REFERENCE_TIME), out)
+    return write_table(price_requests(model, read_requests(spark, data_dir), EXPORT_AS_OF), out)
 
 
 def score_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def score_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_requests(spark, data_dir)
     days = sorted(r["d"] for r in requests.select(utc_day(F.col("ts")).alias("d")).distinct().collect())
     distinct = dedup_requests(requests)
-    scored = price_requests(model, distinct, REFERENCE_TIME, distinct=False, passthrough=("ts",))
+    scored = price_requests(model, distinct, EXPORT_AS_OF, distinct=False, passthrough=("ts",))
     table = new_run_folder(spark, "predictions-daily")
     for day in days:
         start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
@@ -61,7 +61,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, run.model_path).pipeline
     folder = new_run_folder(spark, "stream-predictions")
     run_scoring_stream(
-        spark, model, data_dir, f"{folder}/out", f"{folder}/checkpoint", REFERENCE_TIME, file_pattern=REQUEST_FILES
+        spark, model, data_dir, f"{folder}/out", f"{folder}/checkpoint", EXPORT_AS_OF, file_pattern=REQUEST_FILES
     )
     return spark.read.parquet(f"{folder}/out").select(*PREDICTION_COLUMNS)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabprice.columns import REQUEST_FIELDS, UNKNOWN
 from tabprice.functions import as_of_micros, days_between, normalize_make
 from tabprice.functions.parse import micros_to_timestamp, parse_date_strict
-from tabprice.plans.cleaning import REFERENCE_TIME
+from tabprice.plans.cleaning import EXPORT_AS_OF
 from tabprice.plans.request_checks import field_reason, range_reason, request_reason
 from tabprice.sources.requests import (
     INTEGER_FIELDS,
@@ -23,7 +23,7 @@ from tabprice.sources.requests import (
 )
 from tabprice.sources.tables import read_requests
 
-_AS_OF = as_of_micros(REFERENCE_TIME)
+_AS_OF = as_of_micros(EXPORT_AS_OF)
 _NUM_RE = " *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *"
 _INT_RE = " *[+-]?[0-9]+ *"
 _DATE_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -273,12 +273,12 @@ REQUEST_TEST_DAYS_SQL = (
 
 
 def request_test_date(test_text) -> F.Column:
-    """Decoded test text as a date (midnight UTC); blank or bad text falls back to the reference time."""
+    """Decoded test text as a date (midnight UTC); blank or bad text falls back to the export time."""
     return F.coalesce(parse_date_strict(test_text), micros_to_timestamp(_AS_OF))
 
 
 def request_test_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from each request's decoded test date to the reference time (bad dates give 0)."""
+    """Days from each request's decoded test date to the export time (bad dates give 0)."""
     decoded = decode_fields(distinct_requests(spark, data_dir)).select("request_id", "Test")
     dated = decoded.select("request_id", request_test_date(F.col("Test")).alias("test_date"))
     return dated.withColumn("Test_days", days_between("test_date", _AS_OF))

@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference queries that state what the listing jobs return.
+"""Building blocks of the DuckDB statements that state what the listing jobs return.
 
 The statements are plain SQL over tables named ``listings``, ``price_requests`` and ``search_grid``;
 the tests run them in DuckDB and compare the rows with the Spark jobs' output.

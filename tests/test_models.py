@@ -1,7 +1,7 @@
 """Feature state, elastic-net optimality, cross-validation and scoring checks.
 
 The elastic net has no SQL statement, so its fits are checked against the objective's optimality
-conditions and a plain coordinate-descent reference on the collected (small) design matrix.
+conditions and a plain coordinate-descent solution on the collected (small) design matrix.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def objective(X, y, w, b, alpha, rho):
     return r @ r / (2 * len(y)) + alpha * rho * np.abs(w).sum() + alpha * (1 - rho) / 2 * w @ w
 
 
-def reference_fit(X, y, alpha, rho, sweeps=3000):
+def coordinate_descent_fit(X, y, alpha, rho, sweeps=3000):
     """Plain cyclic coordinate descent on centred data (test-only brute force)."""
     n, d = X.shape
     xm, ym = X.mean(0), y.mean()
@@ -78,7 +78,7 @@ def test_fit_is_optimal(spark, cleaned, alpha, rho):
     X = np.array([r.features.toArray() for r in rows])
     y = np.array([r.Price for r in rows])
     w, b = np.array(fitted.weights()), fitted.intercept
-    w_ref, b_ref = reference_fit(X, y, alpha, rho)
+    w_ref, b_ref = coordinate_descent_fit(X, y, alpha, rho)
     got, best = objective(X, y, w, b, alpha, rho), objective(X, y, w_ref, b_ref, alpha, rho)
     assert got <= best * (1 + 1e-6)
     assert abs((y - X @ w - b).mean()) <= 1e-6 * abs(y.mean())
