@@ -49,3 +49,43 @@ def test_matches_sql(spark, job, sql, scale):
 def test_clean_listings_matches_sql(spark, scale):
     folder = sf_dir(scale) if scale != "odd" else sf_dir("0.001").replace("sf0.001", "odd")
     assert_same_rows(L.clean_listings(spark, folder), run_duckdb(L.CLEAN_LISTINGS_SQL, folder))
+
+
+@pytest.mark.parametrize("scale", ["0.01", "odd"])
+def test_approx_group_medians_within_tolerance(spark, scale):
+    folder = sf_dir(scale) if scale != "odd" else sf_dir("0.001").replace("sf0.001", "odd")
+    exact = run_duckdb(
+        f"{L.S.PARSED_WITH} SELECT Year, count(*) AS n_rows, count(Km) AS n_km, "
+        "quantile_cont(Km, 0.49) AS lo, quantile_cont(Km, 0.51) AS hi FROM parsed WHERE Year IS NOT NULL GROUP BY Year",
+        folder,
+    )
+    bounds = {int(r.Year): r for r in exact.itertuples()}
+    got = L.approx_group_medians(spark, folder).collect()
+    assert len(got) == len(bounds)
+    for r in got:
+        b = bounds[r.Year]
+        assert (r.n_rows, r.n_km) == (b.n_rows, b.n_km)
+        if r.n_km == 0:
+            assert r.median_km is None
+        else:
+            assert b.lo - 1e-9 <= r.median_km <= b.hi + 1e-9
+
+
+@pytest.mark.parametrize("scale", ["0.01", "odd"])
+def test_approx_quantile_fences_within_tolerance(spark, scale):
+    folder = sf_dir(scale) if scale != "odd" else sf_dir("0.001").replace("sf0.001", "odd")
+    cols = ["Year", "Hand", "capacity_Engine", "Km", "Test_days", "Supply_score", "Pic_num"]
+    sql = (
+        f"{L.S.PARSED_WITH}, p2 AS (SELECT *, {L.S.days_sql('test_date')} AS Test_days FROM parsed) "
+        + " UNION ALL ".join(
+            f"SELECT '{c}' AS c, quantile_cont({c}, 0.149) AS a, quantile_cont({c}, 0.151) AS b, "
+            f"quantile_cont({c}, 0.849) AS x, quantile_cont({c}, 0.851) AS y FROM p2"
+            for c in cols
+        )
+    )
+    bounds = {r.c: r for r in run_duckdb(sql, folder).itertuples()}
+    for r in L.approx_quantile_fences(spark, folder).collect():
+        b = bounds[r.column_name]
+        assert b.a - 1e-9 <= r.q15 <= b.b + 1e-9 and b.x - 1e-9 <= r.q85 <= b.y + 1e-9
+        assert r.low == pytest.approx(r.q15 - 1.5 * (r.q85 - r.q15))
+        assert r.high == pytest.approx(r.q85 + 1.5 * (r.q85 - r.q15))
