@@ -376,7 +376,8 @@ def predict_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def rmse_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold error of the chosen candidate per make (exact text, NULL its own group)."""
     run = training_run(spark, data_dir)
-    preds = out_of_fold_predictions(run.cv, run.folded, run.best_id)
+    alpha, l1 = next((a, r) for cid, a, r in run.grid if cid == run.best_id)
+    preds = out_of_fold_predictions(spark, run.folded, alpha, l1)
     err = F.col(LABEL) - F.col("prediction")
     return preds.groupBy("manufactor").agg(
         F.count(F.lit(1)).alias("n_listings"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("mean_error")

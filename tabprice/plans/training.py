@@ -117,11 +117,9 @@ def fit_model(spark: SparkSession, rows: DataFrame, alpha: float, l1_ratio: floa
 
 @dataclass
 class CrossValidation:
-    """Per (candidate, fold) held-out errors and the fitted fold models, kept for out-of-fold scoring."""
+    """Held-out error of every (candidate, fold)."""
 
     fold_rows: list = field(default_factory=list)  # (candidate_id, fold, n_heldout, rmse)
-    fold_pipelines: dict = field(default_factory=dict)  # fold -> feature PipelineModel
-    fold_models: dict = field(default_factory=dict)  # (candidate_id, fold) -> LinearRegressionModel
 
     def summary(self) -> list[tuple]:
         """``(candidate_id, mean_rmse, std_rmse)`` per candidate: unweighted over its folds."""
@@ -146,6 +144,13 @@ def with_folds(rows: DataFrame, k: int = DEFAULT_FOLDS) -> DataFrame:
     return assign_folds(rows, ID, k)
 
 
+# The grid search works from normal-equation statistics when a fold's training rows outnumber the
+# square of its feature count: a fit on d pseudo-rows costs about d^3, a direct fit one pass of
+# rows x (non-zeros per row)^2, and 25 fits per fold multiply the latter. Beyond
+# STATISTICS_MAX_FEATURES the d x d statistics are too large for the driver and fits stay direct.
+STATISTICS_MAX_FEATURES = 2048
+
+
 def cross_validate(
     spark: SparkSession,
     folded: DataFrame,
@@ -153,19 +158,48 @@ def cross_validate(
     k: int = DEFAULT_FOLDS,
     parallelism: int = 8,
     fold_parallelism: int = 2,
+    method: str = "auto",
 ) -> CrossValidation:
     """Score every candidate ``(candidate_id, alpha, l1_ratio)`` by k-fold cross-validation.
 
     ``folded`` holds the cleaned rows with a ``fold`` column. The k feature states (each learned
-    from the other folds only) are computed first, as k concurrent aggregates. Then, for at most
-    ``fold_parallelism`` folds at a time, the fold's training vectors are cached once, the
-    candidates are fitted concurrently on them (``parallelism`` Spark jobs in flight), and the
-    held-out fold is scored for all candidates in a single aggregate before the cache is released.
+    from the other folds only) are computed first, as k concurrent aggregates. With
+    ``method='statistics'`` the folds' normal equations come from one grouped pass over the rows and
+    every fit and held-out score works from them (see ``normal_equations``); with ``'direct'`` each
+    fold's vectors are cached and every candidate is fitted on them. ``'auto'`` picks by the cost
+    model above.
     """
-    cv = CrossValidation()
     with ThreadPoolExecutor(max_workers=max(1, min(k, parallelism))) as pool:
         states = list(pool.map(lambda f: fit_feature_state(folded.where(F.col("fold") != f)), range(k)))
+    if method == "auto":
+        widest = max(len(st.layout()) for st in states)
+        fewest = min(st.n_rows for st in states)
+        method = "statistics" if widest <= STATISTICS_MAX_FEATURES and fewest >= widest * widest else "direct"
+    if method == "statistics":
+        return _cross_validate_statistics(spark, folded, candidates, states, k, parallelism)
+    return _cross_validate_direct(spark, folded, candidates, states, k, parallelism, fold_parallelism)
+
+
+def _cross_validate_statistics(spark, folded, candidates, states, k, parallelism) -> CrossValidation:
+    from tabprice.plans.normal_equations import design_map, fit_on_statistics, fold_statistics, heldout_rmse, moments
 
+    index, stats = fold_statistics(folded, k)
+    total = stats.sum(axis=0)
+    cv = CrossValidation()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for f in range(k):
+            amap = design_map(states[f], index)
+            train = moments(amap @ (total - stats[f]) @ amap.T)
+            held = moments(amap @ stats[f] @ amap.T)
+            fits = fit_on_statistics(spark, train, candidates, pool)
+            for cid, _a, _r in candidates:
+                w, b = fits[cid]
+                cv.fold_rows.append((cid, f, int(round(held["n"])), heldout_rmse(held, w, b)))
+    return cv
+
+
+def _cross_validate_direct(spark, folded, candidates, states, k, parallelism, fold_parallelism) -> CrossValidation:
+    cv = CrossValidation()
     fit_pool = ThreadPoolExecutor(max_workers=max(1, parallelism))
 
     def run_fold(f: int):
@@ -188,28 +222,26 @@ def cross_validate(
             ).first()
         finally:
             vectors.unpersist()
-        rows = [(cid, f, int(errs["n"]), float(errs[f"r{cid}"])) for cid, _m in fits]
-        return f, features, fits, rows
+        return f, [(cid, f, int(errs["n"]), float(errs[f"r{cid}"])) for cid, _m in fits]
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, fold_parallelism)) as fold_pool:
-            for f, features, fits, rows in fold_pool.map(run_fold, range(k)):
-                cv.fold_pipelines[f] = features
-                for cid, model in fits:
-                    cv.fold_models[(cid, f)] = model
+            for _f, rows in fold_pool.map(run_fold, range(k)):
                 cv.fold_rows.extend(rows)
     finally:
         fit_pool.shutdown()
     return cv
 
 
-def out_of_fold_predictions(cv: CrossValidation, folded: DataFrame, candidate_id: int, k: int = DEFAULT_FOLDS) -> DataFrame:
-    """Each row predicted by the candidate's model from the folds that do not contain it."""
+def out_of_fold_predictions(
+    spark: SparkSession, folded: DataFrame, alpha: float, l1_ratio: float, k: int = DEFAULT_FOLDS
+) -> DataFrame:
+    """Each row predicted by a model (feature state and weights) fitted on the folds without it."""
     parts = []
     for f in range(k):
+        model = fit_model(spark, folded.where(F.col("fold") != f), alpha, l1_ratio)
         held = folded.where(F.col("fold") == f)
-        model = cv.fold_models[(candidate_id, f)]
-        parts.append(model.transform(cv.fold_pipelines[f].transform(held)).select(ID, "manufactor", LABEL, "prediction"))
+        parts.append(model.pipeline.transform(held).select(ID, "manufactor", LABEL, "prediction"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

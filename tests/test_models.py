@@ -202,3 +202,37 @@ def test_state_jobs_match_sql(spark, job, sql):
     from tests.conftest import assert_same_rows
 
     assert_same_rows(job(spark, SMALL), run_duckdb(sql, SMALL))
+
+
+def test_grid_search_from_statistics_matches_direct_fits(spark, cleaned, tmp_path):
+    from tabprice.plans.training import cross_validate, with_folds
+
+    folded = with_folds(cleaned)
+    path = str(tmp_path / "folded")
+    folded.write.parquet(path)
+    folded = spark.read.parquet(path)
+    grid = [(1, 0.01, 0.1), (2, 1.0, 0.5), (3, 10.0, 0.9), (4, 100.0, 1.0)]
+    stats = cross_validate(spark, folded, grid, method="statistics")
+    direct = cross_validate(spark, folded, grid, method="direct")
+    a = {(r[0], r[1]): r for r in stats.fold_rows}
+    b = {(r[0], r[1]): r for r in direct.fold_rows}
+    assert a.keys() == b.keys() and len(a) == 40
+    for key, row in b.items():
+        assert a[key][2] == row[2]
+        assert a[key][3] == pytest.approx(row[3], rel=1e-3)
+    assert stats.best()[0] == direct.best()[0]
+
+
+def test_statistics_pseudo_rows_reproduce_moments():
+    from tabprice.plans.normal_equations import pseudo_rows
+
+    rng = np.random.default_rng(7)
+    X = rng.normal(size=(200, 6))
+    X[:, 5] = X[:, 4]  # a repeated column makes the covariance singular
+    y = X @ np.arange(6.0) + rng.normal(size=200)
+    xc, yc = X - X.mean(0), y - y.mean()
+    sxx, sxy = xc.T @ xc / 200, xc.T @ yc / 200
+    z, t = pseudo_rows(sxx, sxy)
+    m = len(t)
+    assert np.allclose(z.T @ z / m, sxx, atol=1e-10)
+    assert np.allclose(z.T @ t / m, sxy, atol=1e-10)
