@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tabprice.columns import (
     DOUBLE_COLUMNS,
     ID,
-    MODE_FILLED_COLUMNS,
     NUMBER_TEXT_COLUMNS,
     NUMERIC_FEATURES,
     SAMPLED_COLUMNS,

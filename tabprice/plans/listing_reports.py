@@ -47,7 +47,6 @@ from tabprice.plans.cleaning import (
     GROUP_FILLS,
     EXPORT_AS_OF,
     clean_listings as run_cleaning,
-    global_fill_values,
     group_statistics_for,
     parse_numbers,
     parsed_listings,
@@ -700,6 +699,26 @@ _STILL_NULL_COLUMNS = _FILLED_REPORT_COLUMNS[:3] + ["Test_days"] + _FILLED_REPOR
 ]
 
 
+def _cleaning_report_sql() -> str:
+    filled = " UNION ALL ".join(
+        f"SELECT 'filled', '{c}', count(*) - count({'test_date' if c == 'Test' else c}) FROM parsed"
+        for c in _FILLED_REPORT_COLUMNS
+    )
+    still = " UNION ALL ".join(
+        f"SELECT 'still_null', '{'Test' if c == 'Test_days' else c}', count(*) - count({c}) FROM cleaned"
+        for c in _STILL_NULL_COLUMNS
+    )
+    return (
+        f"{S.CLEANED_WITH}, report(stage, column_name, n) AS ("
+        "SELECT 'dedup', '*', (SELECT count(*) FROM listings) - (SELECT count(*) FROM dedup) "
+        "UNION ALL SELECT 'outliers', '*', (SELECT count(*) FROM parsed) - (SELECT count(*) FROM cleaned) "
+        f"UNION ALL {filled} UNION ALL {still}) SELECT stage, column_name, CAST(n AS BIGINT) AS n FROM report"
+    )
+
+
+CLEANING_REPORT_SQL = _cleaning_report_sql()
+
+
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed by de-duplication and by the fences, cells filled per column, and NULLs left."""
     raw = read_listings(spark, data_dir)

@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabprice.columns import UNKNOWN
+from tabprice.functions import normalize_make
 from tabprice.plans.cleaning import EXPORT_AS_OF
 from tabprice.plans.model_reports import training_run
 from tabprice.plans.scoring import PREDICTION_COLUMNS, merge_new_keys, score_requests as price_requests
@@ -32,6 +34,24 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(price_requests(model, read_requests(spark, data_dir), EXPORT_AS_OF), out)
 
 
+def prediction_summary_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per canonical make of the distinct requests: how many were priced, refused a negative price or
+    rejected by the form rules, and the median of the prices given."""
+    run = training_run(spark, data_dir)
+    model = load_model(spark, run.model_path).pipeline
+    requests = dedup_requests(read_requests(spark, data_dir)).withColumn(
+        "_make", normalize_make(F.coalesce(F.col("manufacturer"), F.lit(UNKNOWN)))
+    )
+    scored = price_requests(model, requests, EXPORT_AS_OF, distinct=False, passthrough=("_make",))
+    return scored.groupBy(F.col("_make").alias("manufactor")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("status") == "ok").alias("n_ok"),
+        F.count_if(F.col("status") == "invalid_prediction").alias("n_invalid"),
+        F.count_if(F.col("status") == "rejected").alias("n_rejected"),
+        F.median("predicted_price").alias("median_predicted_price"),
+    )
+
+
 def score_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests one UTC submission day at a time, in day order, merging each day's predictions
     into one table by request_id (a day already merged adds nothing when run again).

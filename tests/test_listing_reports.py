@@ -89,3 +89,8 @@ def test_approx_quantile_fences_within_tolerance(spark, scale):
         assert b.a - 1e-9 <= r.q15 <= b.b + 1e-9 and b.x - 1e-9 <= r.q85 <= b.y + 1e-9
         assert r.low == pytest.approx(r.q15 - 1.5 * (r.q85 - r.q15))
         assert r.high == pytest.approx(r.q85 + 1.5 * (r.q85 - r.q15))
+
+
+def test_cleaning_report_matches_sql(spark):
+    folder = sf_dir("0.001")
+    assert_same_rows(L.cleaning_report(spark, folder), run_duckdb(L.CLEANING_REPORT_SQL, folder))

@@ -236,3 +236,12 @@ def test_statistics_pseudo_rows_reproduce_moments():
     m = len(t)
     assert np.allclose(z.T @ z / m, sxx, atol=1e-10)
     assert np.allclose(z.T @ t / m, sxy, atol=1e-10)
+
+
+def test_prediction_summary_by_make_adds_up(spark):
+    summary = pricing.prediction_summary_by_make(spark, SMALL).collect()
+    batch = pricing.score_requests(spark, SMALL)
+    assert sum(r.n_requests for r in summary) == batch.count()
+    for r in summary:
+        assert r.n_ok + r.n_invalid + r.n_rejected == r.n_requests
+    assert sum(r.n_ok for r in summary) == batch.where("status = 'ok'").count()
