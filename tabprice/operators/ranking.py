@@ -1,19 +1,18 @@
 """Global row ranks and running totals without funnelling a whole table into one task.
 
 A window ordered over the whole table (no ``partitionBy``) moves every row to a single partition.
-These helpers range-partition on the order key instead, work out each partition's offset from a
-tiny table of per-partition counts, and add it to a rank computed inside the partition.
+These helpers cut the order into buckets instead, work out each bucket's offset from a tiny table
+of per-bucket counts, and add it to a rank computed inside the bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row position in its lower 33 bits.
-
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -22,26 +21,24 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def row_ranks(
-    df: DataFrame, order_cols: Sequence[str], out_col: str = "rank", num_partitions: int | None = None
+    df: DataFrame, order_col: str, out_col: str = "rank", num_partitions: int | None = None
 ) -> DataFrame:
-    """Add a 0-based position of each row in the global order of ``order_cols`` (ties broken arbitrarily).
+    """Add the 0-based position of each row in the order of the numeric column ``order_col``.
 
-    Rows are range-partitioned and sorted within partitions; ``monotonically_increasing_id`` then
-    encodes (partition, position). Only one count per partition reaches the driver. Range bounds
-    are sampled deterministically, so a recomputed partition (after an executor loss, or for the
-    second use below) gets the same rows in the same order when ``order_cols`` are unique.
+    Rows are cut into about ``num_partitions`` buckets at approximate quantiles of ``order_col``
+    (a deterministic summary, so every recomputation, e.g. after an executor loss, gives the same
+    buckets); a row's rank is its bucket's offset plus its ``row_number`` inside the bucket. Only
+    one count per bucket reaches the driver. ``order_col`` should be unique, or ties are ordered
+    arbitrarily and share a bucket.
     """
     parts = _partitions(df, num_partitions)
-    ordered = (
-        df.repartitionByRange(parts, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
-        .drop("_mid")
-    )
-    offsets = _offsets(ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
-    return ordered.withColumn(out_col, _offset_of(offsets) + F.col("_pos")).drop("_part", "_pos")
+    splits = QuantileDiscretizer(
+        numBuckets=parts, inputCol="_key", outputCol="_part", relativeError=1.0 / (4 * parts), handleInvalid="keep"
+    ).fit(df.select(F.col(order_col).cast("double").alias("_key")))
+    bucketed = splits.transform(df.withColumn("_key", F.col(order_col).cast("double")))
+    offsets = _offsets(bucketed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")))
+    position = F.row_number().over(Window.partitionBy("_part").orderBy(order_col)) - 1
+    return bucketed.withColumn(out_col, _offset_of(offsets) + position).drop("_part", "_key")
 
 
 def running_total(
@@ -53,10 +50,12 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of ``weight_col`` over all rows strictly before each row in the order of ``order_cols``.
 
-    ``order_cols`` must identify rows uniquely for the result to be deterministic.
+    ``order_cols`` must identify rows uniquely. The range-partitioned table is persisted because a
+    second evaluation would sample new range bounds; it is meant for small tables such as a level
+    dictionary.
     """
     parts = _partitions(df, num_partitions)
-    ordered = df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id())
+    ordered = df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id()).persist()
     offsets = _offsets(ordered.groupBy("_part").agg(F.sum(weight_col).alias("_n")))
     window = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = F.coalesce(F.sum(weight_col).over(window), F.lit(0))
@@ -64,7 +63,7 @@ def running_total(
 
 
 def _offsets(per_part: DataFrame) -> list[int]:
-    counts = {int(r["_part"]): int(r["_n"] or 0) for r in per_part.collect()}
+    counts = {int(r["_part"]): int(r["_n"] or 0) for r in per_part.collect() if r["_part"] is not None}
     size = (max(counts) + 1) if counts else 0
     offsets, total = [], 0
     for part in range(size):
@@ -89,7 +88,7 @@ def assign_folds(df: DataFrame, order_col: str, k: int = 10, out_col: str = "fol
     if n < k:
         raise ValueError(f"need at least {k} rows for {k} folds, got {n}")
     q, r = divmod(n, k)
-    ranked = row_ranks(df, [order_col], out_col="_i")
+    ranked = row_ranks(df, order_col, out_col="_i")
     i = F.col("_i")
     big = r * (q + 1)
     fold = F.when(i < big, F.floor(i / (q + 1))).otherwise(F.lit(r) + F.floor((i - big) / q))

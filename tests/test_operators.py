@@ -156,7 +156,7 @@ def test_folds_are_contiguous_and_sized_like_ntile(spark):
 
 def test_ranks_and_running_totals(spark):
     df = spark.createDataFrame([(i, i % 3 + 1) for i in range(50)], "k long, w long").repartition(4)
-    ranks = {r.k: r["rank"] for r in row_ranks(df, ["k"], num_partitions=3).collect()}
+    ranks = {r.k: r["rank"] for r in row_ranks(df, "k", num_partitions=3).collect()}
     assert ranks == {i: i for i in range(50)}
     totals = {r.k: r.cum for r in running_total(df, ["k"], "w", out_col="cum", num_partitions=3).collect()}
     expect, acc = {}, 0
@@ -164,3 +164,14 @@ def test_ranks_and_running_totals(spark):
         expect[i] = acc
         acc += i % 3 + 1
     assert totals == expect
+
+
+def test_folds_are_stable_across_evaluations(spark):
+    df = spark.createDataFrame([((i * 7919) % 100003,) for i in range(20000)], "id long").repartition(6)
+    folds = assign_folds(df, "id", 10)
+    first = sorted(tuple(r) for r in folds.collect())
+    second = sorted(tuple(r) for r in folds.collect())
+    assert first == second
+    ordered = [f for _i, f in first]
+    assert ordered == sorted(ordered)
+    assert [ordered.count(k) for k in range(10)] == [2000] * 10
