@@ -176,7 +176,8 @@ def sparse_features(state: FeatureState, transformed: DataFrame, keep: list[str]
     """Indices and values of the non-zero slots, built from the pipeline's scaled numbers and codes.
 
     Numeric slot ``i`` holds the scaled value; a category's slot is its block offset plus the level
-    code, present only for a seen level. Ascending order follows from the slot layout.
+    code, present only for a seen level. Ascending order follows from the slot layout. The label
+    rides along when present, so callers need no join to get it back.
     """
     idx_parts, val_parts = [], []
     for i, c in enumerate(state.numeric):
@@ -191,14 +192,15 @@ def sparse_features(state: FeatureState, transformed: DataFrame, keep: list[str]
         idx_parts.append(F.when(seen, F.array(slot)).otherwise(F.array().cast("array<int>")))
         val_parts.append(F.when(seen, F.array(F.lit(1.0))).otherwise(F.array().cast("array<double>")))
         offset += k
-    return transformed.select(*keep, F.concat(*idx_parts).alias("indices"), F.concat(*val_parts).alias("values"))
+    extra = [LABEL] if LABEL in transformed.columns and LABEL not in keep else []
+    return transformed.select(*keep, F.concat(*idx_parts).alias("indices"), F.concat(*val_parts).alias("values"), *extra)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse model input of each cleaned listing (filled, scaled numbers, then indicators) and its price."""
     state, cleaned = _state(spark, data_dir)
     transformed = feature_pipeline(spark, state).transform(cleaned)
-    return sparse_features(state, transformed, [ID]).join(cleaned.select(ID, LABEL), ID)
+    return sparse_features(state, transformed, [ID]).select(ID, "indices", "values", F.col(LABEL))
 
 
 def scaled_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,6 +390,7 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices of every cleaned listing from the model in memory and from its saved-and-loaded copy."""
     run = training_run(spark, data_dir)
     loaded = load_model(spark, run.model_path)
-    before = run.model.pipeline.transform(run.cleaned).select(ID, F.col("prediction").alias("price_before"))
-    after = loaded.pipeline.transform(run.cleaned).select(ID, F.col("prediction").alias("price_after"))
-    return before.join(after, ID)
+    inputs = run.cleaned.columns
+    before = run.model.pipeline.transform(run.cleaned).select(*inputs, F.col("prediction").alias("price_before"))
+    both = loaded.pipeline.transform(before)
+    return both.select(ID, "price_before", F.col("prediction").alias("price_after"))
