@@ -220,3 +220,100 @@ def _fit_encoder(spark: SparkSession, state: FeatureState):
 
 def feature_pipeline(spark: SparkSession, state: FeatureState) -> PipelineModel:
     return PipelineModel(feature_stages(spark, state))
+
+
+def fit_fold_states(
+    folded: DataFrame, k: int, numeric=NUMERIC_FEATURES, categories=CATEGORY_FEATURES, label: str | None = LABEL
+) -> list[FeatureState]:
+    """The feature state of every fold's training rows (all folds but one), from two grouped passes.
+
+    Equal to ``fit_feature_state`` on each ``fold != f`` subset, without reading the rows k times:
+
+    * per (fold, column, value) counts of the numbers, re-aggregated for each fold's complement
+      with ``percentile(value, 0.5, count)``, give the exact medians;
+    * per-fold counts, means and variances combine exactly into each complement's moments;
+    * per (fold, column, level) counts of the categories, a dictionary-sized table, give each
+      complement's mode and sorted levels.
+    """
+    num_cells = folded.select(
+        "fold",
+        F.inline(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_v")) for c in numeric])),
+    ).where(F.col("_v").isNotNull())
+    hist = num_cells.groupBy("fold", "_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda t: t != F.col("fold"))
+    medians = (
+        hist.select(F.explode(others).alias("_t"), "_c", "_v", "_n")
+        .groupBy("_t", "_c")
+        .agg(F.percentile(F.col("_v"), F.lit(0.5), F.col("_n")).alias("_m"))
+        .collect()
+    )
+    median_of = {(int(r["_t"]), r["_c"]): float(r["_m"]) for r in medians}
+
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, c in enumerate(numeric):
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"cnt{i}"), F.avg(x).alias(f"avg{i}"), F.var_pop(x).alias(f"var{i}")]
+    if label:
+        y = F.col(label).cast("double")
+        aggs += [F.count(y).alias("_yn"), F.avg(y).alias("_ym"), F.var_pop(y).alias("_yv")]
+    per_fold = {int(r["fold"]): r for r in folded.groupBy("fold").agg(*aggs).collect()}
+
+    cat_cells = folded.select(
+        "fold", F.inline(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).alias("_l")) for c in categories]))
+    ).where(F.col("_l").isNotNull())
+    level_counts = cat_cells.groupBy("fold", "_c", "_l").agg(F.count(F.lit(1)).alias("_n")).collect()
+
+    states = []
+    for t in range(k):
+        rows = [per_fold[f] for f in per_fold if f != t]
+        n = sum(int(r["_n"]) for r in rows)
+        state = FeatureState(n_rows=n)
+        for i, c in enumerate(numeric):
+            n_obs, mean_o, var_o = _combine([(r[f"cnt{i}"], r[f"avg{i}"], r[f"var{i}"]) for r in rows])
+            state.numeric_missing[c] = n - n_obs
+            if n_obs == 0:
+                continue
+            med = median_of[(t, c)]
+            n_fill = n - n_obs
+            mean = (n_obs * mean_o + n_fill * med) / n
+            m2 = var_o * n_obs + (n_obs * n_fill / n) * (mean_o - med) ** 2
+            state.numeric.append(c)
+            state.medians[c] = med
+            state.means[c] = mean
+            state.stds[c] = math.sqrt(max(m2 / n, 0.0))
+        counts: dict[str, dict[str, int]] = {c: {} for c in categories}
+        for r in level_counts:
+            if int(r["fold"]) != t:
+                bucket = counts[r["_c"]]
+                bucket[r["_l"]] = bucket.get(r["_l"], 0) + int(r["_n"])
+        for c in categories:
+            observed = sum(counts[c].values())
+            state.category_missing[c] = n - observed
+            if observed == 0:
+                continue
+            state.categories.append(c)
+            state.modes[c] = min(counts[c].items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[0]
+            state.levels[c] = sorted(counts[c], key=lambda lv: lv.encode("utf-8"))
+        if label:
+            n_y, mean_y, var_y = _combine([(r["_yn"], r["_ym"], r["_yv"]) for r in rows])
+            state.label_mean = mean_y
+            state.label_std_pop = math.sqrt(var_y) if n_y else None
+            state.label_std_sample = math.sqrt(var_y * n_y / (n_y - 1)) if n_y > 1 else None
+        states.append(state)
+    return states
+
+
+def _combine(parts: list[tuple]) -> tuple[int, float, float]:
+    """Count, mean and population variance of a union from each part's count, mean and variance."""
+    n, mean, m2 = 0, 0.0, 0.0
+    for cnt, avg, var in parts:
+        cnt = int(cnt or 0)
+        if cnt == 0:
+            continue
+        avg, var = float(avg), float(var or 0.0)
+        total = n + cnt
+        delta = avg - mean
+        m2 += var * cnt + delta * delta * n * cnt / total
+        mean += delta * cnt / total
+        n = total
+    return n, mean, (m2 / n if n else 0.0)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tabprice.columns import ID, LABEL
 from tabprice.operators.ranking import assign_folds
-from tabprice.plans.features import FEATURES_COL, FeatureState, feature_stages, fit_feature_state
+from tabprice.plans.features import FEATURES_COL, FeatureState, feature_stages, fit_feature_state, fit_fold_states
 
 NORMAL_SOLVER_MAX_FEATURES = 4096
 # Rows per partition of a cached training-vector table. Each fit is one aggregation pass over it, so
@@ -163,14 +163,13 @@ def cross_validate(
     """Score every candidate ``(candidate_id, alpha, l1_ratio)`` by k-fold cross-validation.
 
     ``folded`` holds the cleaned rows with a ``fold`` column. The k feature states (each learned
-    from the other folds only) are computed first, as k concurrent aggregates. With
+    from the other folds only) are computed first, from per-fold histograms and moments. With
     ``method='statistics'`` the folds' normal equations come from one grouped pass over the rows and
     every fit and held-out score works from them (see ``normal_equations``); with ``'direct'`` each
     fold's vectors are cached and every candidate is fitted on them. ``'auto'`` picks by the cost
     model above.
     """
-    with ThreadPoolExecutor(max_workers=max(1, min(k, parallelism))) as pool:
-        states = list(pool.map(lambda f: fit_feature_state(folded.where(F.col("fold") != f)), range(k)))
+    states = fit_fold_states(folded, k)
     if method == "auto":
         widest = max(len(st.layout()) for st in states)
         fewest = min(st.n_rows for st in states)

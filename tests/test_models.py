@@ -245,3 +245,24 @@ def test_prediction_summary_by_make_adds_up(spark):
     for r in summary:
         assert r.n_ok + r.n_invalid + r.n_rejected == r.n_requests
     assert sum(r.n_ok for r in summary) == batch.where("status = 'ok'").count()
+
+
+def test_fold_states_equal_states_fitted_per_fold(spark, cleaned):
+    from tabprice.plans.features import fit_fold_states
+    from tabprice.plans.training import with_folds
+
+    folded = with_folds(cleaned).cache()
+    states = fit_fold_states(folded, 10)
+    for f in (0, 4, 9):
+        direct = fit_feature_state(folded.where(F.col("fold") != f))
+        got = states[f]
+        assert got.n_rows == direct.n_rows
+        assert got.numeric == direct.numeric and got.categories == direct.categories
+        assert got.medians == direct.medians
+        assert got.modes == direct.modes and got.levels == direct.levels
+        assert got.numeric_missing == direct.numeric_missing and got.category_missing == direct.category_missing
+        for c in got.numeric:
+            assert got.means[c] == pytest.approx(direct.means[c], rel=1e-9)
+            assert got.stds[c] == pytest.approx(direct.stds[c], rel=1e-9)
+        assert got.label_std_pop == pytest.approx(direct.label_std_pop, rel=1e-9)
+        assert got.label_std_sample == pytest.approx(direct.label_std_sample, rel=1e-9)
