@@ -266,3 +266,18 @@ def test_fold_states_equal_states_fitted_per_fold(spark, cleaned):
             assert got.stds[c] == pytest.approx(direct.stds[c], rel=1e-9)
         assert got.label_std_pop == pytest.approx(direct.label_std_pop, rel=1e-9)
         assert got.label_std_sample == pytest.approx(direct.label_std_sample, rel=1e-9)
+
+
+def test_sparse_features_equal_pipeline_vectors(spark, cleaned):
+    from tabprice.plans.model_reports import accepted_requests, sparse_features
+
+    state = fit_feature_state(cleaned)
+    pipeline = feature_pipeline(spark, state)
+    for rows, key in [(cleaned, "listing_id"), (accepted_requests(spark, SMALL), "request_id")]:
+        transformed = pipeline.transform(rows)
+        sparse = {r[key]: (list(r.indices), list(r["values"])) for r in sparse_features(state, transformed, [key]).collect()}
+        for r in transformed.select(key, "features").collect():
+            dense = r.features.toArray()
+            nz = [i for i, v in enumerate(dense) if v != 0]
+            assert sparse[r[key]][0] == nz
+            assert sparse[r[key]][1] == pytest.approx([dense[i] for i in nz], rel=1e-12)
