@@ -133,6 +133,50 @@ FEATURE_LAYOUT_SQL = (
     + ") SELECT CAST(row_number() OVER (ORDER BY block, pos) - 1 AS INTEGER) AS slot, column_name, level FROM slots"
 )
 
+def _scaled_sql() -> str:
+    med = ", ".join(f"median({c}) AS m_{c}" for c in _NUM)
+    mom = ", ".join(
+        f"avg(coalesce(c.{c}, st.m_{c})) AS a_{c}, stddev_pop(coalesce(c.{c}, st.m_{c})) AS s_{c}" for c in _NUM
+    )
+    cols = ", ".join(
+        f"(coalesce(CAST(c.{c} AS DOUBLE), st.m_{c}) - mo.a_{c}) / CASE WHEN mo.s_{c} > 0 THEN mo.s_{c} ELSE 1.0 END AS {c}"
+        for c in _NUM
+    )
+    return (
+        f"{S.CLEANED_WITH}, st AS (SELECT {med} FROM cleaned), "
+        f"mo AS (SELECT {mom} FROM cleaned c CROSS JOIN st) "
+        f"SELECT c.listing_id, {cols} FROM cleaned c CROSS JOIN st CROSS JOIN mo"
+    )
+
+
+SCALED_NUMERIC_FEATURES_SQL = _scaled_sql()
+
+
+def _unseen_sql() -> str:
+    from tabprice.plans.request_reports import DECODED_SELECT_SQL, FIELD_REASON_SQL, RANGE_REASON_SQL
+
+    plain = [c for c in _CAT if c not in S.SAMPLED]
+    levels = " UNION ".join(
+        [f"SELECT '{c}' AS column_name, {c} AS value FROM cleaned WHERE {c} IS NOT NULL" for c in plain]
+        + [
+            f"SELECT '{c}', p.{c} FROM parsed p WHERE p.{c} IS NOT NULL "
+            f"AND p.listing_id IN (SELECT listing_id FROM cleaned)"
+            for c in S.SAMPLED
+        ]
+    )
+    return (
+        f"{S.CLEANED_WITH}, lv AS ({levels}), rq AS (SELECT DISTINCT * FROM price_requests), "
+        f"acc AS (SELECT {DECODED_SELECT_SQL} FROM rq WHERE coalesce({FIELD_REASON_SQL}, {RANGE_REASON_SQL}) IS NULL), "
+        f"cells AS (SELECT column_name, value FROM (SELECT {', '.join(_CAT)} FROM acc) "
+        f"UNPIVOT (value FOR column_name IN ({', '.join(_CAT)}))) "
+        "SELECT column_name, value, count(*) AS n_requests FROM cells "
+        "WHERE NOT EXISTS (SELECT 1 FROM lv WHERE lv.column_name = cells.column_name AND lv.value = cells.value) "
+        "GROUP BY column_name, value"
+    )
+
+
+UNSEEN_REQUEST_LEVELS_SQL = _unseen_sql()
+
 ASSIGN_FOLDS_SQL = (
     f"{S.CLEANED_WITH} SELECT listing_id, CAST(ntile(10) OVER (ORDER BY listing_id) - 1 AS INTEGER) AS fold FROM cleaned"
 )

@@ -195,8 +195,13 @@ def test_stream_and_daily_equal_batch(spark):
         (M.fit_one_hot, M.FIT_ONE_HOT_SQL),
         (M.feature_layout, M.FEATURE_LAYOUT_SQL),
         (M.assign_folds, M.ASSIGN_FOLDS_SQL),
+        (M.scaled_numeric_features, M.SCALED_NUMERIC_FEATURES_SQL),
+        (M.unseen_request_levels, M.UNSEEN_REQUEST_LEVELS_SQL),
+    ],
+    ids=[
+        "fit_median_imputer", "fit_standard_scaler", "fit_mode_imputer", "fit_one_hot", "feature_layout",
+        "assign_folds", "scaled_numeric_features", "unseen_request_levels",
     ],
-    ids=["fit_median_imputer", "fit_standard_scaler", "fit_mode_imputer", "fit_one_hot", "feature_layout", "assign_folds"],
 )
 def test_state_jobs_match_sql(spark, job, sql):
     from tests.conftest import assert_same_rows
