@@ -11,9 +11,11 @@ divides its L2 term by ``sigma``. Solving the same problem therefore takes
 population deviation for the ``normal`` solver (used up to 4,096 features, where MLlib aggregates
 the normal equations in one pass) and the sample deviation for ``l-bfgs`` beyond that.
 
-Cross-validation refits the feature state on the training folds only, caches that fold's vectors
-once, and fits every grid candidate on them concurrently; all candidates are then scored on the
-held-out fold in a single pass.
+Cross-validation refits the feature state on the training folds only (all k states from two
+grouped passes). Then either every fold's normal equations come from one grouped pass and the
+candidates are fitted on pseudo-rows (large tables; see ``normal_equations``), or each fold's
+vectors are cached once and every candidate is fitted on them concurrently, all candidates being
+scored on the held-out fold in a single pass (small tables).
 """
 
 from __future__ import annotations
