@@ -6,32 +6,24 @@ and streaming checkpoints is the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import inspect
 import sys
 
 from tabprice.plans import listing_reports, model_reports, pricing, request_reports
 from tabprice.session import configure
 
-JOBS = {
-    "clean_listings": listing_reports.clean_listings,
-    "cleaning_report": listing_reports.cleaning_report,
-    "training_input_check": listing_reports.training_input_check,
-    "dedup_listings": listing_reports.dedup_listings,
-    "null_profile": listing_reports.null_profile,
-    "category_levels": listing_reports.category_levels,
-    "quantile_fences": listing_reports.quantile_fences,
-    "outlier_counts_by_column": listing_reports.outlier_counts_by_column,
-    "validate_requests": request_reports.validate_requests,
-    "request_field_audit": request_reports.request_field_audit,
-    "train_price_model": model_reports.train_price_model,
-    "train_price_model_normalized": model_reports.train_price_model_normalized,
-    "grid_search_cv": model_reports.grid_search_cv,
-    "model_coefficients": model_reports.model_coefficients,
-    "rmse_by_make": model_reports.rmse_by_make,
-    "score_requests": pricing.score_requests,
-    "score_requests_daily": pricing.score_requests_daily,
-    "score_request_stream": pricing.score_request_stream,
-    "stream_validation_counts_by_day": pricing.stream_validation_counts_by_day,
-}
+def _jobs() -> dict:
+    """Every public ``(spark, data_dir)`` job defined in the plans modules, by its function name."""
+    jobs = {}
+    for module in (listing_reports, request_reports, model_reports, pricing):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ == module.__name__ and not name.startswith("_"):
+                if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                    jobs[name] = fn
+    return jobs
+
+
+JOBS = _jobs()
 
 
 def main(argv: list[str]) -> int:
