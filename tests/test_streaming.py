@@ -68,3 +68,20 @@ def test_validation_counts_resume_and_match_batch(spark, tmp_path):
     exp = distinct.groupBy(utc_day(F.col("ts")).alias("day"), request_reason().isNull().alias("accepted")).count()
     assert got == {(r.day, r.accepted): r["count"] for r in exp.collect()}
     assert sum(got.values()) == distinct.count()
+
+
+def test_daily_merge_inserts_new_keys_and_leaves_existing_ones(spark, tmp_path):
+    import datetime as dt
+
+    from tabprice.plans.scoring import merge_new_keys
+
+    table = str(tmp_path / "predictions")
+    day = dt.date(2024, 5, 1)
+    schema = "request_id long, predicted_price double, status string, reason string"
+    first = spark.createDataFrame([(1, 10.0, "ok", None), (2, None, "rejected", "year:range")], schema)
+    merge_new_keys(table, first, partition=("day", day))
+    merge_new_keys(table, first, partition=("day", day))  # the same day again
+    changed = spark.createDataFrame([(2, 99.0, "ok", None), (3, 5.0, "ok", None)], schema)
+    merge_new_keys(table, changed, partition=("day", day))
+    rows = sorted((r.request_id, r.predicted_price, r.status) for r in spark.read.parquet(table).collect())
+    assert rows == [(1, 10.0, "ok"), (2, None, "rejected"), (3, 5.0, "ok")]
