@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tabprice.operators.joins import MAX_BROADCAST_ROWS
 from tabprice.operators.ranking import running_total
@@ -72,9 +73,34 @@ def draw_index(seed: int, column: str, id_col: str, n: Column | int) -> Column:
     return F.pmod(h, n if isinstance(n, Column) else F.lit(int(n)))
 
 
+# Level dictionaries up to this many entries get their cumulative ranges computed from collected
+# counts; larger ones use the distributed running total.
+MAX_LOCAL_LEVELS = 100_000
+
+
 def level_ranges(donors: DataFrame, column: str) -> DataFrame:
-    """Observed levels of ``column`` with their counts and half-open cumulative ranges ``[lo, hi)``."""
+    """Observed levels of ``column`` with their counts and half-open cumulative ranges ``[lo, hi)``.
+
+    Levels are ordered by code point. The per-level counts are one partial aggregate; a dictionary
+    of at most ``MAX_LOCAL_LEVELS`` levels (checked by fetching one more row than that) is ranged
+    from its collected counts, a larger one by ``running_total``.
+    """
     counts = donors.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    few = counts.limit(MAX_LOCAL_LEVELS + 1).collect()
+    if len(few) <= MAX_LOCAL_LEVELS:
+        rows, lo = [], 0
+        for r in sorted(few, key=lambda r: r[column].encode("utf-8")):
+            rows.append((r[column], int(r["n"]), lo, lo + int(r["n"])))
+            lo += int(r["n"])
+        schema = StructType(
+            [
+                StructField(column, donors.schema[column].dataType),
+                StructField("n", LongType()),
+                StructField("lo", LongType()),
+                StructField("hi", LongType()),
+            ]
+        )
+        return donors.sparkSession.createDataFrame(rows, schema)
     ranged = running_total(counts, [column], "n", out_col="lo")
     return ranged.withColumn("hi", F.col("lo") + F.col("n"))
 
