@@ -11,14 +11,15 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end of the text; ``$`` would also match before a final line break.
 # A decimal number, optionally signed, with an optional exponent; surrounding spaces allowed.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 # A whole number, optionally signed; surrounding spaces allowed.
-INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 # 'yyyy-MM-dd' with nothing before or after.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss' with nothing before or after.
-DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 _MICROS_PER_DAY = 86_400_000_000
@@ -58,13 +59,13 @@ def parse_int(c: Column | str) -> Column:
 
 
 def _strict_instant(text: Column, with_time: bool) -> Column:
-    seconds = F.substring(text, 18, 2).cast("int") if with_time else F.lit(0)
-    hours = F.substring(text, 12, 2).cast("int") if with_time else F.lit(0)
-    minutes = F.substring(text, 15, 2).cast("int") if with_time else F.lit(0)
+    seconds = F.substring(text, 18, 2).try_cast("int") if with_time else F.lit(0)
+    hours = F.substring(text, 12, 2).try_cast("int") if with_time else F.lit(0)
+    minutes = F.substring(text, 15, 2).try_cast("int") if with_time else F.lit(0)
     made = F.try_make_timestamp(
-        F.substring(text, 1, 4).cast("int"),
-        F.substring(text, 6, 2).cast("int"),
-        F.substring(text, 9, 2).cast("int"),
+        F.substring(text, 1, 4).try_cast("int"),
+        F.substring(text, 6, 2).try_cast("int"),
+        F.substring(text, 9, 2).try_cast("int"),
         hours,
         minutes,
         seconds.cast("decimal(8,6)"),

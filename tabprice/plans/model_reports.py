@@ -9,7 +9,6 @@ cross-validation table under the work folder.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
@@ -37,7 +36,7 @@ from tabprice.plans.training import (
     save_model,
     with_folds,
 )
-from tabprice.sources.tables import new_run_folder, read_listings, read_requests, read_search_grid, write_table
+from tabprice.sources.tables import new_run_folder, read_listings, read_requests, read_search_grid, table_path, write_table
 
 
 # --------------------------------------------------------------------------------------------
@@ -53,11 +52,17 @@ class CleanedListings:
 
 _CLEANED: dict = {}
 _RUNS: dict = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def _key(spark: SparkSession, data_dir: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), *extra)
+    """Identifies a result by session, folder and the present files of its input tables."""
+    inputs = [table_path(data_dir, name) for name in ("listings", "search_grid")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inputs)
+    state = files.agg(
+        F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    ).first()
+    return (spark.sparkContext.applicationId, data_dir, *state, *extra)
 
 
 def cleaned_listings(spark: SparkSession, data_dir: str, normalize: bool = False) -> CleanedListings:
@@ -326,8 +331,13 @@ def training_run(spark: SparkSession, data_dir: str, normalize: bool = False, fo
     """Clean, cross-validate every grid candidate, refit the best on all rows and save it (once per
     session, folder and ``normalize`` choice)."""
     key = _key(spark, data_dir, normalize, folds)
-    if key in _RUNS:
+    with _LOCK:
+        if key not in _RUNS:
+            _RUNS[key] = _train(spark, data_dir, normalize, folds)
         return _RUNS[key]
+
+
+def _train(spark: SparkSession, data_dir: str, normalize: bool, folds: int) -> TrainingRun:
     raw = read_listings(spark, data_dir)
     if normalize:
         raw = raw.withColumn("manufactor", normalize_make("manufactor"))
@@ -351,7 +361,6 @@ def training_run(spark: SparkSession, data_dir: str, normalize: bool = False, fo
     results_path = f"{clean.folder}/cv_results"
     results.write.parquet(results_path)
     run = TrainingRun(clean.folder, clean.cleaned, folded, grid, cv, best_id, best_mean, model, model_path, results_path)
-    _RUNS[key] = run
     return run
 
 

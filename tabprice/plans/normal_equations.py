@@ -34,6 +34,8 @@ from tabprice.columns import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
 from tabprice.plans.features import FeatureState
 
 EIGEN_FLOOR = 1e-12  # eigenvalues below this share of the largest carry no information
+SOLVER_STEPS = 1000  # of MLlib's solver; coordinate steps finish what is left
+GAP = 1e-7  # accepted distance of an objective from its minimum, relative to its value
 
 
 class RawIndex:
@@ -170,11 +172,58 @@ def heldout_rmse(held: dict, w: np.ndarray, b: float) -> float:
     return float(np.sqrt(max(sse, 0.0) / held["n"]))
 
 
+def relative_gap(train: dict, w: np.ndarray, l1: float, l2: float) -> float:
+    """How far the objective at ``w`` may at most be above its minimum, relative to its value.
+
+    A convex objective lies above its minimum by at most its steepest slope times the distance to the best
+    weights, whose size is bounded by what the penalty can cost there.
+    """
+    if "least_loss" not in train:
+        variance = train["yy"] / train["n"] - train["mean_y"] ** 2
+        free = np.linalg.lstsq(train["sxx"], train["sxy"], rcond=1e-12)[0]
+        train |= {"variance": variance, "least_loss": (variance - free @ train["sxy"]) / 2}
+    fitted, size = train["sxx"] @ w, np.abs(w).sum()
+    loss = (train["variance"] - 2 * w @ train["sxy"] + w @ fitted) / 2
+    value = loss + l1 * size + l2 * (w @ w) / 2
+    slope = fitted - train["sxy"] + l2 * w
+    slope = np.where(w != 0, slope + l1 * np.sign(w), np.sign(slope) * np.maximum(np.abs(slope) - l1, 0))
+    farthest = size + (max(value - train["least_loss"], 0.0) / l1 if l1 > 0 else size)
+    return float(np.abs(slope).max(initial=0.0) * farthest / max(value, 1e-300))
+
+
+def polish(train: dict, w: np.ndarray, l1: float, l2: float, sweeps: int = 60) -> np.ndarray:
+    """Lower the objective until it is within ``GAP`` of its minimum, or for ``sweeps`` rounds.
+
+    Coordinate steps find which weights are not zero and their signs; the weights themselves then solve a
+    linear system.
+    """
+    w, sxx, diagonal = w.copy(), train["sxx"], np.diag(train["sxx"])
+    gradient = train["sxy"] - sxx @ w
+    used = np.flatnonzero(diagonal > 0)
+    for sweep in range(sweeps):
+        if sweep % 10 == 0:
+            if relative_gap(train, w, l1, l2) <= GAP:
+                return w
+            on = np.flatnonzero(w)
+            solved = np.zeros_like(w)
+            system = sxx[np.ix_(on, on)] + l2 * np.eye(len(on))
+            solved[on] = np.linalg.lstsq(system, train["sxy"][on] - l1 * np.sign(w[on]), rcond=1e-12)[0]
+            if relative_gap(train, solved, l1, l2) <= GAP:
+                return solved
+        for j in used:
+            pull = gradient[j] + diagonal[j] * w[j]
+            moved = np.sign(pull) * max(abs(pull) - l1, 0.0) / (diagonal[j] + l2)
+            if moved != w[j]:
+                gradient -= sxx[:, j] * (moved - w[j])
+                w[j] = moved
+    return w
+
+
 def fit_on_statistics(
     spark: SparkSession, train: dict, candidates: list[tuple[int, float, float]], pool: ThreadPoolExecutor
 ) -> dict[int, tuple[np.ndarray, float]]:
     """Elastic-net weights and intercept per candidate, fitted by MLlib on the pseudo-rows."""
-    from tabprice.plans.training import MAX_ITER, TOLERANCE, penalty_params
+    from tabprice.plans.training import TOLERANCE, penalty_params
 
     z, t = pseudo_rows(train["sxx"], train["sxy"])
     schema = StructType([StructField("features", VectorUDT()), StructField(LABEL, DoubleType())])
@@ -187,9 +236,9 @@ def fit_on_statistics(
         reg, mix = penalty_params(alpha, l1, sigma)
         model = LinearRegression(
             featuresCol="features", labelCol=LABEL, solver="normal", standardization=False, fitIntercept=False,
-            regParam=reg, elasticNetParam=mix, maxIter=MAX_ITER, tol=TOLERANCE,
+            regParam=reg, elasticNetParam=mix, maxIter=SOLVER_STEPS, tol=TOLERANCE,
         ).fit(rows)
-        w = model.coefficients.toArray()
+        w = polish(train, model.coefficients.toArray(), alpha * l1, alpha * (1 - l1))
         return cid, (w, float(train["mean_y"] - train["mean_x"] @ w))
 
     try:

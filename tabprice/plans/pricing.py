@@ -19,11 +19,9 @@ from tabprice.plans.scoring import PREDICTION_COLUMNS, merge_new_keys, score_req
 from tabprice.plans.training import load_model
 from tabprice.sources.requests import dedup_requests
 from tabprice.sources.tables import new_run_folder, read_requests, write_table
-from tabprice.streaming.request_stream import run_scoring_stream, run_validation_counts_stream, utc_day
+from tabprice.streaming.request_stream import latest_counts, run_scoring_stream, run_validation_counts_stream, utc_day
 
 
-# Request files inside a data folder (one Parquet file per table).
-REQUEST_FILES = "price_requests.parquet"
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +73,17 @@ def score_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*PREDICTION_COLUMNS)
 
 
+def _request_files(data_dir: str) -> str:
+    """The request table as a stream source. A glob finds it whether it is one file or a folder of files."""
+    return f"{data_dir.rstrip('/')}/price_requests.parque[t]"
+
+
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the request feed read as a stream, appending one prediction per request to a folder."""
     run = training_run(spark, data_dir)
     model = load_model(spark, run.model_path).pipeline
     folder = new_run_folder(spark, "stream-predictions")
-    run_scoring_stream(
-        spark, model, data_dir, f"{folder}/out", f"{folder}/checkpoint", EXPORT_AS_OF, file_pattern=REQUEST_FILES
-    )
+    run_scoring_stream(spark, model, _request_files(data_dir), f"{folder}/out", f"{folder}/checkpoint", EXPORT_AS_OF)
     return spark.read.parquet(f"{folder}/out").select(*PREDICTION_COLUMNS)
 
 
@@ -90,5 +91,5 @@ def stream_validation_counts_by_day(spark: SparkSession, data_dir: str) -> DataF
     """Running counts of accepted and rejected distinct requests per UTC submission day, kept over the
     request stream."""
     folder = new_run_folder(spark, "stream-counts")
-    run_validation_counts_stream(spark, data_dir, f"{folder}/out", f"{folder}/checkpoint", file_pattern=REQUEST_FILES)
-    return spark.read.parquet(f"{folder}/out")
+    run_validation_counts_stream(spark, _request_files(data_dir), f"{folder}/out", f"{folder}/checkpoint")
+    return latest_counts(spark, f"{folder}/out")

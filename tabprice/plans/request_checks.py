@@ -31,7 +31,8 @@ def _decimal(field: str) -> Column:
 def _multiple_of(field: str, step_scale: int) -> Column:
     """The text is a number and ``value * step_scale`` is whole (``step_scale`` 1: whole, 10: 0.1 steps)."""
     dec = _decimal(field)
-    whole = (dec * F.lit(step_scale)) % 1 == 0
+    # The decimal is rounded to 18 places, so it must still be the same number: 1e-30 is no multiple of 0.1.
+    whole = ((dec * F.lit(step_scale)) % 1 == 0) & (dec.cast("double") == _number(field))
     huge = F.abs(_number(field)) >= F.lit(_HUGE)
     return is_number_text(F.col(field)) & F.coalesce(whole, huge, F.lit(False))
 

@@ -8,14 +8,11 @@ MLlib's ``LinearRegression`` rescales the label by its standard deviation ``sigm
 divides its L2 term by ``sigma``. Solving the same problem therefore takes
 ``regParam = alpha*l1_ratio + alpha*(1 - l1_ratio)*sigma`` and
 ``elasticNetParam = alpha*l1_ratio / regParam`` with ``standardization=False``. ``sigma`` is the
-population deviation for the ``normal`` solver (used up to 4,096 features, where MLlib aggregates
-the normal equations in one pass) and the sample deviation for ``l-bfgs`` beyond that.
-
-Cross-validation refits the feature state on the training folds only (all k states from two
-grouped passes). Then either every fold's normal equations come from one grouped pass and the
-candidates are fitted on pseudo-rows (large tables; see ``normal_equations``), or each fold's
-vectors are cached once and every candidate is fitted on them concurrently, all candidates being
-scored on the held-out fold in a single pass (small tables).
+population deviation for the ``normal`` solver, which aggregates the normal equations in one pass and
+takes up to 4,096 features; wider designs are refused before any fit.
+
+Cross-validation refits the feature state on the training folds only and fits every candidate on the
+normal equations of its training folds.
 """
 
 from __future__ import annotations
@@ -32,12 +29,10 @@ from pyspark.sql import functions as F
 from tabprice.columns import ID, LABEL
 from tabprice.operators.ranking import assign_folds
 from tabprice.plans.features import FEATURES_COL, FeatureState, feature_stages, fit_feature_state, fit_fold_states
+from tabprice.plans.normal_equations import design_map, fit_on_statistics, fold_statistics, heldout_rmse, moments
 
 NORMAL_SOLVER_MAX_FEATURES = 4096
-# Rows per partition of a cached training-vector table. Each fit is one aggregation pass over it, so
-# on small tables fewer, larger partitions cut per-task overhead; large tables keep many partitions.
-ROWS_PER_VECTOR_PARTITION = 200_000
-MAX_ITER = 1000
+MAX_ITER = 20_000  # far above what the grid needs
 TOLERANCE = 1e-10
 DEFAULT_FOLDS = 10
 
@@ -53,15 +48,13 @@ def penalty_params(alpha: float, l1_ratio: float, sigma: float) -> tuple[float,
 
 def elastic_net(state: FeatureState, alpha: float, l1_ratio: float, prediction_col: str = "prediction") -> LinearRegression:
     """An MLlib estimator solving the objective above on vectors built from ``state``."""
-    n_features = len(state.layout())
-    normal = n_features <= NORMAL_SOLVER_MAX_FEATURES
-    sigma = state.label_std_pop if normal else state.label_std_sample
-    reg, mix = penalty_params(alpha, l1_ratio, sigma or 0.0)
+    require_solvable(len(state.layout()))
+    reg, mix = penalty_params(alpha, l1_ratio, state.label_std_pop or 0.0)
     return LinearRegression(
         featuresCol=FEATURES_COL,
         labelCol=LABEL,
         predictionCol=prediction_col,
-        solver="normal" if normal else "l-bfgs",
+        solver="normal",
         standardization=False,
         fitIntercept=True,
         regParam=reg,
@@ -71,6 +64,12 @@ def elastic_net(state: FeatureState, alpha: float, l1_ratio: float, prediction_c
     )
 
 
+def require_solvable(n_features: int) -> None:
+    """Fail before any fit when the design is too wide for the normal equations."""
+    if n_features > NORMAL_SOLVER_MAX_FEATURES:
+        raise ValueError(f"{n_features} features; at most {NORMAL_SOLVER_MAX_FEATURES} can be fitted")
+
+
 def require_labels(df: DataFrame) -> None:
     """Fail before any fit when a training row has no price."""
     missing = df.where(F.col(LABEL).isNull() | F.isnan(LABEL)).limit(1).count()
@@ -96,20 +95,11 @@ class FittedModel:
         return float(self.regression.intercept)
 
 
-def cached_vectors(features: PipelineModel, rows: DataFrame, n_rows: int) -> DataFrame:
-    """Training vectors and labels, cached in about ``n_rows / ROWS_PER_VECTOR_PARTITION`` partitions."""
-    vectors = features.transform(rows).select(FEATURES_COL, LABEL)
-    target = max(1, -(-n_rows // ROWS_PER_VECTOR_PARTITION))
-    if target < vectors.rdd.getNumPartitions():
-        vectors = vectors.coalesce(target)
-    return vectors.persist()
-
-
 def fit_model(spark: SparkSession, rows: DataFrame, alpha: float, l1_ratio: float) -> FittedModel:
     """Learn the feature state from ``rows`` and fit one elastic net on them."""
     state = fit_feature_state(rows)
     stages = feature_stages(spark, state)
-    vectors = cached_vectors(PipelineModel(stages), rows, state.n_rows)
+    vectors = PipelineModel(stages).transform(rows).select(FEATURES_COL, LABEL).persist()
     try:
         reg = elastic_net(state, alpha, l1_ratio).fit(vectors)
     finally:
@@ -146,92 +136,35 @@ def with_folds(rows: DataFrame, k: int = DEFAULT_FOLDS) -> DataFrame:
     return assign_folds(rows, ID, k)
 
 
-# The grid search works from normal-equation statistics when a fold's training rows outnumber the
-# square of its feature count: a fit on d pseudo-rows costs about d^3, a direct fit one pass of
-# rows x (non-zeros per row)^2, and 25 fits per fold multiply the latter. Beyond
-# STATISTICS_MAX_FEATURES the d x d statistics are too large for the driver and fits stay direct.
-STATISTICS_MAX_FEATURES = 2048
-
-
 def cross_validate(
     spark: SparkSession,
     folded: DataFrame,
     candidates: list[tuple[int, float, float]],
     k: int = DEFAULT_FOLDS,
     parallelism: int = 8,
-    fold_parallelism: int = 2,
-    method: str = "auto",
 ) -> CrossValidation:
     """Score every candidate ``(candidate_id, alpha, l1_ratio)`` by k-fold cross-validation.
 
     ``folded`` holds the cleaned rows with a ``fold`` column. The k feature states (each learned
-    from the other folds only) are computed first, from per-fold histograms and moments. With
-    ``method='statistics'`` the folds' normal equations come from one grouped pass over the rows and
-    every fit and held-out score works from them (see ``normal_equations``); with ``'direct'`` each
-    fold's vectors are cached and every candidate is fitted on them. ``'auto'`` picks by the cost
-    model above.
+    from the other folds only) come from per-fold histograms and moments, and the folds' normal equations
+    from one grouped pass over the rows. Every fit and held-out score then works from those sums (see
+    ``normal_equations``), so the number of fits does not multiply the passes over the rows.
     """
     states = fit_fold_states(folded, k)
-    if method == "auto":
-        widest = max(len(st.layout()) for st in states)
-        fewest = min(st.n_rows for st in states)
-        method = "statistics" if widest <= STATISTICS_MAX_FEATURES and fewest >= widest * widest else "direct"
-    if method == "statistics":
-        return _cross_validate_statistics(spark, folded, candidates, states, k, parallelism)
-    return _cross_validate_direct(spark, folded, candidates, states, k, parallelism, fold_parallelism)
-
-
-def _cross_validate_statistics(spark, folded, candidates, states, k, parallelism) -> CrossValidation:
-    from tabprice.plans.normal_equations import design_map, fit_on_statistics, fold_statistics, heldout_rmse, moments
-
+    for state in states:
+        require_solvable(len(state.layout()))
     index, stats = fold_statistics(folded, k)
     total = stats.sum(axis=0)
-    cv = CrossValidation()
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for f in range(k):
+
+        def run_fold(f: int) -> list[tuple]:
             amap = design_map(states[f], index)
-            train = moments(amap @ (total - stats[f]) @ amap.T)
             held = moments(amap @ stats[f] @ amap.T)
-            fits = fit_on_statistics(spark, train, candidates, pool)
-            for cid, _a, _r in candidates:
-                w, b = fits[cid]
-                cv.fold_rows.append((cid, f, int(round(held["n"])), heldout_rmse(held, w, b)))
-    return cv
-
-
-def _cross_validate_direct(spark, folded, candidates, states, k, parallelism, fold_parallelism) -> CrossValidation:
-    cv = CrossValidation()
-    fit_pool = ThreadPoolExecutor(max_workers=max(1, parallelism))
+            fits = fit_on_statistics(spark, moments(amap @ (total - stats[f]) @ amap.T), candidates, pool)
+            return [(cid, f, int(round(held["n"])), heldout_rmse(held, *fits[cid])) for cid, _a, _r in candidates]
 
-    def run_fold(f: int):
-        train = folded.where(F.col("fold") != f)
-        held = folded.where(F.col("fold") == f)
-        state = states[f]
-        features = PipelineModel(feature_stages(spark, state))
-        vectors = cached_vectors(features, train, state.n_rows)
-        try:
-            vectors.count()
-            fits = list(
-                fit_pool.map(lambda cand: (cand[0], elastic_net(state, cand[1], cand[2]).fit(vectors)), candidates)
-            )
-            scored = features.transform(held).select(FEATURES_COL, LABEL)
-            for cid, model in fits:
-                scored = model.copy().setPredictionCol(f"p{cid}").transform(scored)
-            errs = scored.agg(
-                F.count(F.lit(1)).alias("n"),
-                *[F.sqrt(F.avg((F.col(LABEL) - F.col(f"p{cid}")) ** 2)).alias(f"r{cid}") for cid, _m in fits],
-            ).first()
-        finally:
-            vectors.unpersist()
-        return f, [(cid, f, int(errs["n"]), float(errs[f"r{cid}"])) for cid, _m in fits]
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, fold_parallelism)) as fold_pool:
-            for _f, rows in fold_pool.map(run_fold, range(k)):
-                cv.fold_rows.extend(rows)
-    finally:
-        fit_pool.shutdown()
-    return cv
+        with ThreadPoolExecutor(max_workers=2) as folds:
+            return CrossValidation([row for rows in folds.map(run_fold, range(k)) for row in rows])
 
 
 def out_of_fold_predictions(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabprice.columns import LISTING_SCHEMA
 
@@ -22,12 +22,14 @@ NULL_TOKENS = [
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str | StructType = LISTING_SCHEMA) -> DataFrame:
-    """Read CSV files with a header into ``schema``: tokens become NULL, other text is kept exactly."""
+    """Read CSV files with a header into ``schema``: tokens become NULL, other text is kept exactly.
+
+    Columns are found by their names in the header, in any order; others are ignored. A missing column is an
+    error, and so is a file whose header differs from the first one's.
+    """
     typed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    as_text = StructType([f.__class__(f.name, StringType(), True) for f in typed.fields])
-    raw = (
-        spark.read.schema(as_text)
-        .option("header", True)
+    reader = (
+        spark.read.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -35,8 +37,12 @@ def read_csv_export(spark: SparkSession, path: str, schema: str | StructType = L
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", None)
         .option("emptyValue", "")
-        .csv(path)
     )
+    header = reader.csv(path).columns
+    if missing := [f.name for f in typed.fields if f.name not in header]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    as_text = StructType([StructField(name, StringType(), True) for name in header])
+    raw = reader.schema(as_text).option("enforceSchema", False).csv(path)
     cols = []
     for f in typed.fields:
         text = F.when(~F.col(f.name).isin(NULL_TOKENS), F.col(f.name))

@@ -20,15 +20,17 @@ from tabprice.plans.scoring import score_requests
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def request_stream(
-    spark: SparkSession, source: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A streaming DataFrame of raw request posts from the folder ``source``, collapsed to the first
-    delivery of each id. ``file_pattern`` (a glob on file names) selects the request files in a
-    folder that holds other tables too."""
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of raw request posts, collapsed to the first delivery of each id.
+
+    ``source`` is a folder of Parquet files or a glob path. Request ids are kept in RocksDB on the
+    executors' disks, as their number grows with the feed.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(REQUEST_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source).dropDuplicates(["request_id"])
@@ -41,7 +43,6 @@ def run_scoring_stream(
     output: str,
     checkpoint: str,
     as_of: str | None,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Price every request arriving at ``source`` and append one prediction per request to ``output``.
@@ -49,7 +50,7 @@ def run_scoring_stream(
     The model is loaded by the caller once per run. The file sink and the checkpoint together make
     the output exactly-once; the query runs until the source is drained (``availableNow``).
     """
-    stream = request_stream(spark, source, file_pattern, max_files_per_trigger)
+    stream = request_stream(spark, source, max_files_per_trigger)
     scored = score_requests(model, stream, as_of, distinct=False)
     query = (
         scored.writeStream.format("parquet")
@@ -72,22 +73,21 @@ def run_validation_counts_stream(
     source: str,
     output: str,
     checkpoint: str,
-    file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Keep per (submission day, accepted) counts of distinct requests up to date in the table ``output``.
 
     The running counts are streaming aggregation state (one entry per day and outcome); each
-    micro-batch rewrites the small result table from that state, so re-running a batch after a
-    failure leaves the same table.
+    micro-batch writes the whole small table from that state as a new version, so readers always find a
+    complete one (``latest_counts``), and re-running a batch after a failure leaves the same table.
     """
-    rows = request_stream(spark, source, file_pattern, max_files_per_trigger).select(
+    rows = request_stream(spark, source, max_files_per_trigger).select(
         utc_day(F.col("ts")).alias("day"), request_reason().isNull().alias("accepted")
     )
     counts = rows.groupBy("day", "accepted").agg(F.count(F.lit(1)).alias("n_requests"))
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(f"{output}/version={epoch}")
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -97,3 +97,10 @@ def run_validation_counts_stream(
         .start()
     )
     query.awaitTermination()
+
+
+def latest_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The newest version of the table that ``run_validation_counts_stream`` keeps in ``output``."""
+    versions = spark.read.parquet(output)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")

@@ -217,15 +217,34 @@ def test_grid_search_from_statistics_matches_direct_fits(spark, cleaned, tmp_pat
     folded.write.parquet(path)
     folded = spark.read.parquet(path)
     grid = [(1, 0.01, 0.1), (2, 1.0, 0.5), (3, 10.0, 0.9), (4, 100.0, 1.0)]
-    stats = cross_validate(spark, folded, grid, method="statistics")
-    direct = cross_validate(spark, folded, grid, method="direct")
-    a = {(r[0], r[1]): r for r in stats.fold_rows}
-    b = {(r[0], r[1]): r for r in direct.fold_rows}
-    assert a.keys() == b.keys() and len(a) == 40
-    for key, row in b.items():
-        assert a[key][2] == row[2]
-        assert a[key][3] == pytest.approx(row[3], rel=1e-3)
-    assert stats.best()[0] == direct.best()[0]
+    found = {(r[0], r[1]): r for r in cross_validate(spark, folded, grid).fold_rows}
+    assert len(found) == 40
+    for fold in (0, 4):
+        train, held = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
+        for cid, alpha, rho in grid:
+            scored = fit_model(spark, train, alpha, rho).pipeline.transform(held)
+            n, rmse = scored.agg(F.count("*"), F.sqrt(F.avg((F.col("Price") - F.col("prediction")) ** 2))).first()
+            assert found[cid, fold][2] == n
+            assert found[cid, fold][3] == pytest.approx(rmse, rel=1e-3)
+
+
+def test_every_candidate_with_a_squared_penalty_reaches_its_minimum(spark, cleaned):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tabprice.plans.normal_equations import design_map, fit_on_statistics, fold_statistics, moments, relative_gap
+    from tabprice.plans.training import with_folds
+
+    folded = with_folds(cleaned).persist()
+    index, stats = fold_statistics(folded, 10)
+    amap = design_map(fit_feature_state(folded.where(F.col("fold") != 4)), index)
+    train = moments(amap @ (stats.sum(axis=0) - stats[4]) @ amap.T)
+    values = [(a, r) for a in (0.01, 0.1, 1.0, 10.0, 100.0) for r in (0.1, 0.5, 0.7, 0.9)]
+    grid = [(i, a, r) for i, (a, r) in enumerate(values)]
+    with ThreadPoolExecutor(8) as pool:
+        fits = fit_on_statistics(spark, train, grid, pool)
+    for cid, alpha, rho in grid:
+        assert relative_gap(train, fits[cid][0], alpha * rho, alpha * (1 - rho)) <= 1e-6
+    folded.unpersist()
 
 
 def test_statistics_pseudo_rows_reproduce_moments():
@@ -286,3 +305,13 @@ def test_sparse_features_equal_pipeline_vectors(spark, cleaned):
             nz = [i for i, v in enumerate(dense) if v != 0]
             assert sparse[r[key]][0] == nz
             assert sparse[r[key]][1] == pytest.approx([dense[i] for i in nz], rel=1e-12)
+
+
+def test_changed_listings_are_cleaned_again(spark, tmp_path):
+    rows = spark.read.parquet(f"{SMALL}/listings.parquet")
+    spark.read.parquet(f"{SMALL}/search_grid.parquet").write.parquet(str(tmp_path / "search_grid.parquet"))
+    table = str(tmp_path / "listings.parquet")
+    rows.write.parquet(table)
+    before = M.cleaned_listings(spark, str(tmp_path)).cleaned.count()
+    rows.where(F.col("listing_id") % 2 == 0).write.mode("overwrite").parquet(table)
+    assert 0 < M.cleaned_listings(spark, str(tmp_path)).cleaned.count() < before

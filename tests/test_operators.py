@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabprice.functions import as_of_micros, days_between, normalize_make, parse_number, parse_timestamp_strict
@@ -175,3 +176,28 @@ def test_folds_are_stable_across_evaluations(spark):
     ordered = [f for _i, f in first]
     assert ordered == sorted(ordered)
     assert [ordered.count(k) for k in range(10)] == [2000] * 10
+
+
+def test_text_before_a_line_break_is_not_parsed(spark):
+    from tabprice.functions.parse import parse_date_strict, parse_int, parse_number, parse_timestamp_strict
+
+    row = spark.sql("SELECT '2023-01-01\\n' AS d, '2017\\n' AS n").select(
+        parse_timestamp_strict("d"), parse_date_strict("d"), parse_number("n"), parse_int("n")
+    ).first()
+    assert list(row) == [None] * 4
+
+
+def test_tiny_numbers_are_no_multiple_of_a_tenth(spark):
+    from tabprice.plans.request_checks import _multiple_of
+
+    df = spark.createDataFrame([("1e-30",), ("0.1",), ("12.30",), ("0.15",), ("1e3",)], "km string")
+    assert [r[0] for r in df.select(_multiple_of("km", 10)).collect()] == [False, True, True, False, True]
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    from tabprice.sources.csv import read_csv_export
+
+    (tmp_path / "x.csv").write_text("b,extra,a\n1,z,2\n")
+    assert read_csv_export(spark, str(tmp_path), "a int, b int").collect() == [(2, 1)]
+    with pytest.raises(ValueError, match="no column c"):
+        read_csv_export(spark, str(tmp_path), "a int, c int")

@@ -11,7 +11,7 @@ from tabprice.plans import model_reports as M
 from tabprice.plans.scoring import score_requests
 from tabprice.plans.training import load_model
 from tabprice.sources.tables import read_requests
-from tabprice.streaming.request_stream import run_scoring_stream, run_validation_counts_stream, utc_day
+from tabprice.streaming.request_stream import latest_counts, run_scoring_stream, run_validation_counts_stream, utc_day
 from tests.conftest import sf_dir
 
 SMALL = sf_dir("0.001")
@@ -61,7 +61,7 @@ def test_validation_counts_resume_and_match_batch(spark, tmp_path):
     run_validation_counts_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     _publish(paths[2:], source)
     run_validation_counts_stream(spark, source, out, ckpt, max_files_per_trigger=1)
-    got = {(r.day, r.accepted): r.n_requests for r in spark.read.parquet(out).collect()}
+    got = {(r.day, r.accepted): r.n_requests for r in latest_counts(spark, out).collect()}
     from tabprice.plans.request_checks import request_reason
 
     distinct = read_requests(spark, SMALL).dropDuplicates(["request_id"])
@@ -85,3 +85,13 @@ def test_daily_merge_inserts_new_keys_and_leaves_existing_ones(spark, tmp_path):
     merge_new_keys(table, changed, partition=("day", day))
     rows = sorted((r.request_id, r.predicted_price, r.status) for r in spark.read.parquet(table).collect())
     assert rows == [(1, 10.0, "ok"), (2, None, "rejected"), (3, 5.0, "ok")]
+
+
+def test_streams_read_a_request_table_of_several_files(spark, tmp_path):
+    from tabprice.plans.pricing import stream_validation_counts_by_day
+
+    rows = spark.read.parquet(f"{SMALL}/price_requests.parquet")
+    rows.repartition(3).write.parquet(str(tmp_path / "price_requests.parquet"))
+    key = lambda r: (r["day"], r["accepted"])
+    folder = sorted(stream_validation_counts_by_day(spark, str(tmp_path)).collect(), key=key)
+    assert folder and folder == sorted(stream_validation_counts_by_day(spark, SMALL).collect(), key=key)
