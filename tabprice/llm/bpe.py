@@ -30,6 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS = "byte_bpe_50k.tiktoken"
 CHUNK = 65_536  # characters
 OVERLAP = 512
+ROWS = 256  # results handed back at a time, which bounds what a Python process holds
 
 
 def ranks_path(folder: str | None = None) -> str:
@@ -103,7 +104,9 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = PATTERN, chunk: int
     def encode_whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(ranks, pattern)
         for batch in batches:
-            yield pd.Series([pack(encoding.encode_ordinary(text)) for text in batch], dtype=object)
+            for start in range(0, len(batch), ROWS):
+                texts = batch.iloc[start : start + ROWS]
+                yield pd.Series([pack(encoding.encode_ordinary(text)) for text in texts], dtype=object)
 
     def chunk_encoder():
         encoding, compiled = load_encoding(ranks, pattern), regex.compile(pattern)
@@ -134,10 +137,12 @@ def decode_ids(token_ids: str | Column, ranks: str, pattern: str = PATTERN) -> C
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = load_encoding(ranks, pattern)
         for batch in batches:
-            yield pd.Series(
-                [None if ids is None else encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()) for ids in batch],
-                dtype=object,
-            )
+            for start in range(0, len(batch), ROWS):
+                rows = batch.iloc[start : start + ROWS]
+                yield pd.Series(
+                    [None if ids is None else encoding.decode_bytes(np.frombuffer(ids, "<u4").tolist()) for ids in rows],
+                    dtype=object,
+                )
 
     return decode(F.col(token_ids) if isinstance(token_ids, str) else token_ids)
 
