@@ -105,3 +105,27 @@ def test_classes_of_near_copies_equal_brute_force(spark):
     assert found == dict(enumerate(want))
     kept = near_copies.keep_one_of_each(spark, table, "")
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want))
+
+
+@pytest.mark.parametrize("compared", [1 << 18, 4000])
+def test_links_inside_a_class_equal_brute_force(spark, monkeypatch, compared):
+    monkeypatch.setattr(near_copies, "COMPARED", compared)
+    random = np.random.default_rng(4)
+    docs = []
+    for copies in (60, 3, 1):
+        words = [f"w{i}" for i in random.integers(0, 3000, 200)]
+        for _ in range(copies):
+            copy = list(words)
+            for at in random.integers(0, 200, int(random.integers(0, 6))):
+                copy[at] = f"changed{random.integers(0, 50)}"
+            docs.append(" ".join(copy))
+    rows = list(enumerate(docs + [docs[0], docs[0].upper(), None, "two words"])) + [(1, docs[1]), (2, "another text of id two")]
+    found = near_copies.similar_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sets = {tuple(near_copies.ngram_set(t)) for _, t in rows} - {()}
+    want = {}
+    for doc, text in rows:
+        mine = set(near_copies.ngram_set(text))
+        alike = sum(len(mine & set(s)) >= 0.8 * len(mine | set(s)) for s in sets) - 1 if mine else 0
+        want[doc] = max(alike, want.get(doc, 0))
+    assert max(want.values()) > 30
+    assert {r["doc_id"]: r["n_links"] for r in found} == want
