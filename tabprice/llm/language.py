@@ -4,7 +4,7 @@ A text becomes a vector of hashed letter n-grams (one to three letters, word edg
 weighted by ``(1 + log tf) * idf`` and scaled to length one. Each language has a few centroids, found by
 spherical k-means on a bounded sample of its documents. A text gets the language of the centroid with
 the largest cosine. It is rejected when it has no letter, or when its cosine lies far below what texts
-of its length had in training.
+of that language and length have to centroids learned without them.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ SAMPLE_PER_LANGUAGE = 2000  # expected number of training documents for each lan
 CENTROIDS = 4
 PIECE = 1 << 20  # characters hashed at a time, which bounds memory on very long texts
 LENGTH_EDGES = np.array([8, 32, 128, 512])  # letters; each range has its own rejection floor
+ENOUGH = 20  # texts that show how low the cosines of a length range go
 UNKNOWN = "und"
 
 
@@ -79,9 +80,37 @@ def _cluster(rows: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _low_cosines(texts: list[str], rows: np.ndarray, letters: np.ndarray, k: int, idf: np.ndarray) -> list[float]:
+    """For each length range, a cosine that few texts of one language stay below; NaN if there is a single text.
+
+    Each half of the texts is compared with the centroids of the other half. A range with few texts also takes the
+    openings of longer ones, and then shorter texts, whose cosines are lower.
+    """
+    found: list[list[float]] = [[] for _ in range(len(LENGTH_EDGES) + 1)]
+    opened: list[list[float]] = [[] for _ in found]
+    ranges, edges = np.searchsorted(LENGTH_EDGES, letters, "right"), [1, *LENGTH_EDGES]
+    few = np.bincount(ranges, minlength=len(found)) < ENOUGH
+    for half in (0, 1) if len(texts) > 1 else ():
+        centres = _cluster(rows[1 - half :: 2], k)
+        for r, cosine in zip(ranges[half::2], np.max(rows[half::2] @ centres.T, axis=1)):
+            found[r].append(float(cosine))
+        for r in np.flatnonzero(few[:-1]):
+            longer = [i for i in range(half, len(texts), 2) if ranges[i] > r]
+            cut = [texts[i][: edges[r] + i % (edges[r + 1] - edges[r])] for i in longer]
+            parts, held = _vectors(cut, idf)
+            opened[r].extend(np.max(parts[held > 0] @ centres.T, axis=1).tolist())
+    lows = []
+    for r in range(len(found)):
+        cosines = found[r] + opened[r]
+        if len(cosines) < ENOUGH:
+            cosines = cosines + [c for shorter in found[:r] for c in shorter]
+        lows.append(float(np.quantile(cosines, 0.01)) if cosines else np.nan)
+    return lows
+
+
 @dataclass
 class LanguageModel:
-    """Centroids with their languages, the n-gram weights, and the rejection floor of each length range."""
+    """Centroids with their languages and rejection floors (one for each length range), and the n-gram weights."""
 
     languages: list[str]
     centroids: np.ndarray
@@ -106,7 +135,7 @@ class LanguageModel:
                     cosines = rows @ centroids.T
                     best = np.argmax(cosines, axis=1)
                     score = np.clip(cosines[np.arange(len(texts)), best].astype(float), 0, 1)
-                    rejected = (letters == 0) | (score < floors[np.searchsorted(LENGTH_EDGES, letters, "right")])
+                    rejected = (letters == 0) | (score < floors[best, np.searchsorted(LENGTH_EDGES, letters, "right")])
                     parts.append(
                         pd.DataFrame(
                             {
@@ -152,16 +181,14 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     idf = (np.log((1 + total) / (1 + seen)) + 1e-2).astype(np.float32)
 
     def centres_of(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["doc_id", "text"])
         rows, letters = _vectors(list(group["text"]), idf)
+        texts = list(group["text"][letters > 0])
         rows, letters = rows[letters > 0], letters[letters > 0]
         if not len(rows):
             return pd.DataFrame({"lang": [], "centroid": [], "floors": []})
         centres = _cluster(rows, centroids)
-        cosines, ranges = np.max(rows @ centres.T, axis=1), np.searchsorted(LENGTH_EDGES, letters, "right")
-        floors = [
-            float(np.quantile(c, 0.01)) if len(c := cosines[ranges == r]) >= 20 else 0.0
-            for r in range(len(LENGTH_EDGES) + 1)
-        ]
+        floors = _low_cosines(texts, rows, letters, centroids, idf)
         return pd.DataFrame(
             {"lang": group["lang"].iloc[0], "centroid": list(centres.astype(float)), "floors": [floors] * len(centres)}
         )
@@ -173,11 +200,13 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     if fitted.empty:
         raise ValueError("no sampled document holds a letter")
     fitted = fitted.sort_values("lang", kind="stable")
+    floors = np.stack(fitted["floors"].to_list()).astype(float)
+    lowest = np.min(np.where(np.isnan(floors), 1.0, floors), axis=0)  # for languages with a single text
     return LanguageModel(
         languages=fitted["lang"].tolist(),
         centroids=np.stack(fitted["centroid"].to_list()).astype(np.float32),
         idf=idf,
-        floors=0.5 * np.min(np.stack(fitted["floors"].to_list()), axis=0),
+        floors=0.5 * np.where(np.isnan(floors), lowest, floors),
     )
 
 

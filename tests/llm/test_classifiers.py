@@ -39,6 +39,19 @@ def test_language_of_odd_texts(spark):
         language.fit_languages(docs.limit(0))
 
 
+def test_a_rare_language_does_not_stop_rejection(spark):
+    random = Random(2)
+    words = "the cat and dog went over a small hill to see what was there before night came again".split()
+    text = lambda n: " ".join(random.choice(words) for _ in range(n))
+    docs = [(i, text(random.choice([4, 12, 60])), "en") for i in range(300)]
+    docs += [(300, "el gato y el perro van a casa", "es"), (301, "un perro grande come en la casa", "es"), (302, "bonjour", "fr")]
+    model = language.fit_languages(spark.createDataFrame(docs, "doc_id long, text string, lang string"))
+    # Made-up texts that are in no language.
+    garbage = ["qzx", "xqzj kvvq zzxk", "zqxj kvq jjxz " * 6, "zqxj kvq jjxz " * 40]
+    odd = spark.createDataFrame([(t,) for t in garbage + [text(n) for n in (2, 4, 12, 60, 300)] + ["el perro y el gato"]], "text string")
+    assert [r[0] for r in odd.select(model.predict("text")["rejected"]).collect()] == [True] * 4 + [False] * 6
+
+
 def test_filter_keeps_columns_and_clean_documents(spark):
     docs = spark.read.parquet(f"{SMALL}/documents.parquet").withColumn("score", F.lit("kept"))
     kept = language.drop_unidentified(spark, docs, SMALL)
