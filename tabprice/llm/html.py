@@ -2,8 +2,9 @@
 
 Every element of a page gets a density: its characters per tag, lowered by the share of its text and tags
 that are links. The densities of an element's block children are summed, and the element with the largest
-sum holds the article. The smallest density on the way from the body to that element is the threshold
-for widening the choice: while a neighbour is at least that dense, the article is their parent.
+sum lies in the article. An ``article`` or ``main`` element around it is taken whole. Otherwise the choice is widened
+to the parent while a neighbour is a heading, holds written text, or is at least as dense as the thinnest element from
+the body to the choice; neighbours that are mostly links are left out.
 Elements that by name or class are menus, headers, footers, sidebars, notices, adverts, forms, scripts,
 styles or reader comments take no part.
 """
@@ -42,6 +43,8 @@ CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
 }
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
+WRITTEN = HEADINGS | frozenset("p blockquote pre ul ol dl table figure".split())
 BOILERPLATE_TAGS = frozenset("head nav header footer aside form button select menu dialog svg object".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertisements banner breadcrumb breadcrumbs comment comments complementary "
@@ -54,7 +57,7 @@ BOILERPLATE_NAMES = frozenset(
 class Element:
     """One element with the totals of its subtree and the range of its text pieces."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "start", "end", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "dropped", "start", "end", "chars", "tags", "link_chars", "link_tags", "density", "written")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool, start: int):
         self.tag, self.parent, self.dropped, self.start, self.end = tag, parent, dropped, start, start
@@ -62,10 +65,19 @@ class Element:
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 0
         self.density = 0.0
+        self.written = tag in WRITTEN
 
+    def inside(self, tags: tuple[str, ...]) -> bool:
+        """Whether the element or one around it has one of the tags."""
+        here: Element | None = self
+        while here is not None and here.tag not in tags:
+            here = here.parent
+        return here is not None
 
-def _is_boilerplate(tag: str, attributes: str) -> bool:
-    if tag in BOILERPLATE_TAGS:
+
+def _is_boilerplate(tag: str, attributes: str, titles: bool) -> bool:
+    """Whether an element is no part of an article; ``titles`` is true for the header of an article."""
+    if tag in BOILERPLATE_TAGS and not titles:
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
@@ -118,7 +130,8 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
             while here is not up.parent:
                 links -= here.tag == "a"
                 here = leave(here)
-        child = Element(tag, here, here.dropped or _is_boilerplate(tag, found["attributes"]), len(pieces))
+        dropped = _is_boilerplate(tag, found["attributes"], here.inside(("article", "main")) if tag == "header" else False)
+        child = Element(tag, here, here.dropped or dropped, len(pieces))
         here.children.append(child)
         if tag not in EMPTY and not found["attributes"].endswith("/"):
             here = child
@@ -141,6 +154,7 @@ def _measure(root: Element) -> list[Element]:
             element.link_chars += child.link_chars
             element.tags += child.tags + 1
             element.link_tags += child.link_tags + (child.tag == "a")
+            element.written |= child.written
     whole = max(root.chars, 1)
     for element in order:
         if element.chars:
@@ -151,20 +165,26 @@ def _measure(root: Element) -> list[Element]:
     return order
 
 
-def _article(root: Element) -> Element:
-    """The element with the largest sum of child densities, widened by the threshold of its path."""
+def _article(root: Element) -> tuple[Element, list[Element]]:
+    """The element that holds the article, and the lists of links in it that are no part of the article."""
     order = _measure(root)
     best = max(order, key=lambda e: sum(c.density for c in e.children if c.tag not in INLINE))
-    path, up = [], best
-    while up is not root:
-        path.append(up.density)
-        up = up.parent
-    threshold = min(path, default=0.0)
-    while best is not root and any(
-        c is not best and c.tag not in INLINE and c.density >= threshold for c in best.parent.children
-    ):
-        best = best.parent
-    return best
+    around = [best]
+    while around[-1] is not root:
+        around.append(around[-1].parent)
+    threshold = min(e.density for e in around)
+    whole = [e for e in around if e.tag == "article"][-1:] or [e for e in around if e.tag == "main"][:1]
+    best, links = whole[0] if whole else best, []
+    for element in around[around.index(best) : -1]:
+        beside = [c for c in element.parent.children if c is not element and c.chars and c.tag not in INLINE]
+        linked = [c for c in beside if 2 * c.link_chars > c.chars and c.tag not in HEADINGS and c.tag != "p"]
+        text = [c for c in beside if c not in linked]
+        if any(c.density >= threshold or (c.written and not whole) for c in text):
+            best = element.parent
+        elif text:
+            break
+        links += linked
+    return best, links
 
 
 def main_text(page: str | None) -> str:
@@ -173,7 +193,9 @@ def main_text(page: str | None) -> str:
     NULL, empty and text-free pages give an empty text. Text without any markup is returned whole.
     """
     root, pieces = _parse(page or "")
-    best = _article(root)
+    best, links = _article(root)
+    for element in links:
+        pieces[element.start : element.end] = [None] * (element.end - element.start)
     blocks: list[list[str]] = [[]]
     for piece in pieces[best.start : best.end]:
         if piece is None:

@@ -48,6 +48,19 @@ def test_main_text_of_a_page():
     assert [html.main_text(p) for p in (None, "", "<p></p>", "plain < text")] == ["", "", "", "plain < text"]
 
 
+def test_main_text_of_nested_layouts():
+    paragraphs = lambda letter, size, n=10: "".join(f"<p>{letter * size}</p>" for _ in range(n))
+    lines = lambda letter, size, n=10: [letter * size] * n
+    title, menu = f"<h1>{'t' * 40}</h1>", f"<div><ul>{'<li><a href="/other">Elsewhere</a>' * 9}</ul></div>"
+    for tag in ("article", "main", "div"):
+        page = f"<body>{menu}<{tag}>{title}<div><div>{paragraphs('a', 400)}</div></div></{tag}></body>"
+        assert html.main_text(page).split("\n") == ["t" * 40, *lines("a", 400)]
+        parts = f"<section>{paragraphs('a', 400)}</section><section><h2>Next</h2>{paragraphs('b', 150)}</section>"
+        page = f"<body>{menu}<{tag}><header>{title}</header>{parts}</{tag}></body>"
+        head = [] if tag == "div" else ["t" * 40]
+        assert html.main_text(page).split("\n") == [*head, *lines("a", 400), "Next", *lines("b", 150)]
+
+
 def test_neighbours_equal_brute_force(spark):
     random = np.random.default_rng(3)
     vectors = random.standard_normal((600, 12))
