@@ -6,7 +6,7 @@ sum lies in the article. An ``article`` or ``main`` element around it is taken w
 to the parent while a neighbour is a heading, holds written text, or is at least as dense as the thinnest element from
 the body to the choice; neighbours that are mostly links are left out.
 Elements that by name or class are menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-styles or reader comments take no part.
+styles or reader comments take no part, unless the article is inside them.
 """
 
 from __future__ import annotations
@@ -52,12 +52,20 @@ BOILERPLATE_NAMES = frozenset(
     "newsletter notice notices popup promo promotion related reply replies search share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those names in a compound, such as ``cookie-notice-box`` or ``site-footer``.
+PLACE_WORDS = frozenset(
+    "area bar bottom box button buttons container fixed global group inner item items left links list main mobile page "
+    "post primary reader recent right secondary section site slot sticky top unit user wrap wrapper".split()
+)
 
 
 class Element:
     """One element with the totals of its subtree and the range of its text pieces."""
 
-    __slots__ = ("tag", "parent", "children", "dropped", "start", "end", "chars", "tags", "link_chars", "link_tags", "density", "written")
+    __slots__ = (
+        *("tag", "parent", "children", "dropped", "start", "end"),
+        *("chars", "tags", "link_chars", "link_tags", "density", "written"),
+    )
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool, start: int):
         self.tag, self.parent, self.dropped, self.start, self.end = tag, parent, dropped, start, start
@@ -81,8 +89,11 @@ def _is_boilerplate(tag: str, attributes: str, titles: bool) -> bool:
         return True
     if tag in ("html", "body", "article", "main") or not attributes:
         return False
-    names = {w for found in LABELS.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
-    return not BOILERPLATE_NAMES.isdisjoint(names) or bool(HIDDEN.search(attributes))
+    for name in " ".join("".join(found) for found in LABELS.findall(attributes)).lower().split():
+        words = {word for word in re.split(r"[^a-z]+", name) if len(word) > 1}
+        if not BOILERPLATE_NAMES.isdisjoint(words) and words <= BOILERPLATE_NAMES | PLACE_WORDS:
+            return True
+    return bool(HIDDEN.search(attributes))
 
 
 def _parse(page: str) -> tuple[Element, list[str | None]]:
@@ -96,7 +107,7 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
         return element.parent
 
     def add(text: str) -> None:
-        if text and not here.dropped:
+        if text:
             text = html.unescape(text)
             pieces.append(text)
             size = len("".join(text.split()))
@@ -131,7 +142,7 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
                 links -= here.tag == "a"
                 here = leave(here)
         dropped = _is_boilerplate(tag, found["attributes"], here.inside(("article", "main")) if tag == "header" else False)
-        child = Element(tag, here, here.dropped or dropped, len(pieces))
+        child = Element(tag, here, dropped, len(pieces))
         here.children.append(child)
         if tag not in EMPTY and not found["attributes"].endswith("/"):
             here = child
@@ -139,9 +150,39 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
     add(page[at:])
     while here is not None:
         here = leave(here)
+    _drop_boilerplate(root, pieces)
     return root, pieces
 
 
+def _drop_boilerplate(root: Element, pieces: list[str | None]) -> None:
+    """Blank the text of boilerplate, but keep elements whose label is wrong because the article is inside them.
+
+    Such an element holds the page's ``main``, its only ``article`` with text, or most of the text without links. Where an
+    article stands elsewhere, the largest part of a page may well be its reader comments.
+    """
+    order = [root]
+    for element in order:
+        order.extend(element.children)
+    if not any(element.dropped for element in order):
+        return
+    plain = {element: element.chars - element.link_chars for element in order}
+    holds = {element: {element.tag} & {"article", "main"} for element in order}
+    for element in reversed(order[1:]):
+        plain[element.parent] += plain[element]
+        holds[element.parent] |= holds[element]
+    elsewhere, seen = False, [(root, False)]
+    for element, inside in seen:
+        inside = inside or element.tag == "article"
+        elsewhere = elsewhere or (inside and element.chars > 0)
+        seen.extend((child, inside) for child in element.children if not child.dropped)
+    for element in order:
+        if element.dropped and (element.tag == "form" or element.tag not in BOILERPLATE_TAGS):
+            most = 2 * plain[element] > plain[root] and (not elsewhere or element.inside(("article",)))
+            element.dropped = not (most or "main" in holds[element] or ("article" in holds[element] and not elsewhere))
+        if element.dropped:
+            pieces[element.start : element.end] = [piece and "" for piece in pieces[element.start : element.end]]
+
+
 def _measure(root: Element) -> list[Element]:
     """Fill in subtree totals and densities; returns the elements that take part, parents first."""
     order = [root]

@@ -61,6 +61,19 @@ def test_main_text_of_nested_layouts():
         assert html.main_text(page).split("\n") == [*head, *lines("a", 400), "Next", *lines("b", 150)]
 
 
+@pytest.mark.parametrize(
+    "label", ["content has-sidebar", "post no-comments", "widget", "sidebar-wrapper", "share-price", "content"]
+)
+def test_labels_around_an_article_do_not_remove_it(label):
+    text = "<h1>Title</h1><p>The first paragraph of the text.</p><p>The second paragraph of the text.</p>"
+    around = '<div class="cookie-notice">We use cookies.</div><div id="site-footer">Someone</div>'
+    want = "Title\nThe first paragraph of the text.\nThe second paragraph of the text."
+    for inner in (text, f"<article>{text}</article>", f"<main>{text}</main>"):
+        assert html.main_text(f'<body>{around}<div class="{label}">{inner}</div>') == want
+    comments = f'<div class="comments">{"<article><p>A long comment of a reader.</p></article>" * 20}</div>'
+    assert html.main_text(f'<body>{around}<article class="{label}">{text}</article>{comments}') == want
+
+
 def test_neighbours_equal_brute_force(spark):
     random = np.random.default_rng(3)
     vectors = random.standard_normal((600, 12))
