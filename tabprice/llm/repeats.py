@@ -15,6 +15,7 @@ that a third of all documents share sends one row for each piece of a task, not
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +31,7 @@ WINDOW = 35  # words
 ROUNDS = 5
 LONGEST = 12  # words of a symbol; no pair grows beyond it
 SHORTEST = 5  # words; shorter symbols occur everywhere and show nothing
-PIECE = 4_000_000  # bytes of text that are worked on at once (or one whole longer text)
+PIECE = 1_000_000  # bytes of text that are worked on at once (or one whole longer text)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
@@ -126,9 +127,7 @@ class Piece:
         sizes = [len(words) for words in self.words]
         self.starts = np.r_[0, np.cumsum(sizes)]
         self.text = np.repeat(np.arange(len(sizes)), sizes)
-        self.hashes = np.fromiter(
-            (xxh3_64_intdigest(word) for words in self.words for word in words), np.uint64, count=self.starts[-1]
-        )
+        self.hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(self.words)), np.uint64, count=self.starts[-1])
         self.row = rows["row"].to_numpy()
 
     def open_windows(self) -> np.ndarray:
