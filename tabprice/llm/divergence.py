@@ -22,7 +22,7 @@ from tabprice.sources.tables import new_run_folder, write_table
 
 MIN_DOCS = 10  # a term is kept if so many documents of its language hold it
 TOP_TERMS = 10
-STRIPES = 150_000  # held by a task before it hands them on
+STRIPES = 400_000  # held by a task before it hands them on
 ROWS = 20_000  # stripes handed on at a time
 BLOCK = 4_000_000  # bytes of a text that are split at once
 SCALE = 1000**3  # shares are counted in billionths
@@ -44,27 +44,34 @@ def count_terms(text: bytes) -> Counter:
 
 def fold_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Stripes of the documents of one task: ``lang, term, docs, sources, counts``."""
-    stripes: dict = {}
+    stripes: dict[str, dict[bytes, dict]] = {}  # language -> term -> occurrences by source, documents under None
+    held = 0
 
     def hand_on() -> Iterator[pd.DataFrame]:
-        rows = [(*key, stripe.pop(None), list(stripe), list(stripe.values())) for key, stripe in stripes.items()]
-        stripes.clear()
-        for start in range(0, len(rows), ROWS):
-            yield pd.DataFrame(rows[start : start + ROWS], columns=["lang", "term", "docs", "sources", "counts"])
+        for lang, terms in stripes.items():
+            while terms:
+                rows = [terms.popitem() for _ in range(min(ROWS, len(terms)))]
+                columns = {"lang": lang, "term": [term for term, _ in rows], "docs": [stripe.pop(None) for _, stripe in rows]}
+                columns |= {"sources": [list(s) for _, s in rows], "counts": [list(s.values()) for _, s in rows]}
+                yield pd.DataFrame(columns)
 
     for batch in batches:
         for text, lang, source in zip(batch["text"], batch["lang"], batch["source"]):
+            terms = stripes.setdefault(lang, {})
+            held -= len(terms)
             counts = count_terms(text)
             counts[SOURCES] = 0
             for term, n in counts.items():
-                stripe = stripes.get((lang, term))
+                stripe = terms.get(term)
                 if stripe is None:
-                    stripes[lang, term] = {None: 1, source: n}  # documents stand under None
+                    terms[term] = {None: 1, source: n}
                 else:
                     stripe[None] += 1
                     stripe[source] = stripe.get(source, 0) + n
-            if len(stripes) >= STRIPES:
+            held += len(terms)
+            if held >= STRIPES:
                 yield from hand_on()
+                held = 0
     yield from hand_on()
 
 
