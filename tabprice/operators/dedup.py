@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabprice.operators.joins import MAX_BROADCAST_ROWS
+from tabprice.operators.joins import settled
 
 
 def dedup_rows(df: DataFrame, id_col: str) -> DataFrame:
@@ -23,24 +23,23 @@ def duplicate_groups(df: DataFrame, id_col: str) -> DataFrame:
     """Each group of two or more repeated rows: ``kept_id``, ``n_rows`` and the sorted ``dropped_ids``.
 
     A first hash aggregate (no lists) finds the groups with repeats; only the rows of those groups
-    are then joined back (NULL-safe on every column, broadcast when the group table is small) to
+    are then joined back (NULL-safe on every column, broadcast if the group table is small in bytes) to
     gather their ids, so no list is built for the many rows without a repeat. A group's list still
     holds all of its ids, as the output requires.
     """
     others = [c for c in df.columns if c != id_col]
     keys = [f"_k{i}" for i in range(len(others))]
-    repeated = (
+    repeated = settled(
         df.groupBy(*others)
         .agg(F.min(id_col).alias("kept_id"), F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("n_rows") > 1)
-        .select(*[F.col(c).alias(k) for c, k in zip(others, keys)], "kept_id", "n_rows")
-        .cache()
+        .select(*[F.col(c).alias(k) for c, k in zip(others, keys)], "kept_id", "n_rows"),
+        "repeated",
     )
-    side = F.broadcast(repeated) if repeated.count() <= MAX_BROADCAST_ROWS else repeated
     cond = None
     for c, k in zip(others, keys):
         eq = F.col(c).eqNullSafe(F.col(k))
         cond = eq if cond is None else cond & eq
-    members = df.select(*others, id_col).join(side, cond, "inner")
+    members = df.select(*others, id_col).join(repeated, cond, "inner")
     dropped = members.where(F.col(id_col) != F.col("kept_id"))
     return dropped.groupBy("kept_id", "n_rows").agg(F.array_sort(F.collect_list(id_col)).alias("dropped_ids"))

@@ -11,10 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from tabprice.operators.joins import MAX_BROADCAST_ROWS
-from tabprice.operators.ranking import running_total
+from tabprice.operators.counts import ranked_counts, text_band, value_counts
+from tabprice.operators.joins import attach_statistics, settled
 
 # Rank space of a sampled fill is cut into this many buckets so the level lookup is an equi-join.
 SAMPLE_BUCKETS = 4096
@@ -41,14 +40,11 @@ def fill_from_groups(
 
     ``stats`` has one row per non-null key. A row whose key (any part) is NULL belongs to no group:
     with ``null_keys='keep'`` its value is left alone, with ``'erase'`` it becomes NULL even when
-    observed. The statistics table is broadcast when its row count is within bounds, so the large
-    table is not shuffled.
+    observed. The statistics table is broadcast if it is small in bytes, so the large table is not shuffled.
     """
     if null_keys not in ("keep", "erase"):
         raise ValueError("null_keys must be 'keep' or 'erase'")
-    small = stats.select(*by, F.col(stat_col).alias("_stat")).cache()
-    side = F.broadcast(small) if small.count() <= MAX_BROADCAST_ROWS else small
-    joined = df.join(side, list(by), "left")
+    joined = attach_statistics(df, stats.select(*by, F.col(stat_col).alias("_stat")), by)
     has_key = None
     for key in by:
         cond = F.col(key).isNotNull()
@@ -73,36 +69,12 @@ def draw_index(seed: int, column: str, id_col: str, n: Column | int) -> Column:
     return F.pmod(h, n if isinstance(n, Column) else F.lit(int(n)))
 
 
-# Level dictionaries up to this many entries get their cumulative ranges computed from collected
-# counts; larger ones use the distributed running total.
-MAX_LOCAL_LEVELS = 100_000
-
-
 def level_ranges(donors: DataFrame, column: str) -> DataFrame:
-    """Observed levels of ``column`` with their counts and half-open cumulative ranges ``[lo, hi)``.
-
-    Levels are ordered by code point. The per-level counts are one partial aggregate; a dictionary
-    of at most ``MAX_LOCAL_LEVELS`` levels (checked by fetching one more row than that) is ranged
-    from its collected counts, a larger one by ``running_total``.
-    """
-    counts = donors.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    few = counts.limit(MAX_LOCAL_LEVELS + 1).collect()
-    if len(few) <= MAX_LOCAL_LEVELS:
-        rows, lo = [], 0
-        for r in sorted(few, key=lambda r: r[column].encode("utf-8")):
-            rows.append((r[column], int(r["n"]), lo, lo + int(r["n"])))
-            lo += int(r["n"])
-        schema = StructType(
-            [
-                StructField(column, donors.schema[column].dataType),
-                StructField("n", LongType()),
-                StructField("lo", LongType()),
-                StructField("hi", LongType()),
-            ]
-        )
-        return donors.sparkSession.createDataFrame(rows, schema)
-    ranged = running_total(counts, [column], "n", out_col="lo")
-    return ranged.withColumn("hi", F.col("lo") + F.col("n"))
+    """Observed levels of ``column`` with their counts ``n`` and half-open cumulative ranges ``[lo, hi)``, in
+    code-point order."""
+    ranked = ranked_counts(value_counts(donors, [column]), [], text_band("value"))
+    lo = F.col("first").cast("bigint")
+    return ranked.select(F.col("value").alias(column), "n", lo.alias("lo"), (lo + F.col("n")).alias("hi"))
 
 
 def fill_sampled(
@@ -128,9 +100,8 @@ def fill_sampled(
     donors = df if donors is None else donors
     out = df
     for c in cols:
-        ranges = level_ranges(donors, c).cache()
-        totals = ranges.agg(F.count(F.lit(1)).alias("levels"), F.sum("n").alias("observed")).first()
-        n_obs = int(totals["observed"] or 0)
+        ranges = settled(level_ranges(donors, c), "levels")
+        n_obs = int(ranges.agg(F.sum("n")).first()[0] or 0)
         if n_obs == 0:
             out = out.withColumn(c, F.coalesce(F.col(c), F.lit(fallback)))
             continue
@@ -141,15 +112,13 @@ def fill_sampled(
             "hi",
             F.explode(F.sequence(F.floor(F.col("lo") / width), F.floor((F.col("hi") - 1) / width))).alias("_b"),
         )
-        lookup_rows = int(totals["levels"]) + SAMPLE_BUCKETS
-        side = F.broadcast(lookup) if lookup_rows <= MAX_BROADCAST_ROWS else lookup
         r = F.when(F.col(c).isNull(), draw_index(seed, c, id_col, n_obs))
         salt = -1 - F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 20))
         keyed = out.withColumn("_r", r).withColumn(
             "_b", F.when(F.col(c).isNull(), F.floor(F.col("_r") / width)).otherwise(salt).cast("bigint")
         )
-        cond = (keyed["_b"] == side["_b"]) & (side["lo"] <= keyed["_r"]) & (keyed["_r"] < side["hi"])
-        joined = keyed.join(side, cond, "left")
+        cond = (keyed["_b"] == lookup["_b"]) & (lookup["lo"] <= keyed["_r"]) & (keyed["_r"] < lookup["hi"])
+        joined = keyed.join(lookup, cond, "left")
         out = joined.select(
             *[F.coalesce(F.col(c), F.col("_level")).alias(c) if x == c else keyed[x] for x in df.columns]
         )

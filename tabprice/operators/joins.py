@@ -1,30 +1,23 @@
-"""Attach a small statistics table to a large one without shuffling the large side when possible."""
+"""Join a table of statistics to the rows that it was taken from."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest statistics table (in rows) that is broadcast to every task. Above it the join shuffles
-# both sides on the key and adaptive execution splits skewed key partitions.
-MAX_BROADCAST_ROWS = 2_000_000
+from tabprice.sources.tables import new_run_folder, write_table
 
 
-def attach_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``small`` onto ``big`` by equal keys; broadcast ``small`` only after counting its rows.
+def settled(df: DataFrame, label: str = "statistics") -> DataFrame:
+    """Write a derived table and read it back: it is computed once, and the planner knows its size in bytes.
 
-    ``small`` is cached before the count so the statistics are computed once. NULL keys never match,
-    as in any equi-join.
+    A later join then broadcasts it only if it is below ``spark.sql.autoBroadcastJoinThreshold``. Otherwise both
+    sides are shuffled and adaptive execution splits hot keys.
     """
-    small = small.cache()
-    n = small.count()
-    side = F.broadcast(small) if n <= max_broadcast_rows else small
-    return big.join(side, list(on), how)
+    return write_table(df, new_run_folder(df.sparkSession, label))
+
+
+def attach_statistics(rows: DataFrame, statistics: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join of ``statistics`` by equal keys; NULL keys never match."""
+    return rows.join(settled(statistics), list(on), "left")

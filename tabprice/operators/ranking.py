@@ -1,4 +1,4 @@
-"""Global row ranks and running totals without funnelling a whole table into one task.
+"""Global row ranks without funnelling a whole table into one task.
 
 A window ordered over the whole table (no ``partitionBy``) moves every row to a single partition.
 These helpers cut the order into buckets instead, work out each bucket's offset from a tiny table
@@ -7,8 +7,6 @@ of per-bucket counts, and add it to a rank computed inside the bucket.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,27 +39,6 @@ def row_ranks(
     return bucketed.withColumn(out_col, _offset_of(offsets) + position).drop("_part", "_key")
 
 
-def running_total(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    weight_col: str,
-    out_col: str = "cum_before",
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add the sum of ``weight_col`` over all rows strictly before each row in the order of ``order_cols``.
-
-    ``order_cols`` must identify rows uniquely. The range-partitioned table is persisted because a
-    second evaluation would sample new range bounds; it is meant for small tables such as a level
-    dictionary.
-    """
-    parts = _partitions(df, num_partitions)
-    ordered = df.repartitionByRange(parts, *order_cols).withColumn("_part", F.spark_partition_id()).persist()
-    offsets = _offsets(ordered.groupBy("_part").agg(F.sum(weight_col).alias("_n")))
-    window = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = F.coalesce(F.sum(weight_col).over(window), F.lit(0))
-    return ordered.withColumn(out_col, (_offset_of(offsets) + local).cast("bigint")).drop("_part")
-
-
 def _offsets(per_part: DataFrame) -> list[int]:
     counts = {int(r["_part"]): int(r["_n"] or 0) for r in per_part.collect() if r["_part"] is not None}
     size = (max(counts) + 1) if counts else 0

@@ -1,29 +1,19 @@
-"""Exact and approximate column statistics: medians, modes and percentile fences.
+"""Column statistics: medians, modes and percentile fences of whole tables and of groups.
 
-Exact medians and modes use Spark's ``percentile`` and ``mode`` aggregates. Both keep one counter per
-distinct value of a group and combine partial buffers map-side, so their memory grows with the number
-of distinct values, not rows. That suits the bounded, mostly whole-number listing columns. For
-continuous columns on very large tables the ``approx_*`` variants bound memory instead.
+The exact ones come from value counts (``operators.counts``), so no task holds all values of a group. The ``approx_*``
+ones use KLL sketches: one small sketch for each task and group, merged on demand.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabprice.operators.joins import attach_small
+from tabprice.operators.counts import NAME, join_groups, modes, quantiles, value_counts
 
-
-def exact_median(c: str | Column) -> Column:
-    """Median of the non-null values, the mean of the two middle ones for an even count."""
-    return F.median(c)
-
-
-def exact_mode(c: str | Column) -> Column:
-    """Most frequent non-null value; ties go to the smallest value (code-point order for text)."""
-    return F.mode(c, True)
+GRID = 8192  # ranks read from a sketch
 
 
 def one_row(df: DataFrame) -> dict:
@@ -43,100 +33,98 @@ def rows_from_columns(df: DataFrame, name_col: str, per_column: dict[str, list[C
     return df.select(F.inline(F.array(*structs)))
 
 
+def numbers(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    return df.select(*by, *[F.col(c).cast("double").alias(c) for c in cols])
+
+
 def percentile_fences(
     df: DataFrame, cols: Sequence[str], lo: float = 0.15, hi: float = 0.85, k: float = 1.5
 ) -> DataFrame:
     """Per column: interpolated ``lo``/``hi`` percentiles and the fences ``k`` spreads beyond them.
 
-    One aggregate computes every column's pair of percentiles. Output columns:
-    ``column_name, q15, q85, low, high`` (named for the default 0.15 and 0.85).
+    Output columns: ``column_name, q15, q85, low, high`` (named for the default 0.15 and 0.85); NULL for a
+    column without values.
     """
-    probs = F.array(F.lit(lo), F.lit(hi))
-    wide = df.agg(*[F.percentile(F.col(c), probs).alias(c) for c in cols])
-    return _fence_rows(wide, cols, k)
+    found = quantiles(value_counts(numbers(df, cols), cols), [NAME], [lo, hi])
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], f"{NAME} string")
+    return _with_fences(names.join(found, NAME, "left"), k)
 
 
 def approx_percentile_fences(
-    df: DataFrame,
-    cols: Sequence[str],
-    lo: float = 0.15,
-    hi: float = 0.85,
-    k: float = 1.5,
-    rank_tolerance: float = 0.001,
+    df: DataFrame, cols: Sequence[str], lo: float = 0.15, hi: float = 0.85, k: float = 1.5, rank_tolerance: float = 0.001
 ) -> DataFrame:
-    """As ``percentile_fences`` but within ``rank_tolerance`` of the exact quantiles, in bounded memory.
+    """As ``percentile_fences`` but within ``rank_tolerance`` of the exact quantiles, in bounded memory."""
+    wide = df.agg(*[sketch(c, rank_tolerance).alias(c) for c in cols])
+    per_column = {c: sketch_quantiles(F.col(c), [lo, hi]) for c in cols}
+    return _with_fences(rows_from_columns(wide, NAME, per_column, ["q0", "q1"]), k)
 
-    A column with few values (fewer than ``2 / rank_tolerance``) is small enough for the exact,
-    interpolated percentile, which is also the only way to meet the tolerance there. Larger columns
-    use ``percentile_approx`` with a relative rank error a hundred times below the tolerance.
-    """
-    small = int(2 / rank_tolerance)
-    accuracy = int(100 / rank_tolerance)
-    probs = F.array(F.lit(lo), F.lit(hi))
-    counts = one_row(df.agg(*[F.count(F.col(c)).alias(c) for c in cols]))
-    aggs = []
-    for c in cols:
-        if counts[c] <= small:
-            aggs.append(F.percentile(F.col(c), probs).alias(c))
-        else:
-            aggs.append(F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c))
-    return _fence_rows(df.agg(*aggs), cols, k)
-
-
-def _fence_rows(wide: DataFrame, cols: Iterable[str], k: float) -> DataFrame:
-    per_col = {}
-    for c in cols:
-        q_lo = F.col(c)[0].cast("double")
-        q_hi = F.col(c)[1].cast("double")
-        spread = q_hi - q_lo
-        per_col[c] = [q_lo, q_hi, q_lo - F.lit(k) * spread, q_hi + F.lit(k) * spread]
-    return rows_from_columns(wide, "column_name", per_col, ["q15", "q85", "low", "high"])
+
+def _with_fences(found: DataFrame, k: float) -> DataFrame:
+    q15, q85 = F.col("q0"), F.col("q1")
+    reach = F.lit(k) * (q85 - q15)
+    return found.select(NAME, q15.alias("q15"), q85.alias("q85"), (q15 - reach).alias("low"), (q85 + reach).alias("high"))
 
 
 def fence_dict(fences: DataFrame) -> dict[str, tuple]:
     """Collect fence rows (one per column, a bounded statistic) as ``{column: (low, high)}``."""
-    return {r["column_name"]: (r["low"], r["high"]) for r in fences.collect()}
+    return {r[NAME]: (r["low"], r["high"]) for r in fences.collect()}
+
+
+def sketch(c: str | Column, rank_tolerance: float) -> Column:
+    """Aggregate: a KLL sketch whose ranks are within ``rank_tolerance``.
+
+    A sketch of size ``k`` errs by about ``2.3 / k ** 0.9`` (at 99% confidence); a fifth of the tolerance is aimed at.
+    """
+    size = min(65_535, max(200, int((5 * 2.3 / rank_tolerance) ** (1 / 0.9))))
+    return F.kll_sketch_agg_double(F.col(c).cast("double") if isinstance(c, str) else c.cast("double"), F.lit(size))
+
+
+def sketch_quantiles(merged: Column, probs: Sequence[float]) -> list[Column]:
+    """Quantiles of a sketch, linear between the two rows next to their position; NULL for no values.
+
+    A sketch answers only for constant ranks, so a whole grid of them is read. It is finer than the rows of any group
+    for which the difference between two neighbours could matter.
+    """
+    grid = F.split(F.lit(",".join(str(i / GRID) for i in range(GRID + 1))), ",").cast("array<double>")
+    values, total = F.kll_sketch_get_quantile_double(merged, grid), F.kll_sketch_get_n_double(merged)
+    row = lambda i: F.element_at(values, F.round((i + 0.5) / total * GRID).cast("int") + 1)
+    out = []
+    for p in probs:
+        at = F.lit(float(p)) * (total - 1)
+        low, high = row(F.floor(at)), row(F.ceil(at))
+        out.append(F.when(total > 0, low + (high - low) * (at - F.floor(at))))
+    return out
+
+
+def with_keys(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows that belong to a group: every part of the key is present."""
+    for key in by:
+        df = df.where(F.col(key).isNotNull())
+    return df
 
 
 def group_median(
     df: DataFrame, by: Sequence[str], value: str, out: str, count_rows: str | None = None, count_values: str | None = None
 ) -> DataFrame:
-    """Exact median of ``value`` per group of ``by``; groups with a NULL key part are left out."""
-    keyed = df
-    for key in by:
-        keyed = keyed.where(F.col(key).isNotNull())
-    aggs = [exact_median(value).alias(out)]
-    if count_rows:
-        aggs.append(F.count(F.lit(1)).alias(count_rows))
-    if count_values:
-        aggs.append(F.count(value).alias(count_values))
-    return keyed.groupBy(*by).agg(*aggs)
+    """Exact median of ``value`` per group of ``by``; groups with a NULL key part are left out.
+
+    Without row counts, groups in which ``value`` is always NULL are left out too.
+    """
+    keyed = with_keys(df, by)
+    medians = quantiles(value_counts(numbers(keyed, [value], by), [value], by), by, [0.5]).select(*by, F.col("q0").alias(out))
+    sizes = [F.count(F.lit(1)).alias(count_rows)] if count_rows else []
+    sizes += [F.count(value).alias(count_values)] if count_values else []
+    return join_groups(keyed.groupBy(*by).agg(*sizes), medians, by) if sizes else medians
 
 
 def approx_group_median(
     df: DataFrame, by: Sequence[str], value: str, out: str, rank_tolerance: float = 0.01
 ) -> DataFrame:
-    """Median per group within ``rank_tolerance`` of the exact one, in memory bounded per group.
-
-    Groups with fewer than ``2 / rank_tolerance`` values get the exact interpolated median (their
-    buffers are small by construction); larger groups use ``percentile_approx``. Group sizes come from
-    a first, cheap count; the per-group choice then happens inside a single aggregate.
-    """
-    small = int(2 / rank_tolerance)
-    accuracy = int(100 / rank_tolerance)
-    keyed = df
-    for key in by:
-        keyed = keyed.where(F.col(key).isNotNull())
-    sizes = keyed.groupBy(*by).agg(F.count(value).alias("_n"))
-    flagged = attach_small(keyed, sizes, list(by)).withColumn("_small", F.col("_n") <= small)
-    v = F.col(value).cast("double")
-    exact = F.percentile(F.when(F.col("_small"), v), F.lit(0.5))
-    approx = F.percentile_approx(F.when(~F.col("_small"), v), F.lit(0.5), accuracy)
-    return flagged.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(value).alias("n_values"),
-        F.coalesce(exact, approx.cast("double")).alias(out),
+    """``by..., n_rows, n_values, out``: medians within ``rank_tolerance`` of the exact ones, in memory bounded per group."""
+    merged = with_keys(df, by).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(value).alias("n_values"), sketch(value, rank_tolerance).alias("_sketch")
     )
+    return merged.select(*by, "n_rows", "n_values", sketch_quantiles(F.col("_sketch"), [0.5])[0].alias(out))
 
 
 def group_mode(
@@ -147,16 +135,10 @@ def group_mode(
     Returns ``by..., n_rows, out`` and, with ``with_count``, ``<out>_count`` (rows carrying the mode);
     an all-null group gets ``fallback`` and count 0.
     """
-    keyed = df
-    for key in by:
-        keyed = keyed.where(F.col(key).isNotNull())
-    per_group = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"), exact_mode(value).alias(out))
-    if fallback is not None:
-        per_group = per_group.withColumn(out, F.coalesce(F.col(out), F.lit(fallback)))
-    if not with_count:
-        return per_group
-    # Count of the mode: a second small aggregate over (group, value) pairs, joined back by key.
-    pair_counts = keyed.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias(f"{out}_count"))
-    pair_counts = pair_counts.withColumnRenamed(value, out)
-    joined = attach_small(per_group, pair_counts, [*by, out])
-    return joined.withColumn(f"{out}_count", F.coalesce(F.col(f"{out}_count"), F.lit(0)).cast("bigint"))
+    keyed = with_keys(df, by)
+    found = modes(value_counts(keyed, [value], by), by)
+    found = found.select(*by, F.col("value").alias(out), F.col("n").alias(f"{out}_count"))
+    joined = join_groups(keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows")), found, by)
+    filled = F.coalesce(F.col(out), F.lit(fallback)) if fallback is not None else F.col(out)
+    counted = [F.coalesce(F.col(f"{out}_count"), F.lit(0)).cast("bigint").alias(f"{out}_count")] if with_count else []
+    return joined.select(*by, "n_rows", filled.alias(out), *counted)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tabprice.columns import (
     DOUBLE_COLUMNS,
     ID,
+    LISTING_COLUMNS,
     NUMBER_TEXT_COLUMNS,
     NUMERIC_FEATURES,
     SAMPLED_COLUMNS,
@@ -32,16 +33,14 @@ from tabprice.columns import (
 )
 from tabprice.functions import as_of_micros, days_between, nan_to_null, parse_number, parse_timestamp_strict
 from tabprice.functions.parse import micros_to_timestamp
+from tabprice.operators.counts import column_medians, column_modes
 from tabprice.operators.dedup import dedup_rows
 from tabprice.operators.impute import fill_constants, fill_from_groups, fill_sampled
 from tabprice.operators.outliers import filter_outliers
 from tabprice.operators.stats import (
-    exact_median,
-    exact_mode,
     fence_dict,
     group_median,
     group_mode,
-    one_row,
     percentile_fences,
 )
 from tabprice.sources.tables import write_table
@@ -49,6 +48,7 @@ from tabprice.sources.tables import write_table
 # "Now" of the bundled listings export and request feed, used for test ages.
 EXPORT_AS_OF = "2024-08-01 12:00:00"
 DEFAULT_SEED = 42
+CARRIED = "_carried"  # columns that cleaning does not know
 
 # Group fills: (value column, group key, statistic kind).
 GROUP_FILLS = [
@@ -89,41 +89,33 @@ def parsed_listings(deduped: DataFrame) -> DataFrame:
 
 
 def global_fill_values(snapshot: DataFrame) -> dict:
-    """Modes of gearbox, area and test date and the photo-count median, in one aggregate."""
-    row = one_row(
-        snapshot.agg(
-            exact_mode("Gear").alias("Gear"),
-            exact_mode("Area").alias("Area"),
-            exact_median("Pic_num").alias("Pic_num"),
-            exact_mode(F.unix_micros("test_date")).alias("test_date"),
-        )
-    )
-    return row
-
+    """Modes of gearbox, area and test date (in microseconds) and the photo-count median; None without values."""
+    found = column_modes(snapshot, ["Gear", "Area"]) | column_medians(snapshot, ["Pic_num"])
+    found |= column_modes(snapshot.select(F.unix_micros("test_date").alias("test_date")), ["test_date"])
+    return {c: found.get(c, (None,))[0] for c in ("Gear", "Area", "Pic_num", "test_date")}
 
-def fill_listings(snapshot: DataFrame, as_of: int, seed: int, null_keys: str = "erase") -> DataFrame:
-    """Apply every fill to the parsed snapshot, all statistics taken from the snapshot itself.
 
-    Returns the filled table with ``Test_days`` added and ``Test``/``test_date`` dropped.
-    """
+def fill_numbers(snapshot: DataFrame, as_of: int, null_keys: str = "erase") -> DataFrame:
+    """Fill the numeric columns of the parsed snapshot and turn its test date into ``Test_days``."""
     glob = global_fill_values(snapshot)
-    out = fill_sampled(snapshot, SAMPLED_COLUMNS, ID, seed, donors=snapshot, fallback=UNKNOWN)
-    mode_ts = glob["test_date"]
-    fill_ts = micros_to_timestamp(mode_ts if mode_ts is not None else as_of)
-    out = out.withColumn("test_date", F.coalesce(F.col("test_date"), fill_ts))
-    out = out.withColumn("Test_days", days_between("test_date", as_of))
-    out = fill_constants(
-        out,
-        {
-            "Gear": glob["Gear"] if glob["Gear"] is not None else UNKNOWN,
-            "Area": glob["Area"] if glob["Area"] is not None else UNKNOWN,
-            "Pic_num": glob["Pic_num"],
-        },
-    )
-    for value, by, _kind in GROUP_FILLS:
-        stats = group_statistics_for(snapshot, value)
-        out = fill_from_groups(out, stats, by, value, "_stat", null_keys=null_keys)
-    return out.drop("Test", "test_date")
+    fill_ts = micros_to_timestamp(glob["test_date"] if glob["test_date"] is not None else as_of)
+    days = days_between(F.coalesce(F.col("test_date"), fill_ts), as_of)
+    out = fill_constants(snapshot.withColumn("Test_days", days), {"Pic_num": glob["Pic_num"]})
+    out = fill_constants(out, {c: glob[c] if glob[c] is not None else UNKNOWN for c in ("Gear", "Area")})
+    return _fill_groups(out, snapshot, "median", null_keys).drop("Test", "test_date")
+
+
+def fill_listings(numbered: DataFrame, snapshot: DataFrame, seed: int, null_keys: str = "erase") -> DataFrame:
+    """Apply the remaining fills, with statistics from the snapshot, to a table from ``fill_numbers``."""
+    out = fill_sampled(numbered, SAMPLED_COLUMNS, ID, seed, donors=snapshot, fallback=UNKNOWN)
+    return _fill_groups(out, snapshot, "mode", null_keys)
+
+
+def _fill_groups(rows: DataFrame, snapshot: DataFrame, kind: str, null_keys: str) -> DataFrame:
+    for value, by, statistic in GROUP_FILLS:
+        if statistic == kind:
+            rows = fill_from_groups(rows, group_statistics_for(snapshot, value), by, value, "_stat", null_keys=null_keys)
+    return rows
 
 
 def group_statistics_for(snapshot: DataFrame, value: str) -> DataFrame:
@@ -163,11 +155,16 @@ def clean_listings(
 
     ``as_of`` is the moment test ages are measured to ('yyyy-MM-dd HH:mm:ss' UTC, ``None`` for now).
     ``null_keys='erase'`` nulls a group-filled value whose group key is NULL (the export's semantics);
-    ``'keep'`` leaves such values alone.
+    ``'keep'`` leaves such values alone. Columns that the export has beside the listing columns count when
+    repeated rows are dropped, and follow the cleaned ones unchanged.
     """
-    as_of_us = as_of_micros(as_of)
+    extra = [f"`{c}`" for c in raw.columns if c not in [ID, *LISTING_COLUMNS]]
+    if extra:  # kept together, so that no name can clash
+        raw = raw.select(ID, *LISTING_COLUMNS, F.struct(*extra).alias(CARRIED))
     snapshot = write_table(parsed_listings(dedup_rows(raw, ID)), f"{out_folder}/snapshot")
-    filled = fill_listings(snapshot, as_of_us, seed, null_keys=null_keys)
-    bounds = outlier_bounds(filled)
-    cleaned = write_table(filter_outliers(filled, bounds).select(*CLEAN_COLUMNS), f"{out_folder}/cleaned")
+    numbered = fill_numbers(snapshot, as_of_micros(as_of), null_keys)
+    bounds = outlier_bounds(numbered)  # reads the numeric columns only
+    filled = fill_listings(numbered, snapshot, seed, null_keys)
+    kept = filter_outliers(filled, bounds).select(*CLEAN_COLUMNS, *([f"{CARRIED}.*"] if extra else []))
+    cleaned = write_table(kept, f"{out_folder}/cleaned")
     return CleaningRun(raw=raw, snapshot=snapshot, filled=filled, bounds=bounds, cleaned=cleaned)

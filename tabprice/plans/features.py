@@ -1,6 +1,6 @@
 """Model features: the state learned from training rows and the Spark ML stages that apply it.
 
-State, learned in a single aggregate over the training rows:
+State, learned from moments and value counts of the training rows:
 
 * numeric features - exact median (fill value), then mean and population standard deviation of the
   filled column (scale = std, or 1 when the std is 0); a column with no value is left out;
@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabprice.columns import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
-from tabprice.operators.stats import exact_median, exact_mode, one_row
+from tabprice.operators.counts import NAME, column_medians, quantiles, value_counts
+from tabprice.operators.stats import numbers, one_row
 
 FEATURES_COL = "features"
 # Category levels are prefixed inside the pipeline: the indexer's metadata rejects an empty label,
@@ -66,6 +67,20 @@ class FeatureState:
                 slots.append((len(slots), c, level))
         return slots
 
+    def learn_levels(self, categories: list[str], counts: list) -> None:
+        """Take modes and sorted levels from rows with ``column_name, value, n`` (a level may come in parts)."""
+        totals: dict[str, dict[str, int]] = {c: {} for c in categories}
+        for r in counts:
+            levels = totals[r["column_name"]]
+            levels[r["value"]] = levels.get(r["value"], 0) + int(r["n"])
+        for c, levels in totals.items():
+            observed = sum(levels.values())
+            self.category_missing[c] = self.n_rows - observed
+            if observed:
+                self.categories.append(c)
+                self.levels[c] = sorted(levels, key=lambda level: level.encode("utf-8"))
+                self.modes[c] = max(self.levels[c], key=levels.get)  # the first of equally frequent ones
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), ensure_ascii=False)
 
@@ -77,34 +92,24 @@ class FeatureState:
 def fit_feature_state(
     df: DataFrame, numeric=NUMERIC_FEATURES, categories=CATEGORY_FEATURES, label: str | None = LABEL
 ) -> FeatureState:
-    """Learn the feature state from ``df`` in one aggregate (level lists are per-column dictionaries)."""
+    """Learn the feature state from ``df``: moments, exact medians and the level dictionaries with their counts."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(numeric):
         x = F.col(c).cast("double")
-        aggs += [
-            exact_median(x).alias(f"med{i}"),
-            F.count(x).alias(f"cnt{i}"),
-            F.avg(x).alias(f"avg{i}"),
-            F.var_pop(x).alias(f"var{i}"),
-        ]
-    for j, c in enumerate(categories):
-        aggs += [
-            exact_mode(c).alias(f"mode{j}"),
-            F.count(c).alias(f"ccnt{j}"),
-            F.array_sort(F.collect_set(c)).alias(f"lev{j}"),
-        ]
+        aggs += [F.avg(x).alias(f"avg{i}"), F.var_pop(x).alias(f"var{i}")]
     if label:
         y = F.col(label).cast("double")
         aggs += [F.avg(y).alias("_ymean"), F.stddev_pop(y).alias("_ystd"), F.stddev_samp(y).alias("_ystds")]
     row = one_row(df.agg(*aggs))
     n = int(row["_n"])
     state = FeatureState(n_rows=n)
+    medians = column_medians(df, numeric)
     for i, c in enumerate(numeric):
-        n_obs = int(row[f"cnt{i}"])
+        med, n_obs = medians.get(c, (None, 0))
         state.numeric_missing[c] = n - n_obs
         if n_obs == 0:
             continue
-        med, mean_o, var_o = float(row[f"med{i}"]), float(row[f"avg{i}"]), float(row[f"var{i}"])
+        mean_o, var_o = float(row[f"avg{i}"]), float(row[f"var{i}"])
         n_fill = n - n_obs
         mean = (n_obs * mean_o + n_fill * med) / n
         m2 = var_o * n_obs + (n_obs * n_fill / n) * (mean_o - med) ** 2
@@ -112,14 +117,7 @@ def fit_feature_state(
         state.medians[c] = med
         state.means[c] = mean
         state.stds[c] = math.sqrt(max(m2 / n, 0.0))
-    for j, c in enumerate(categories):
-        n_obs = int(row[f"ccnt{j}"])
-        state.category_missing[c] = n - n_obs
-        if n_obs == 0:
-            continue
-        state.categories.append(c)
-        state.modes[c] = row[f"mode{j}"]
-        state.levels[c] = list(row[f"lev{j}"])
+    state.learn_levels(categories, value_counts(df, categories).collect())
     if label:
         state.label_mean = row["_ymean"]
         state.label_std_pop = row["_ystd"]
@@ -229,25 +227,17 @@ def fit_fold_states(
 
     Equal to ``fit_feature_state`` on each ``fold != f`` subset, without reading the rows k times:
 
-    * per (fold, column, value) counts of the numbers, re-aggregated for each fold's complement
-      with ``percentile(value, 0.5, count)``, give the exact medians;
+    * per (fold, column, value) counts of the numbers, added up for each fold's complement, give the
+      exact medians;
     * per-fold counts, means and variances combine exactly into each complement's moments;
     * per (fold, column, level) counts of the categories, a dictionary-sized table, give each
       complement's mode and sorted levels.
     """
-    num_cells = folded.select(
-        "fold",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).cast("double").alias("_v")) for c in numeric])),
-    ).where(F.col("_v").isNotNull())
-    hist = num_cells.groupBy("fold", "_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    counted = value_counts(numbers(folded, numeric, ["fold"]), numeric, ["fold"])
     others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda t: t != F.col("fold"))
-    medians = (
-        hist.select(F.explode(others).alias("_t"), "_c", "_v", "_n")
-        .groupBy("_t", "_c")
-        .agg(F.percentile(F.col("_v"), F.lit(0.5), F.col("_n")).alias("_m"))
-        .collect()
-    )
-    median_of = {(int(r["_t"]), r["_c"]): float(r["_m"]) for r in medians}
+    without = counted.select(F.explode(others).alias("left_out"), NAME, "value", "n").groupBy("left_out", NAME, "value")
+    medians = quantiles(without.agg(F.sum("n").alias("n")), ["left_out", NAME], [0.5]).collect()
+    median_of = {(int(r["left_out"]), r[NAME]): float(r["q0"]) for r in medians}
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(numeric):
@@ -258,10 +248,7 @@ def fit_fold_states(
         aggs += [F.count(y).alias("_yn"), F.avg(y).alias("_ym"), F.var_pop(y).alias("_yv")]
     per_fold = {int(r["fold"]): r for r in folded.groupBy("fold").agg(*aggs).collect()}
 
-    cat_cells = folded.select(
-        "fold", F.inline(F.array(*[F.struct(F.lit(c).alias("_c"), F.col(c).alias("_l")) for c in categories]))
-    ).where(F.col("_l").isNotNull())
-    level_counts = cat_cells.groupBy("fold", "_c", "_l").agg(F.count(F.lit(1)).alias("_n")).collect()
+    level_counts = value_counts(folded, categories, ["fold"]).collect()
 
     states = []
     for t in range(k):
@@ -281,19 +268,7 @@ def fit_fold_states(
             state.medians[c] = med
             state.means[c] = mean
             state.stds[c] = math.sqrt(max(m2 / n, 0.0))
-        counts: dict[str, dict[str, int]] = {c: {} for c in categories}
-        for r in level_counts:
-            if int(r["fold"]) != t:
-                bucket = counts[r["_c"]]
-                bucket[r["_l"]] = bucket.get(r["_l"], 0) + int(r["_n"])
-        for c in categories:
-            observed = sum(counts[c].values())
-            state.category_missing[c] = n - observed
-            if observed == 0:
-                continue
-            state.categories.append(c)
-            state.modes[c] = min(counts[c].items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[0]
-            state.levels[c] = sorted(counts[c], key=lambda lv: lv.encode("utf-8"))
+        state.learn_levels(categories, [r for r in level_counts if r["fold"] != t])
         if label:
             n_y, mean_y, var_y = _combine([(r["_yn"], r["_ym"], r["_yv"]) for r in rows])
             state.label_mean = mean_y

@@ -21,6 +21,7 @@ from tabprice.columns import (
 )
 from tabprice.functions import as_of_micros, days_between, normalize_make, parse_number
 from tabprice.functions.parse import DATE_PATTERN, micros_to_timestamp
+from tabprice.operators.counts import NAME, column_medians, column_modes, join_groups, quantiles, value_counts
 from tabprice.operators.dedup import dedup_rows, duplicate_groups
 from tabprice.operators.impute import fill_constants, fill_from_groups, fill_sampled
 from tabprice.operators.outliers import filter_outliers as drop_outside_fences
@@ -31,8 +32,6 @@ from tabprice.operators.profile import unpivot_text
 from tabprice.operators.stats import (
     approx_group_median,
     approx_percentile_fences,
-    exact_median,
-    exact_mode,
     fence_dict,
     group_median,
     group_mode,
@@ -101,11 +100,11 @@ def make_km_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     filled = fill_from_groups(parsed, by_year, ["Year"], "Km", "_stat", null_keys="keep")
     bounds = fence_dict(percentile_fences(filled, ["Km"]))
     kept = drop_outside_fences(filled, bounds)
-    return kept.groupBy("manufactor").agg(
-        F.count(F.lit(1)).alias("n_listings"),
-        exact_median("Km").alias("median_km"),
-        exact_median("Price").alias("median_price"),
-    )
+    medians = quantiles(value_counts(kept, ["Km", "Price"], ["manufactor"]), ["manufactor", NAME], [0.5])
+    of = lambda c: F.max(F.when(F.col(NAME) == c, F.col("q0")))
+    by_make = medians.groupBy("manufactor").agg(of("Km").alias("median_km"), of("Price").alias("median_price"))
+    sizes = kept.groupBy("manufactor").agg(F.count(F.lit(1)).alias("n_listings"))
+    return join_groups(sizes, by_make, ["manufactor"])
 
 
 # --------------------------------------------------------------------------------------------
@@ -265,8 +264,8 @@ SELECT listing_id, coalesce(Gear, {S.mode_sql('Gear')}, 'Unknown') AS Gear,
 def fill_global_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gearbox and area NULLs filled with each column's most frequent value (ties to the smallest)."""
     rows = _snapshot(spark, _deduped(spark, data_dir).select(ID, "Gear", "Area"), "modes")
-    modes = one_row(rows.agg(exact_mode("Gear").alias("Gear"), exact_mode("Area").alias("Area")))
-    return fill_constants(rows, {c: (v if v is not None else UNKNOWN) for c, v in modes.items()})
+    found = column_modes(rows, ["Gear", "Area"])
+    return fill_constants(rows, {c: found.get(c, (UNKNOWN,))[0] for c in ("Gear", "Area")})
 
 
 FILL_TEST_DATE_MODE_SQL = f"""
@@ -280,8 +279,8 @@ SELECT listing_id, test_date, {S.days_sql('test_date')} AS Test_days FROM f
 def fill_test_date_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing or unparseable test dates filled with the most common one, then test age in days."""
     rows = _snapshot(spark, with_test_date(_deduped(spark, data_dir).select(ID, "Test")), "test-dates")
-    mode = one_row(rows.agg(exact_mode(F.unix_micros("test_date")).alias("m")))["m"]
-    filled = F.coalesce(F.col("test_date"), micros_to_timestamp(mode if mode is not None else _AS_OF))
+    mode, _ = column_modes(rows.select(F.unix_micros("test_date").alias("t")), ["t"]).get("t", (_AS_OF, 0))
+    filled = F.coalesce(F.col("test_date"), micros_to_timestamp(mode))
     out = rows.select(ID, filled.alias("test_date"))
     return out.withColumn("Test_days", days_between("test_date", _AS_OF))
 
@@ -295,7 +294,7 @@ SELECT listing_id, coalesce(Pic_num, (SELECT median(Pic_num) FROM parsed)) AS Pi
 def fill_pic_num_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Photo-count NULLs (NaN included) filled with the median over all de-duplicated listings."""
     rows = _snapshot(spark, parsed_listings(_deduped(spark, data_dir)).select(ID, "Pic_num"), "pic-num")
-    median = one_row(rows.agg(exact_median("Pic_num").alias("m")))["m"]
+    median, _ = column_medians(rows, ["Pic_num"]).get("Pic_num", (None, 0))
     return fill_constants(rows, {"Pic_num": median})
 
 
@@ -449,15 +448,11 @@ COLUMN_STATS_SQL = _column_stats_sql()
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-table mode of each category column and exact median of each numeric column."""
-    rows = _parsed(spark, data_dir)
-    aggs, per_col = [], {}
-    for i, c in enumerate(CATEGORY_FEATURES):
-        aggs += [exact_mode(c).alias(f"v{i}"), F.count(c).alias(f"n{i}")]
-        per_col[c] = [F.lit("mode"), F.col(f"v{i}"), F.lit(None).cast("double"), F.col(f"n{i}")]
-    for j, c in enumerate(NUMERIC_FEATURES):
-        aggs += [exact_median(c).alias(f"m{j}"), F.count(c).alias(f"c{j}")]
-        per_col[c] = [F.lit("median"), F.lit(None).cast("string"), F.col(f"m{j}").cast("double"), F.col(f"c{j}")]
-    return rows_from_columns(rows.agg(*aggs), "column_name", per_col, ["stat", "text_value", "num_value", "n_used"])
+    rows = _snapshot(spark, _parsed(spark, data_dir).select(*CATEGORY_FEATURES, *NUMERIC_FEATURES), "column-stats")
+    texts, medians = column_modes(rows, CATEGORY_FEATURES), column_medians(rows, NUMERIC_FEATURES)
+    out = [(c, "mode", texts.get(c, (None, 0))[0], None, texts.get(c, (None, 0))[1]) for c in CATEGORY_FEATURES]
+    out += [(c, "median", None, *medians.get(c, (None, 0))) for c in NUMERIC_FEATURES]
+    return spark.createDataFrame(out, "column_name string, stat string, text_value string, num_value double, n_used bigint")
 
 
 # --------------------------------------------------------------------------------------------

@@ -48,6 +48,7 @@ class CleanedListings:
     folder: str
     cleaned: DataFrame
     snapshot: DataFrame
+    bounds: dict  # fences of the numeric columns
 
 
 _CLEANED: dict = {}
@@ -55,27 +56,29 @@ _RUNS: dict = {}
 _LOCK = threading.RLock()
 
 
-def _key(spark: SparkSession, data_dir: str, *extra) -> tuple:
+def _key(spark: SparkSession, data_dir: str, tables: list[str], *extra) -> tuple:
     """Identifies a result by session, folder and the present files of its input tables."""
-    inputs = [table_path(data_dir, name) for name in ("listings", "search_grid")]
+    inputs = [table_path(data_dir, name) for name in tables]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inputs)
     state = files.agg(
         F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
     ).first()
-    return (spark.sparkContext.applicationId, data_dir, *state, *extra)
+    return (spark.sparkContext.applicationId, data_dir, *tables, *state, *extra)
 
 
-def cleaned_listings(spark: SparkSession, data_dir: str, normalize: bool = False) -> CleanedListings:
-    """Clean the listings once per session and folder (export time, seed 42); reused by later jobs."""
-    key = _key(spark, data_dir, normalize)
+def cleaned_listings(
+    spark: SparkSession, data_dir: str, normalize: bool = False, table: str = "listings", as_of: str = EXPORT_AS_OF
+) -> CleanedListings:
+    """Clean an export once per session and folder (seed 42); reused by later jobs."""
+    key = _key(spark, data_dir, [table], normalize, as_of)
     with _LOCK:
         if key not in _CLEANED:
-            raw = read_listings(spark, data_dir)
+            raw = read_listings(spark, data_dir, table)
             if normalize:
                 raw = raw.withColumn("manufactor", normalize_make("manufactor"))
             folder = new_run_folder(spark, "train")
-            run = clean_listings(raw, f"{folder}/clean", EXPORT_AS_OF, DEFAULT_SEED)
-            _CLEANED[key] = CleanedListings(folder, run.cleaned, run.snapshot)
+            run = clean_listings(raw, f"{folder}/clean", as_of, DEFAULT_SEED)
+            _CLEANED[key] = CleanedListings(folder, run.cleaned, run.snapshot, run.bounds)
         return _CLEANED[key]
 
 
@@ -317,6 +320,7 @@ def fit_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 class TrainingRun:
     folder: str
     cleaned: DataFrame
+    bounds: dict
     folded: DataFrame
     grid: list
     cv: CrossValidation
@@ -326,23 +330,34 @@ class TrainingRun:
     model_path: str
     results_path: str
 
-
-def training_run(spark: SparkSession, data_dir: str, normalize: bool = False, folds: int = DEFAULT_FOLDS) -> TrainingRun:
-    """Clean, cross-validate every grid candidate, refit the best on all rows and save it (once per
-    session, folder and ``normalize`` choice)."""
-    key = _key(spark, data_dir, normalize, folds)
+    def out_of_fold(self) -> DataFrame:
+        """The cleaned rows, each priced by the chosen candidate as fitted on the folds without it."""
+        return out_of_fold_predictions(self.folded, self.cv, self.best_id)
+
+
+def training_run(
+    spark: SparkSession,
+    data_dir: str,
+    normalize: bool = False,
+    folds: int = DEFAULT_FOLDS,
+    table: str = "listings",
+    as_of: str = EXPORT_AS_OF,
+) -> TrainingRun:
+    """Clean an export, cross-validate every grid candidate, refit the best on all rows and save it (once per
+    session, folder and choice of the arguments)."""
+    key = _key(spark, data_dir, [table, "search_grid"], normalize, folds, as_of)
     with _LOCK:
         if key not in _RUNS:
-            _RUNS[key] = _train(spark, data_dir, normalize, folds)
+            _RUNS[key] = _train(spark, data_dir, normalize, folds, table, as_of)
         return _RUNS[key]
 
 
-def _train(spark: SparkSession, data_dir: str, normalize: bool, folds: int) -> TrainingRun:
-    raw = read_listings(spark, data_dir)
+def _train(spark: SparkSession, data_dir: str, normalize: bool, folds: int, table: str, as_of: str) -> TrainingRun:
+    raw = read_listings(spark, data_dir, table)
     if normalize:
         raw = raw.withColumn("manufactor", normalize_make("manufactor"))
     assert_trainable(input_check(raw, folds))
-    clean = cleaned_listings(spark, data_dir, normalize)
+    clean = cleaned_listings(spark, data_dir, normalize, table, as_of)
     require_labels(clean.cleaned)
     folded = write_table(with_folds(clean.cleaned, folds), f"{clean.folder}/folded")
     grid = [(int(r["candidate_id"]), float(r["alpha"]), float(r["l1_ratio"])) for r in read_search_grid(spark, data_dir).collect()]
@@ -360,8 +375,9 @@ def _train(spark: SparkSession, data_dir: str, normalize: bool, folds: int) -> T
     )
     results_path = f"{clean.folder}/cv_results"
     results.write.parquet(results_path)
-    run = TrainingRun(clean.folder, clean.cleaned, folded, grid, cv, best_id, best_mean, model, model_path, results_path)
-    return run
+    return TrainingRun(
+        clean.folder, clean.cleaned, clean.bounds, folded, grid, cv, best_id, best_mean, model, model_path, results_path
+    )
 
 
 def fold_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,9 +446,7 @@ def predict_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rmse_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold error of the chosen candidate per make (exact text, NULL its own group)."""
-    run = training_run(spark, data_dir)
-    alpha, l1 = next((a, r) for cid, a, r in run.grid if cid == run.best_id)
-    preds = out_of_fold_predictions(spark, run.folded, alpha, l1)
+    preds = training_run(spark, data_dir).out_of_fold()
     err = F.col(LABEL) - F.col("prediction")
     return preds.groupBy("manufactor").agg(
         F.count(F.lit(1)).alias("n_listings"), F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(err).alias("mean_error")

@@ -21,9 +21,11 @@ builds for a single fit.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,8 @@ from tabprice.columns import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
 from tabprice.plans.features import FeatureState
 
 EIGEN_FLOOR = 1e-12  # eigenvalues below this share of the largest carry no information
-SOLVER_STEPS = 1000  # of MLlib's solver; coordinate steps finish what is left
+EXACT = 1e-8  # relative error up to which a linear system counts as solved
+SOLVER_STEPS = 200  # of MLlib's solver; its active set is then settled exactly
 GAP = 1e-7  # accepted distance of an objective from its minimum, relative to its value
 
 
@@ -172,57 +175,62 @@ def heldout_rmse(held: dict, w: np.ndarray, b: float) -> float:
     return float(np.sqrt(max(sse, 0.0) / held["n"]))
 
 
-def relative_gap(train: dict, w: np.ndarray, l1: float, l2: float) -> float:
-    """How far the objective at ``w`` may at most be above its minimum, relative to its value.
+def direction(system: np.ndarray, missing: np.ndarray) -> tuple[np.ndarray, float]:
+    """Where ``system @ move = missing`` leads, and how far to go: 1, or without end where the objective falls in a straight line.
 
-    A convex objective lies above its minimum by at most its steepest slope times the distance to the best
-    weights, whose size is bounded by what the penalty can cost there.
+    That happens along columns that add up to a constant, as the indicators of one category do.
     """
-    if "least_loss" not in train:
-        variance = train["yy"] / train["n"] - train["mean_y"] ** 2
-        free = np.linalg.lstsq(train["sxx"], train["sxy"], rcond=1e-12)[0]
-        train |= {"variance": variance, "least_loss": (variance - free @ train["sxy"]) / 2}
-    fitted, size = train["sxx"] @ w, np.abs(w).sum()
-    loss = (train["variance"] - 2 * w @ train["sxy"] + w @ fitted) / 2
-    value = loss + l1 * size + l2 * (w @ w) / 2
-    slope = fitted - train["sxy"] + l2 * w
-    slope = np.where(w != 0, slope + l1 * np.sign(w), np.sign(slope) * np.maximum(np.abs(slope) - l1, 0))
-    farthest = size + (max(value - train["least_loss"], 0.0) / l1 if l1 > 0 else size)
-    return float(np.abs(slope).max(initial=0.0) * farthest / max(value, 1e-300))
-
-
-def polish(train: dict, w: np.ndarray, l1: float, l2: float, sweeps: int = 60) -> np.ndarray:
-    """Lower the objective until it is within ``GAP`` of its minimum, or for ``sweeps`` rounds.
-
-    Coordinate steps find which weights are not zero and their signs; the weights themselves then solve a
-    linear system.
+    try:
+        move = np.linalg.solve(system, missing)
+        if np.abs(system @ move - missing).max(initial=0.0) <= EXACT * np.abs(missing).max(initial=0.0):
+            return move, 1.0
+    except np.linalg.LinAlgError:
+        pass
+    lam, vec = np.linalg.eigh(system)
+    part, solvable = vec.T @ missing, lam > lam.max() * EIGEN_FLOOR
+    straight = vec[:, ~solvable] @ part[~solvable]
+    if np.abs(straight).max(initial=0.0) > EXACT * np.abs(missing).max():
+        return straight, np.inf
+    return vec[:, solvable] @ (part[solvable] / lam[solvable]), 1.0
+
+
+def settle_weights(train: dict, start: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    """The weights that minimise the objective, from approximate ones.
+
+    The weights that are not zero, and their signs, form an active set. For a given set the best weights solve a linear
+    system. A weight that would change its sign on the way there leaves the set, and once none does, the column whose slope
+    exceeds the penalty most joins it. The end is reached when no slope exceeds it by more than a share of ``GAP``, which bounds the
+    objective's distance from its minimum by that share of its value.
     """
-    w, sxx, diagonal = w.copy(), train["sxx"], np.diag(train["sxx"])
-    gradient = train["sxy"] - sxx @ w
-    used = np.flatnonzero(diagonal > 0)
-    for sweep in range(sweeps):
-        if sweep % 10 == 0:
-            if relative_gap(train, w, l1, l2) <= GAP:
-                return w
-            on = np.flatnonzero(w)
-            solved = np.zeros_like(w)
+    w, sxx, sxy = start.copy(), train["sxx"], train["sxy"]
+    active, sign = w != 0, np.sign(w)
+    while True:
+        on = np.flatnonzero(active)
+        if len(on):
             system = sxx[np.ix_(on, on)] + l2 * np.eye(len(on))
-            solved[on] = np.linalg.lstsq(system, train["sxy"][on] - l1 * np.sign(w[on]), rcond=1e-12)[0]
-            if relative_gap(train, solved, l1, l2) <= GAP:
-                return solved
-        for j in used:
-            pull = gradient[j] + diagonal[j] * w[j]
-            moved = np.sign(pull) * max(abs(pull) - l1, 0.0) / (diagonal[j] + l2)
-            if moved != w[j]:
-                gradient -= sxx[:, j] * (moved - w[j])
-                w[j] = moved
-    return w
+            move, reach = direction(system, sxy[on] - l1 * sign[on] - system @ w[on])
+            back = move * sign[on] < 0
+            crossing = np.full(len(on), np.inf)
+            crossing[back] = -w[on][back] / move[back]
+            first = crossing.min() if l1 > 0 else np.inf
+            if first < reach:
+                w[on] += first * move
+                left = on[crossing <= first]
+                w[left], active[left] = 0.0, False
+                continue
+            w[on] += move if np.isfinite(reach) else 0.0
+        slope = sxy - sxx @ w
+        excess = np.where(active | (np.diag(sxx) <= 0), 0.0, np.abs(slope) - l1)
+        worst = int(np.argmax(excess))
+        if excess[worst] <= GAP * max(l1, EXACT * np.abs(sxy).max()):
+            return w
+        active[worst], sign[worst] = True, np.sign(slope[worst])
 
 
 def fit_on_statistics(
     spark: SparkSession, train: dict, candidates: list[tuple[int, float, float]], pool: ThreadPoolExecutor
 ) -> dict[int, tuple[np.ndarray, float]]:
-    """Elastic-net weights and intercept per candidate, fitted by MLlib on the pseudo-rows."""
+    """Elastic-net weights and intercept per candidate, fitted by MLlib on the pseudo-rows and settled in one task each."""
     from tabprice.plans.training import TOLERANCE, penalty_params
 
     z, t = pseudo_rows(train["sxx"], train["sxy"])
@@ -238,10 +246,20 @@ def fit_on_statistics(
             featuresCol="features", labelCol=LABEL, solver="normal", standardization=False, fitIntercept=False,
             regParam=reg, elasticNetParam=mix, maxIter=SOLVER_STEPS, tol=TOLERANCE,
         ).fit(rows)
-        w = polish(train, model.coefficients.toArray(), alpha * l1, alpha * (1 - l1))
-        return cid, (w, float(train["mean_y"] - train["mean_x"] @ w))
+        return cid, alpha * l1, alpha * (1 - l1), model.coefficients.toArray().tolist()
 
     try:
-        return dict(pool.map(fit, candidates))
+        starts = list(pool.map(fit, candidates))
     finally:
         rows.unpersist()
+    system = {name: train[name] for name in ("sxx", "sxy")}
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch["w"] = [settle_weights(system, w, l1, l2) for w, l1, l2 in zip(batch["w"], batch["l1"], batch["l2"])]
+            yield batch
+
+    schema = "id int, l1 double, l2 double, w array<double>"
+    settled = spark.createDataFrame(starts, schema).repartition(len(starts)).mapInPandas(settle, schema).collect()
+    weights = {r["id"]: np.array(r["w"]) for r in settled}
+    return {cid: (w, float(train["mean_y"] - train["mean_x"] @ w)) for cid, w in weights.items()}

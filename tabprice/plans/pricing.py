@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tabprice.columns import UNKNOWN
 from tabprice.functions import normalize_make
+from tabprice.operators.joins import settled
+from tabprice.operators.stats import group_median
 from tabprice.plans.cleaning import EXPORT_AS_OF
 from tabprice.plans.model_reports import training_run
 from tabprice.plans.scoring import PREDICTION_COLUMNS, merge_new_keys, score_requests as price_requests
@@ -41,13 +43,15 @@ def prediction_summary_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
         "_make", normalize_make(F.coalesce(F.col("manufacturer"), F.lit(UNKNOWN)))
     )
     scored = price_requests(model, requests, EXPORT_AS_OF, distinct=False, passthrough=("_make",))
-    return scored.groupBy(F.col("_make").alias("manufactor")).agg(
+    prices = settled(scored.select(F.col("_make").alias("manufactor"), "status", "predicted_price"), "prices")
+    counts = prices.groupBy("manufactor").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if(F.col("status") == "ok").alias("n_ok"),
         F.count_if(F.col("status") == "invalid_prediction").alias("n_invalid"),
         F.count_if(F.col("status") == "rejected").alias("n_rejected"),
-        F.median("predicted_price").alias("median_predicted_price"),
     )
+    medians = group_median(prices, ["manufactor"], "predicted_price", "median_predicted_price")
+    return counts.join(medians, "manufactor", "left")
 
 
 def score_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:

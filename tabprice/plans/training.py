@@ -21,12 +21,13 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprice.columns import ID, LABEL
+from tabprice.columns import CATEGORY_FEATURES, ID, LABEL, NUMERIC_FEATURES
 from tabprice.operators.ranking import assign_folds
 from tabprice.plans.features import FEATURES_COL, FeatureState, feature_stages, fit_feature_state, fit_fold_states
 from tabprice.plans.normal_equations import design_map, fit_on_statistics, fold_statistics, heldout_rmse, moments
@@ -109,9 +110,11 @@ def fit_model(spark: SparkSession, rows: DataFrame, alpha: float, l1_ratio: floa
 
 @dataclass
 class CrossValidation:
-    """Held-out error of every (candidate, fold)."""
+    """Held-out error of every (candidate, fold), and what was fitted without that fold."""
 
     fold_rows: list = field(default_factory=list)  # (candidate_id, fold, n_heldout, rmse)
+    states: list[FeatureState] = field(default_factory=list)  # by fold
+    fits: dict = field(default_factory=dict)  # (candidate_id, fold) -> (weights, intercept)
 
     def summary(self) -> list[tuple]:
         """``(candidate_id, mean_rmse, std_rmse)`` per candidate: unweighted over its folds."""
@@ -161,25 +164,44 @@ def cross_validate(
             amap = design_map(states[f], index)
             held = moments(amap @ stats[f] @ amap.T)
             fits = fit_on_statistics(spark, moments(amap @ (total - stats[f]) @ amap.T), candidates, pool)
+            found.fits |= {(cid, f): fit for cid, fit in fits.items()}
             return [(cid, f, int(round(held["n"])), heldout_rmse(held, *fits[cid])) for cid, _a, _r in candidates]
 
+        found = CrossValidation(states=states)
         with ThreadPoolExecutor(max_workers=2) as folds:
-            return CrossValidation([row for rows in folds.map(run_fold, range(k)) for row in rows])
-
-
-def out_of_fold_predictions(
-    spark: SparkSession, folded: DataFrame, alpha: float, l1_ratio: float, k: int = DEFAULT_FOLDS
-) -> DataFrame:
-    """Each row predicted by a model (feature state and weights) fitted on the folds without it."""
-    parts = []
-    for f in range(k):
-        model = fit_model(spark, folded.where(F.col("fold") != f), alpha, l1_ratio)
-        held = folded.where(F.col("fold") == f)
-        parts.append(model.pipeline.transform(held).select(ID, "manufactor", LABEL, "prediction"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            found.fold_rows = [row for rows in folds.map(run_fold, range(k)) for row in rows]
+        return found
+
+
+def out_of_fold_predictions(folded: DataFrame, cv: CrossValidation, candidate_id: int) -> DataFrame:
+    """Add ``prediction``: the price of each row by the candidate's fit on the folds without it.
+
+    One pass: every row looks up the fills, scales and weights of its own fold, which are as small as a model.
+    """
+    models = [(state, *cv.fits[candidate_id, f]) for f, state in enumerate(cv.states)]
+
+    weights = []
+    for state, w, _ in models:
+        by_column: dict = {}
+        for (_slot, column, level), weight in zip(state.layout(), w):
+            by_column.setdefault(column, {})[level] = weight
+        weights.append(by_column)
+
+    @F.pandas_udf("double")
+    def price(rows: pd.DataFrame) -> pd.Series:
+        prices = pd.Series(0.0, index=rows.index)
+        for f, part in rows.groupby("fold"):
+            state, _, intercept = models[f]
+            total = pd.Series(intercept, index=part.index)
+            for c in state.numeric:
+                filled = part[c].astype(float).fillna(state.medians[c])
+                total += (filled - state.means[c]) / state.scale(c) * weights[f][c][None]
+            for c in state.categories:
+                total += part[c].fillna(state.modes[c]).map(weights[f][c]).fillna(0.0).astype(float)
+            prices[part.index] = total
+        return prices
+
+    return folded.withColumn("prediction", price(F.struct("fold", *NUMERIC_FEATURES, *CATEGORY_FEATURES)))
 
 
 def save_model(model: FittedModel, path: str) -> None:

@@ -8,6 +8,9 @@ newlines), so the reader runs in multi-line mode.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -21,36 +24,52 @@ NULL_TOKENS = [
 ]
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: str | StructType = LISTING_SCHEMA) -> DataFrame:
-    """Read CSV files with a header into ``schema``: tokens become NULL, other text is kept exactly.
+def headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The different headers among the CSV files at ``path``, each with its files, from the first line of every file."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    starts = lines.where("file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file, line in sorted(starts.groupBy("file_path").agg(F.min_by("value", "at")).collect()):
+        found.setdefault(tuple(next(csv.reader([line]))), []).append(file)
+    return found
+
 
-    Columns are found by their names in the header, in any order; others are ignored. A missing column is an
-    error, and so is a file whose header differs from the first one's.
+def read_csv_export(
+    spark: SparkSession, path: str, schema: str | StructType = LISTING_SCHEMA, keep_others: bool = False
+) -> DataFrame:
+    """Read CSV files with headers into ``schema``: tokens become NULL, other text is kept exactly.
+
+    Columns are found by name in the header of each file, in any order. A file that lacks one is an error. Columns that
+    the schema does not know are left out, or kept as text with ``keep_others`` (NULL where a file has none).
     """
     typed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-    )
-    header = reader.csv(path).columns
-    if missing := [f.name for f in typed.fields if f.name not in header]:
-        raise ValueError(f"{path} has no column {', '.join(missing)}")
-    as_text = StructType([StructField(name, StringType(), True) for name in header])
-    raw = reader.schema(as_text).option("enforceSchema", False).csv(path)
-    cols = []
-    for f in typed.fields:
-        text = F.when(~F.col(f.name).isin(NULL_TOKENS), F.col(f.name))
-        if isinstance(f.dataType, StringType):
-            cols.append(text.alias(f.name))
-        else:
-            cols.append(text.try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    known = {f.name: f.dataType for f in typed.fields}
+    tables = []
+    for header, files in headers(spark, path).items():
+        if missing := [name for name in known if name not in header]:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}")
+        reader = (
+            spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", None)
+            .option("emptyValue", "")
+            .option("enforceSchema", False)
+        )
+        raw = reader.schema(StructType([StructField(name, StringType(), True) for name in header])).csv(files)
+        others = {name: StringType() for name in header if name not in known} if keep_others else {}
+        cols = []
+        for name, kind in (known | others).items():
+            value = F.col(f"`{name}`")
+            text = F.when(~value.isin(NULL_TOKENS), value)
+            cols.append((text if isinstance(kind, StringType) else text.try_cast(kind)).alias(name))
+        tables.append(raw.select(*cols))
+    if not tables:
+        return spark.createDataFrame([], typed)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:

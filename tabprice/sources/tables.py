@@ -14,9 +14,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw listings export, with the declared listings schema."""
-    return spark.read.schema(LISTING_SCHEMA).parquet(table_path(data_dir, "listings"))
+def read_listings(spark: SparkSession, data_dir: str, table: str = "listings") -> DataFrame:
+    """A raw listings export, with the declared listings schema."""
+    return spark.read.schema(LISTING_SCHEMA).parquet(table_path(data_dir, table))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

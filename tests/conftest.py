@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-TABLES = ["listings", "price_requests", "search_grid"]
+TABLES = ["listings", "later_listings", "price_requests", "search_grid"]
 
 
 def data_root() -> str:

@@ -228,22 +228,32 @@ def test_grid_search_from_statistics_matches_direct_fits(spark, cleaned, tmp_pat
             assert found[cid, fold][3] == pytest.approx(rmse, rel=1e-3)
 
 
-def test_every_candidate_with_a_squared_penalty_reaches_its_minimum(spark, cleaned):
+def duality_gap(train, w, l1, l2):
+    """How far the objective at ``w`` may be above its minimum, as a share of it, from a feasible point of the dual problem."""
+    sxx = train["sxx"] + l2 * np.eye(len(w))
+    variance = train["yy"] / train["n"] - train["mean_y"] ** 2
+    loss = variance - 2 * w @ train["sxy"] + w @ sxx @ w
+    shrink = min(1.0, l1 / np.abs(train["sxy"] - sxx @ w).max())
+    value = loss / 2 + l1 * np.abs(w).sum()
+    return (value - shrink * (variance - w @ train["sxy"]) + shrink**2 * loss / 2) / value
+
+
+def test_every_candidate_reaches_its_minimum(spark, cleaned):
     from concurrent.futures import ThreadPoolExecutor
 
-    from tabprice.plans.normal_equations import design_map, fit_on_statistics, fold_statistics, moments, relative_gap
+    from tabprice.plans.normal_equations import design_map, fit_on_statistics, fold_statistics, moments
     from tabprice.plans.training import with_folds
 
     folded = with_folds(cleaned).persist()
     index, stats = fold_statistics(folded, 10)
     amap = design_map(fit_feature_state(folded.where(F.col("fold") != 4)), index)
     train = moments(amap @ (stats.sum(axis=0) - stats[4]) @ amap.T)
-    values = [(a, r) for a in (0.01, 0.1, 1.0, 10.0, 100.0) for r in (0.1, 0.5, 0.7, 0.9)]
+    values = [(a, r) for a in (0.01, 0.1, 1.0, 10.0, 100.0) for r in (0.1, 0.5, 0.7, 0.9, 1.0)]
     grid = [(i, a, r) for i, (a, r) in enumerate(values)]
     with ThreadPoolExecutor(8) as pool:
         fits = fit_on_statistics(spark, train, grid, pool)
     for cid, alpha, rho in grid:
-        assert relative_gap(train, fits[cid][0], alpha * rho, alpha * (1 - rho)) <= 1e-6
+        assert duality_gap(train, fits[cid][0], alpha * rho, alpha * (1 - rho)) <= 1e-6
     folded.unpersist()
 
 
@@ -315,3 +325,37 @@ def test_changed_listings_are_cleaned_again(spark, tmp_path):
     before = M.cleaned_listings(spark, str(tmp_path)).cleaned.count()
     rows.where(F.col("listing_id") % 2 == 0).write.mode("overwrite").parquet(table)
     assert 0 < M.cleaned_listings(spark, str(tmp_path)).cleaned.count() < before
+
+
+def test_out_of_fold_prices_equal_separate_fits(spark):
+    run = M.training_run(spark, SMALL)
+    rmse = F.sqrt(F.avg((F.col("Price") - F.col("prediction")) ** 2))
+    found = {r[0]: r[1:] for r in run.out_of_fold().groupBy("fold").agg(F.count("*"), rmse).collect()}
+    expected = {fold: (n, error) for cid, fold, n, error in run.cv.fold_rows if cid == run.best_id}
+    assert found.keys() == expected.keys()
+    for fold, (n, error) in expected.items():
+        assert found[fold] == (n, pytest.approx(error, rel=1e-6))
+    by_make = M.rmse_by_make(spark, SMALL).collect()
+    squares = sum(r.n_listings * r.rmse**2 for r in by_make)
+    assert squares == pytest.approx(sum(n * e * e for n, e in expected.values()), rel=1e-6)
+
+
+def test_search_summaries_follow_from_the_fold_errors(spark):
+    errors = {}
+    for r in M.fold_rmse(spark, SMALL).collect():
+        errors.setdefault(r.candidate_id, []).append(r.rmse)
+    means = {c: np.mean(e) for c, e in errors.items()}
+    best = min(means, key=lambda c: (means[c], c))
+    for r in M.grid_search_cv(spark, SMALL).collect():
+        assert r.mean_rmse == pytest.approx(means[r.candidate_id]) and r.std_rmse == pytest.approx(np.std(errors[r.candidate_id]))
+        assert r["rank"] == 1 + sum(m < means[r.candidate_id] for m in means.values())
+    chosen = M.select_best_params(spark, SMALL).first()
+    summary = M.tuned_model_summary(spark, SMALL).first()
+    assert chosen.candidate_id == summary.candidate_id == best
+    assert chosen.mean_rmse == summary.best_rmse == pytest.approx(means[best])
+    weights = {r.slot: r.weight for r in M.model_coefficients(spark, SMALL).collect()}
+    assert summary.n_features == len(weights) - 1
+    run = M.training_run(spark, SMALL)
+    row = run.model.pipeline.transform(run.cleaned).first()
+    dense = row.features.toArray()
+    assert row.prediction == pytest.approx(weights[-1] + sum(weights[i] * v for i, v in enumerate(dense)), rel=1e-9)

@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tabprice.functions import as_of_micros, days_between, normalize_make, parse_number, parse_timestamp_strict
+from tabprice.operators.counts import column_medians, column_modes, quantiles, ranked_counts, value_counts
 from tabprice.operators.dedup import dedup_rows, duplicate_groups
 from tabprice.operators.impute import fill_constants, fill_from_groups, fill_sampled
 from tabprice.operators.outliers import filter_outliers, outlier_counts
-from tabprice.operators.ranking import assign_folds, row_ranks, running_total
+from tabprice.operators.ranking import assign_folds, row_ranks
 from tabprice.operators.stats import (
     approx_percentile_fences,
-    exact_median,
-    exact_mode,
     fence_dict,
     group_median,
     group_mode,
-    one_row,
     percentile_fences,
 )
 
@@ -53,8 +53,9 @@ def test_fence_value_on_the_fence_stays_and_zero_spread_drops(spark):
     assert [r.v for r in filter_outliers(flat, fence_dict(percentile_fences(flat, ["v"]))).collect()] == [1.0] * 10
 
 
-def test_approx_fences_within_tolerance(spark):
-    values = [float((i * 7919) % 10007) for i in range(20000)]
+@pytest.mark.parametrize("rows", [3, 1999, 2001, 20_000])
+def test_approx_fences_within_tolerance(spark, rows):
+    values = [float((i * 7919) % 10007) for i in range(rows)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = approx_percentile_fences(df, ["v"], rank_tolerance=0.001).first()
     s = sorted(values)
@@ -70,8 +71,7 @@ def test_approx_fences_within_tolerance(spark):
 
 def test_median_and_mode_ties(spark):
     df = spark.createDataFrame([(1.0, "b"), (2.0, "a"), (4.0, "b"), (10.0, "a"), (None, None)], "v double, s string")
-    row = one_row(df.agg(exact_median("v").alias("m"), exact_mode("s").alias("mode")))
-    assert row["m"] == 3.0 and row["mode"] == "a"
+    assert column_medians(df, ["v"]) == {"v": (3.0, 4)} and column_modes(df, ["s"]) == {"s": ("a", 4)}
 
 
 def test_group_median_fill_with_null_keys(spark):
@@ -96,7 +96,7 @@ def test_group_mode_fill(spark):
 
 def test_global_mode_fill(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "g string")
-    mode = one_row(df.agg(exact_mode("g").alias("m")))["m"]
+    mode = column_modes(df, ["g"])["g"][0]
     assert [r.g for r in fill_constants(df, {"g": mode}).collect()][-1] == "a"
 
 
@@ -159,7 +159,8 @@ def test_ranks_and_running_totals(spark):
     df = spark.createDataFrame([(i, i % 3 + 1) for i in range(50)], "k long, w long").repartition(4)
     ranks = {r.k: r["rank"] for r in row_ranks(df, "k", num_partitions=3).collect()}
     assert ranks == {i: i for i in range(50)}
-    totals = {r.k: r.cum for r in running_total(df, ["k"], "w", out_col="cum", num_partitions=3).collect()}
+    counts = df.select(F.col("k").alias("value"), F.col("w").alias("n"))
+    totals = {r.value: r["first"] for r in ranked_counts(counts, [], F.floor(F.col("value") / 7)).collect()}
     expect, acc = {}, 0
     for i in range(50):
         expect[i] = acc
@@ -167,6 +168,18 @@ def test_ranks_and_running_totals(spark):
     assert totals == expect
 
 
+def test_quantiles_from_counts_equal_sorted_rows(spark):
+    draw = random.Random(2)
+    values = {g: [draw.choice([-2.5, 0.0, 1e-9, 3.0, draw.uniform(-9, 9) * 10 ** draw.randrange(7)]) for _ in range(n)]
+              for g, n in [("a", 1), ("b", 2), (None, 301), ("d", 1000)]}
+    rows = [(g, v) for g, vs in values.items() for v in vs] + [("a", None), ("none", None)]
+    counts = value_counts(spark.createDataFrame(rows, "g string, v double").repartition(5), ["v"], ["g"])
+    found = {r.g: [r.q0, r.q1, r.q2, r.q3] for r in quantiles(counts, ["g"], [0, 0.15, 0.5, 1]).collect()}
+    assert found.keys() == values.keys()
+    for g, vs in values.items():
+        assert found[g] == pytest.approx(np.quantile(vs, [0, 0.15, 0.5, 1]).tolist(), rel=1e-12)
+
+
 def test_folds_are_stable_across_evaluations(spark):
     df = spark.createDataFrame([((i * 7919) % 100003,) for i in range(20000)], "id long").repartition(6)
     folds = assign_folds(df, "id", 10)
