@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprice.llm.corpus import read_corpus
+from tabprice.llm.corpus import read_corpus, with_row_number
 
 K1, B = 1.2, 0.75  # BM25 parameters
 THRESHOLD = 0.6  # share of an item's own score that a passage must reach
@@ -176,6 +176,10 @@ def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item; columns stay as they are."""
-    leaked = find_leaks(docs, read_corpus(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the documents that hold no benchmark item; columns stay as they are.
+
+    Rows are told apart by their place in the table, so repeated and NULL ids are fine. ``docs`` must be stored: it is read twice.
+    """
+    numbered, row = with_row_number(docs)
+    leaks = find_leaks(numbered.select(F.col(row).alias("doc_id"), "text"), read_corpus(spark, data_dir, "benchmark"))
+    return numbered.join(leaks.select(F.col("doc_id").alias(row)).distinct(), row, "left_anti").drop(row)

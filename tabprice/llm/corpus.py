@@ -53,3 +53,14 @@ def long_text_chunks(docs: DataFrame, chunk: int, overlap: int = 0) -> DataFrame
         .select("row", "doc_id", "start", F.substring("text", F.col("start") + 1, F.lit(chunk + overlap)).alias("text"))
         .repartition("row", "start")
     )
+
+
+def with_row_number(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a number for each row under a name that ``docs`` does not have, and return that name.
+
+    Numbers follow partition and position, so every scan of a stored table gives the same ones.
+    """
+    name = "row_number"
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return docs.withColumn(name, F.monotonically_increasing_id()), name

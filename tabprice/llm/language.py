@@ -216,6 +216,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``doc_id, held_out, lang_pred, score, rejected``, one row per row of ``documents``.
     """
     docs = read_corpus(spark, data_dir, "documents")
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, lang_pred string, score double, rejected boolean")
     fold = fold_of("doc_id", 4)
     found = fit_languages(docs.where(fold != 2)).predict("text")
     return docs.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), found.alias("found")).select(
@@ -228,6 +230,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents whose language is recognised; columns stay as they are."""
+    """Keep the documents whose language is recognised; columns stay as they are. An empty table stays empty."""
+    if docs.isEmpty():
+        return docs
     model = fit_languages(docs)
     return docs.where(~model.predict("text")["rejected"])

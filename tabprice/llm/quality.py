@@ -166,6 +166,8 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``doc_id, held_out, score, predicted``, one row per row of ``documents``.
     """
     docs, fold = read_corpus(spark, data_dir, "documents"), fold_of("doc_id", 4)
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, score double, predicted int")
     sample = labelled_sample(docs, read_corpus(spark, data_dir, "labels"), "quality", SAMPLE_ROWS, fold != 2)
     scored = docs.select(
         "doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), fit_quality(sample).score("text").alias("score")

@@ -127,8 +127,8 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
-    def features(self, rows: DataFrame) -> DataFrame:
-        """Add the vector ``features`` and drop nothing; ``rows`` has a column ``text``."""
+    def features(self, rows: DataFrame, text: str = "text") -> DataFrame:
+        """Add the vector ``features`` of the column ``text`` and drop nothing."""
         lexicon = self.lexicon
 
         @F.pandas_udf("array<double>")
@@ -137,7 +137,7 @@ class ToxicityModel:
             for batch in batches:
                 yield pd.Series([toxicity_features(text, weight_of) for text in batch])
 
-        return rows.withColumn("features", array_to_vector(dense("text")))
+        return rows.withColumn("features", array_to_vector(dense(text)))
 
     def _raw(self, featured: DataFrame) -> DataFrame:
         found = self.trees.transform(featured)
@@ -148,8 +148,8 @@ class ToxicityModel:
 
         NULL and empty texts are scored by their zero counts. Input columns may have any names.
         """
-        rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["text"])
-        scored = self.calibration.transform(self._raw(self.features(rows)))
+        rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+        scored = self.calibration.transform(self._raw(self.features(rows, "row.text")))
         return scored.select("row", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "calibrated")).alias("score"))
 
 
@@ -184,6 +184,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns ``doc_id, held_out, score, predicted``, one row per row of ``documents``.
     """
     docs, fold = read_corpus(spark, data_dir, "documents"), fold_of("doc_id", 5)
+    if docs.isEmpty():
+        return spark.createDataFrame([], "doc_id long, held_out boolean, score double, predicted int")
     sample = labelled_sample(docs, read_corpus(spark, data_dir, "labels"), "toxic", SAMPLE_ROWS, fold != 0)
     scored = fit_toxicity(sample).score(docs.select("doc_id", "text"))
     return scored.select(
@@ -197,7 +199,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are not toxic; columns stay as they are.
 
-    The model is fitted on all labelled documents among ``docs``.
+    The model is fitted on all labelled documents among ``docs``. An empty table stays empty.
     """
+    if docs.isEmpty():
+        return docs
     sample = labelled_sample(docs, read_corpus(spark, data_dir, "labels"), "toxic", SAMPLE_ROWS, F.lit(True))
     return fit_toxicity(sample).score(docs).where(F.col("score") < TOXIC).select("row.*")

@@ -14,7 +14,7 @@ TOKEN = re.compile(r"\w+")
 class Memo(dict):
     """A dictionary that computes missing values and is emptied when it holds ``limit`` entries."""
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 100_000):
         super().__init__()
         self.compute = compute
         self.limit = limit

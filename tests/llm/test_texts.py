@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tabprice.llm import bpe, contamination, html, near_copies, neighbours, token_counts
+from tabprice.llm import bpe, contamination, html, language, near_copies, neighbours, token_counts, toxicity
 
 ODD_TEXTS = [
     None, "", " ", "it's we'll 're\n's  's", "a  b\x1c c", "½ ² 3४ _a_b __", "日本語 テスト🙂 é", "x" * 900, " " * 700 + "b",
@@ -133,9 +133,7 @@ def test_classes_of_near_copies_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(want))
 
 
-@pytest.mark.parametrize("compared", [1 << 18, 4000])
-def test_links_inside_a_class_equal_brute_force(spark, monkeypatch, compared):
-    monkeypatch.setattr(near_copies, "COMPARED", compared)
+def test_links_are_verified_and_hold_each_class_together(spark):
     random = np.random.default_rng(4)
     docs = []
     for copies in (60, 3, 1):
@@ -145,13 +143,33 @@ def test_links_inside_a_class_equal_brute_force(spark, monkeypatch, compared):
             for at in random.integers(0, 200, int(random.integers(0, 6))):
                 copy[at] = f"changed{random.integers(0, 50)}"
             docs.append(" ".join(copy))
-    rows = list(enumerate(docs + [docs[0], docs[0].upper(), None, "two words"])) + [(1, docs[1]), (2, "another text of id two")]
-    found = near_copies.similar_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    sets = {tuple(near_copies.ngram_set(t)) for _, t in rows} - {()}
-    want = {}
-    for doc, text in rows:
-        mine = set(near_copies.ngram_set(text))
-        alike = sum(len(mine & set(s)) >= 0.8 * len(mine | set(s)) for s in sets) - 1 if mine else 0
-        want[doc] = max(alike, want.get(doc, 0))
-    assert max(want.values()) > 30
-    assert {r["doc_id"]: r["n_links"] for r in found} == want
+    docs += [docs[0], docs[0].upper(), None, "two words"]
+    found = near_copies.similar_documents(spark, spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    sets = [set(near_copies.ngram_set(text)) for text in docs]
+    joined = list(range(len(docs)))
+    for r in found:
+        assert sets[r.representative] == sets[r.doc_id]
+        for other, similarity in [(r.representative, 1.0)] + [tuple(link) for link in r.links or []]:
+            if sets[r.doc_id]:
+                assert similarity == pytest.approx(len(sets[r.doc_id] & sets[other]) / len(sets[r.doc_id] | sets[other])) and similarity >= 0.8
+            low, high = sorted((joined[r.doc_id], joined[other]))
+            joined = [low if c == high else c for c in joined]
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(joined))
+
+
+def test_stages_tell_rows_apart_that_share_or_lack_an_id(spark, tmp_path):
+    random = np.random.default_rng(6)
+    text = lambda n: " ".join(f"w{i}" for i in random.integers(0, 5000, n))  # made-up words
+    one, two, three = text(80), text(80), text(80)
+    schema = "doc_id long, text string, `a.b` int, row_number int"
+    rows = [(None, one, 1, 1), (None, one, 2, 2), (5, two, 3, 3), (5, three, 4, 4), (6, two + " end", 5, 5), (None, None, 6, 6)]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+    docs = spark.read.parquet(path)
+    kept = near_copies.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["a.b"] for r in kept.collect()) == [1, 3, 4, 6]
+    spark.createDataFrame([(1, one)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = contamination.drop_leaked(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns and sorted(r["a.b"] for r in clean.collect()) == [3, 4, 5, 6]
+    for stage in (near_copies.keep_one_of_each, contamination.drop_leaked, language.drop_unidentified, toxicity.drop_toxic):
+        assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
