@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,17 +23,20 @@ from pyspark.sql import functions as F
 
 from tabprice.llm.corpus import read_corpus
 
-#: Comments, elements whose content is no markup, tags with quoted attributes, and declarations.
+#: Comments, elements whose content is no markup, tags, and declarations. A quote opens a value only right after ``=``.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|title|noscript|iframe|template)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 LABELS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 
+#: A tag that closes itself. A slash at the end of an address without quotes is part of the address.
+CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
+
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike "
@@ -101,9 +105,14 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
     root = Element("body", None, False, 0)
     pieces: list[str | None] = []
     here, at, links = root, 0, 0
+    opened: Counter = Counter()
+    # No tag can end behind the last ">", so what looks like one there is text.
+    last = page.rfind(">") + 1
+    page = page[:last] + page[last:].split("<!--")[0].replace("<", "&lt;")
 
     def leave(element: Element) -> Element:
         element.end = len(pieces)
+        opened[element.tag] -= 1
         return element.parent
 
     def add(text: str) -> None:
@@ -125,7 +134,7 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
         elif tag == "br":
             pieces.append(" ")
         if found["end"]:
-            up = here
+            up = here if opened[tag] else root
             while up is not root and up.tag != tag:
                 up = up.parent
             if up is not root:
@@ -134,7 +143,7 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
                     here = leave(here)
             continue
         ends = CLOSES.get(tag, set() if tag in INLINE else {"p"})
-        up = here
+        up = here if any(opened[end] for end in ends) else root
         while up is not root and up.tag not in ends and (up.tag in INLINE or up.tag == "p"):
             up = up.parent
         if up is not root and up.tag in ends:
@@ -144,8 +153,9 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
         dropped = _is_boilerplate(tag, found["attributes"], here.inside(("article", "main")) if tag == "header" else False)
         child = Element(tag, here, dropped, len(pieces))
         here.children.append(child)
-        if tag not in EMPTY and not found["attributes"].endswith("/"):
+        if tag not in EMPTY and not CLOSED.search(found["attributes"]):
             here = child
+            opened[tag] += 1
             links += tag == "a"
     add(page[at:])
     while here is not None:
@@ -157,8 +167,8 @@ def _parse(page: str) -> tuple[Element, list[str | None]]:
 def _drop_boilerplate(root: Element, pieces: list[str | None]) -> None:
     """Blank the text of boilerplate, but keep elements whose label is wrong because the article is inside them.
 
-    Such an element holds the page's ``main``, its only ``article`` with text, or most of the text without links. Where an
-    article stands elsewhere, the largest part of a page may well be its reader comments.
+    Such an element holds the page's ``main``, its only ``article`` with text, or most of the text without links while nothing
+    written stands elsewhere. The largest part of a page may well be its reader comments.
     """
     order = [root]
     for element in order:
@@ -170,14 +180,15 @@ def _drop_boilerplate(root: Element, pieces: list[str | None]) -> None:
     for element in reversed(order[1:]):
         plain[element.parent] += plain[element]
         holds[element.parent] |= holds[element]
-    elsewhere, seen = False, [(root, False)]
+    elsewhere, written, seen = False, False, [(root, False)]
     for element, inside in seen:
         inside = inside or element.tag == "article"
         elsewhere = elsewhere or (inside and element.chars > 0)
+        written = written or (element.tag in WRITTEN - HEADINGS and plain[element] > 0)
         seen.extend((child, inside) for child in element.children if not child.dropped)
     for element in order:
         if element.dropped and (element.tag == "form" or element.tag not in BOILERPLATE_TAGS):
-            most = 2 * plain[element] > plain[root] and (not elsewhere or element.inside(("article",)))
+            most = 2 * plain[element] > plain[root] and (not (elsewhere or written) or element.inside(("article",)))
             element.dropped = not (most or "main" in holds[element] or ("article" in holds[element] and not elsewhere))
         if element.dropped:
             pieces[element.start : element.end] = [piece and "" for piece in pieces[element.start : element.end]]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -173,3 +175,24 @@ def test_stages_tell_rows_apart_that_share_or_lack_an_id(spark, tmp_path):
     assert clean.columns == docs.columns and sorted(r["a.b"] for r in clean.collect()) == [3, 4, 5, 6]
     for stage in (near_copies.keep_one_of_each, contamination.drop_leaked, language.drop_unidentified, toxicity.drop_toxic):
         assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+
+
+def test_comments_and_menus_stay_out_without_an_article_element():
+    story = "".join(f"<p>Sentence {i} of the story, written for this test.</p>" for i in range(6))
+    remarks = "".join(f"<p>Remark {i} by a reader, also made up and quite a bit longer than the story.</p>" for i in range(36))
+    menu = "".join(f"<li><a href=/other/{i}/>Menu entry {i}</a></li>" for i in range(12))
+    text = html.main_text(f'<body><ul>{menu}</ul><div id=content>{story}</div><div class="comments">{remarks}</div></body>')
+    assert text.split("\n") == [f"Sentence {i} of the story, written for this test." for i in range(6)]
+
+
+def test_a_quote_inside_a_word_opens_no_value():
+    assert html.main_text("<p title=it's>One two.</p><p>Three's four.</p>") == "One two.\nThree's four."
+    assert html.main_text('<p title="a > b">One <b class=x/>two</b>.</p> 3 < 4 <!-- gone') == "One two.\n3 < 4"
+
+
+@pytest.mark.parametrize("part", ["<a ", "<b>", "<b></i>", "<", "<!", "<p ='", "<li><b>", "<div>", "</p>"])
+def test_long_broken_pages_take_no_longer_than_their_size(part):
+    page = part * (1_000_000 // len(part))
+    start = time.process_time()
+    html.main_text(page)
+    assert time.process_time() - start < 30  # far below what quadratic work would take
