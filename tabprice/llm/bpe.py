@@ -1,8 +1,7 @@
 """Byte-level BPE encoding and decoding of whole texts.
 
-Texts that fit one chunk are encoded as they are. Longer texts are cut into overlapping chunks that
-are spread over the cluster, so one huge document is not one long task. Each chunk is pre-tokenised from
-its own start. In the overlap of two chunks the pre-token boundaries soon fall together, and from there
+Texts are cut into overlapping chunks. Those of texts with more than one are spread over the cluster, so one huge
+document is not one long task. Each chunk is pre-tokenised from its own start. In the overlap of two chunks the pre-token boundaries soon fall together, and from there
 on both see the same pre-tokens: the ids of the first chunk are used up to that boundary and those of
 the second from it. Where no boundary falls together (say, one endless word), both chunks are encoded
 again as one. Ids are kept as packed little-endian unsigned 32-bit integers.
@@ -28,7 +27,7 @@ from tabprice.llm.words import Memo
 #: The split pattern of the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
-CHUNK = 65_536  # characters
+CHUNK = 16_384  # characters
 OVERLAP = 512
 ROWS = 256  # results handed back at a time, which bounds what a Python process holds
 
@@ -100,19 +99,18 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = PATTERN, chunk: int
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    @F.pandas_udf("binary")
-    def encode_whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = load_encoding(ranks, pattern)
-        for batch in batches:
-            for start in range(0, len(batch), ROWS):
-                texts = batch.iloc[start : start + ROWS]
-                yield pd.Series([pack(encoding.encode_ordinary(text)) for text in texts], dtype=object)
-
     def chunk_encoder():
         encoding, compiled = load_encoding(ranks, pattern), regex.compile(pattern)
         ids_of = Memo(encoding.encode_ordinary)
         return lambda text: encode_chunk(text, compiled, ids_of, overlap)
 
+    @F.pandas_udf("binary")
+    def encode_single(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encode = chunk_encoder()
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                yield pd.Series([encode(text)[0] for text in batch.iloc[start : start + ROWS]], dtype=object)
+
     def encode_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = chunk_encoder()
         for batch in batches:
@@ -123,11 +121,11 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str = PATTERN, chunk: int
         rows = group.sort_values("start").to_dict("records")
         return pd.DataFrame({"doc_id": [rows[0]["doc_id"]], "token_ids": [stitch(rows, chunk_encoder(), overlap)]})
 
-    short = docs.where(F.length("text") <= chunk).select("doc_id", encode_whole("text").alias("token_ids"))
+    single = docs.where(F.length("text") <= chunk).select("doc_id", encode_single("text").alias("token_ids"))
     pieces = long_text_chunks(docs, chunk, overlap)
     fields = "row long, doc_id long, start int, text string"
     encoded = pieces.mapInPandas(encode_chunks, f"{fields}, ids binary, ends array<int>, counts array<int>")
-    return short.unionByName(encoded.groupBy("row").applyInPandas(join_chunks, "doc_id long, token_ids binary"))
+    return single.unionByName(encoded.groupBy("row").applyInPandas(join_chunks, "doc_id long, token_ids binary"))
 
 
 def decode_ids(token_ids: str | Column, ranks: str, pattern: str = PATTERN) -> Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -59,23 +60,32 @@ def _overlap(part: set, passage: set, words: set) -> float:
     return sum(t in passage if len(t) == 3 else words.issuperset(t) for t in part) / len(part)
 
 
+@dataclass
+class BenchmarkStatistics:
+    """What BM25 needs to know of the whole benchmark, whatever part of it is indexed."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    items_with: dict[str, int]  # for the words of the indexed part
+
+
 class BenchmarkIndex:
     """Block-max postings of test items, with scores relative to each item's own."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], whole: BenchmarkStatistics):
         found = [(item, split_words(text), text) for item, text in items]
         found = [x for x in found if x[1]]
         self.ids = [item for item, _, _ in found]
         self.parts = [tuple(map(_triples, question_and_answer(text))) for _, _, text in found]
-        self.window = 2 * max((len(words) for _, words, _ in found), default=1)
-        docs = Counter(w for _, words, _ in found for w in set(words))
-        mean = sum(len(words) for _, words, _ in found) / max(len(found), 1)
+        self.window = 2 * whole.most_words
         postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
         for i, (_, words, _) in enumerate(found):
-            length = K1 * (1 - B + B * len(words) / mean)
+            length = K1 * (1 - B + B * len(words) / whole.mean_words)
             weights = {
-                w: np.log1p((len(found) - docs[w] + 0.5) / (docs[w] + 0.5)) * n * (K1 + 1) / (n + length)
+                w: np.log1p((whole.items - held + 0.5) / (held + 0.5)) * n * (K1 + 1) / (n + length)
                 for w, n in Counter(words).items()
+                for held in [whole.items_with[w]]
             }
             own = sum(weights.values())
             for w, weight in weights.items():
@@ -136,7 +146,24 @@ class BenchmarkIndex:
         return found
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def benchmark_indexes(items: DataFrame, shard_items: int) -> Iterator[BenchmarkIndex]:
+    """Indexes of about ``shard_items`` items each. Scores do not depend on how items are dealt out."""
+    split = F.pandas_udf(lambda texts: texts.map(split_words), "array<string>")
+    items = items.select("item_id", "text").dropna().distinct().withColumn("words", split("text")).where(F.size("words") > 0)
+    count, mean, most = items.agg(F.count("*"), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    shards = -(-count // shard_items)
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(shards, 1))))
+    words = items.select("shard", F.explode(F.array_distinct("words")).alias("word"))
+    held = words.groupBy("word").agg(F.count("*").alias("held"))
+    for shard in range(shards):
+        part = items.where(F.col("shard") == shard).orderBy("item_id", "text").select("item_id", "text").collect()
+        known = held.join(words.where(F.col("shard") == shard), "word", "left_semi").collect()
+        if part:
+            whole = BenchmarkStatistics(count, mean, most, {r["word"]: r["held"] for r in known})
+            yield BenchmarkIndex([(r["item_id"], r["text"]) for r in part], whole)
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, shard_items: int = SHARD_ITEMS) -> DataFrame:
     """Benchmark items that occur in documents, one row for each document row and item.
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``. Returns ``doc_id, item_id, score,
@@ -144,8 +171,6 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     listed several times is indexed once for each of its texts.
     """
     docs = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    items = items.select("item_id", "text").dropna().distinct()
-    shards = max(1, -(-items.count() // SHARD_ITEMS))
     schema = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
 
     def search_with(index: BenchmarkIndex):
@@ -161,12 +186,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
         return search
 
-    found = None
-    for shard in range(shards):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = BenchmarkIndex([(r["item_id"], r["text"]) for r in part.orderBy("item_id", "text").collect()])
-        leaks = docs.mapInPandas(search_with(index), schema)
-        found = leaks if found is None else found.unionByName(leaks)
+    found = docs.sparkSession.createDataFrame([], schema)
+    for index in benchmark_indexes(items, shard_items):
+        found = found.unionByName(docs.mapInPandas(search_with(index), schema))
     return found
 
 

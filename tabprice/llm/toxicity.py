@@ -31,7 +31,7 @@ SAMPLE_ROWS = 12_000  # most labelled documents used in a fit
 TOXIC = 0.5  # score from which a document counts as toxic
 STEM_LENGTHS = range(3, 9)
 MIN_TOXIC_DOCS = 4  # toxic sample documents that must hold a lexicon entry
-MAX_ENTRIES = 20_000
+COUNTED_AT_ONCE = 200_000  # word beginnings that a task counts before it hands them on
 WEAK, STRONG = math.log(4), math.log(25)  # log odds of weak and strong lexicon entries
 NEAR = 6  # words between an entry and a second-person word
 #: Second-person words in English, German, French and Spanish.
@@ -56,40 +56,43 @@ def _near_copy_key(text: str) -> int:
 
 
 def learn_lexicon(sample: DataFrame) -> dict[str, float]:
-    """Log odds of word beginnings that mark toxic documents, from ``text, label`` rows."""
+    """Log odds of word beginnings that mark toxic documents, from ``text, label`` rows.
 
-    def counted(wanted: set[str] | None):
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            docs = Counter()
-            for batch in batches:
-                for text in batch["text"]:
-                    stems = set().union(*map(_stems, set(WORD.findall(text.lower()))))
-                    docs.update(stems if wanted is None else stems & wanted)
-            yield pd.DataFrame({"stem": pd.Series(list(docs), dtype=object), "docs": list(docs.values())})
+    An entry stands in at least one of 200 toxic documents, so the lexicon's size follows the number of words in a
+    document, not that of documents.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        docs = Counter()
 
-        return count
+        def counted() -> pd.DataFrame:
+            rows = [(stem, label, n) for (stem, label), n in docs.items()]
+            docs.clear()
+            return pd.DataFrame(rows, columns=["stem", "label", "docs"])
+
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"]):
+                stems = set().union(*map(_stems, set(WORD.findall(text.lower()))))
+                docs.update((stem, label) for stem in stems)
+                if len(docs) >= COUNTED_AT_ONCE:
+                    yield counted()
+        yield counted()
 
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-
-    def frequent(label: int, wanted: set[str] | None, least: int) -> dict[str, int]:
-        found = (
-            sample.where(F.col("label") == label)
-            .mapInPandas(counted(wanted), "stem string, docs long")
-            .groupBy("stem")
-            .agg(F.sum("docs").alias("docs"))
-            .where(F.col("docs") >= least)
-            .orderBy(F.desc("docs"), "stem")
-            .limit(MAX_ENTRIES)
-        )
-        return {r["stem"]: r["docs"] for r in found.collect()}
-
-    marked = frequent(1, None, max(MIN_TOXIC_DOCS, toxic // 200))
-    elsewhere = frequent(0, set(marked), 1)
-    odds = {
-        stem: math.log((docs / toxic) / ((elsewhere.get(stem, 0) + 0.5) / (clean + 1))) for stem, docs in marked.items()
-    }
-    return {stem: value for stem, value in odds.items() if value >= WEAK}
+    marked = F.sum(F.when(F.col("label") == 1, F.col("docs")).otherwise(0))
+    elsewhere = F.sum(F.when(F.col("label") == 0, F.col("docs")).otherwise(0))
+    odds = F.log(F.col("marked") / toxic / ((F.col("elsewhere") + 0.5) / (clean + 1)))
+    found = (
+        sample.select("text", "label")
+        .mapInPandas(count, "stem string, label int, docs long")
+        .groupBy("stem")
+        .agg(marked.alias("marked"), elsewhere.alias("elsewhere"))
+        .where(F.col("marked") >= max(MIN_TOXIC_DOCS, toxic // 200))
+        .select("stem", odds.alias("odds"))
+        .where(F.col("odds") >= WEAK)
+    )
+    return {r["stem"]: r["odds"] for r in found.collect()}
 
 
 def toxicity_features(text: str | None, weight_of: Memo) -> list[float]:

@@ -22,7 +22,7 @@ def odd(spark):
     return spark.createDataFrame(rows, "doc_id long, text string")
 
 
-@pytest.mark.parametrize("chunk,overlap", [(65_536, 512), (200, 40)])
+@pytest.mark.parametrize("chunk,overlap", [(bpe.CHUNK, bpe.OVERLAP), (200, 40)])
 def test_encoding_equals_the_library_and_decodes(spark, odd, chunk, overlap):
     path = bpe.ranks_path()
     encoding = bpe.load_encoding(path)
@@ -109,6 +109,46 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
     assert pairs == {(100 + i, i) for i, _ in items} | {(None, 0)}
 
 
+def test_leaks_equal_scores_of_every_item_against_every_passage(spark):
+    random = np.random.default_rng(8)
+    text = lambda n: " ".join(f"w{i}" for i in random.zipf(1.3, n) % 900)
+    items = [(i, f"{text(int(random.integers(4, 30)))}? {text(int(random.integers(1, 9)))}") for i in range(60)]
+    items += [(60, items[0][1]), (61, "?!"), (62, None), (63, "w1")]
+    edited = lambda t: " ".join(w for w in t.split() if random.random() > 0.12)
+    docs = [(i, f"{text(90)} {edited(items[i][1])} {text(int(random.integers(0, 120)))}") for i in range(60)]
+    words_of = {i: contamination.split_words(t) for i, t in items if t and contamination.split_words(t)}
+    mean, held = np.mean([len(w) for w in words_of.values()]), {}
+    for words in words_of.values():
+        for word in set(words):
+            held[word] = held.get(word, 0) + 1
+
+    def weight(word: str, words: list[str]) -> float:
+        rare = np.log(1 + (len(words_of) - held[word] + 0.5) / (held[word] + 0.5))
+        n, length = words.count(word), 1.2 * (0.25 + 0.75 * len(words) / mean)
+        return rare * n * 2.2 / (n + length)
+
+    half, want = max(map(len, words_of.values())), set()
+    for doc, whole in docs:
+        written = contamination.split_words(whole)
+        for start in range(0, len(written), half):
+            passage = written[start : start + 2 * half]
+            runs = {tuple(passage[i : i + 3]) for i in range(len(passage) - 2)} | {(a, b) for a in passage for b in passage}
+            runs |= {(a,) for a in passage}
+            for item, words in words_of.items():
+                score = sum(weight(w, words) for w in set(words) & set(passage)) / sum(weight(w, words) for w in set(words))
+                shares = []
+                for part in contamination.question_and_answer(dict(items)[item]):
+                    parts = {tuple(part[i : i + 3]) for i in range(max(1, len(part) - 2))} if part else set()
+                    shares.append(sum(p in runs for p in parts) / len(parts) if parts else 1.0)
+                if score >= 0.6 and min(shares) >= 0.6:
+                    want.add((doc, item))
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    for shard_items in (50_000, 20):
+        found = contamination.find_leaks(*tables, shard_items=shard_items).collect()
+        assert len(want) > 20 and {(r["doc_id"], r["item_id"]) for r in found} == want
+    assert contamination.find_leaks(tables[0], tables[1].limit(0)).count() == 0
+
+
 def test_classes_of_near_copies_equal_brute_force(spark):
     random = np.random.default_rng(9)
     base = [[f"w{i}" for i in random.integers(0, 3000, 200)] for _ in range(12)]
