@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprice.llm.corpus import long_text_chunks, read_corpus
+from tabprice.llm.corpus import bound_batches, long_text_chunks, read_corpus
 from tabprice.llm.words import Memo
 
 #: The split pattern of the byte-level vocabularies.
@@ -163,5 +163,6 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packed token ids of the documents that reach the end of the pipeline: ``doc_id, n_tokens, token_ids``."""
+    bound_batches(spark)
     encoded = encode_texts(docs, ranks_path())
     return encoded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")

@@ -8,8 +8,20 @@ from pyspark.sql import functions as F
 from tabprice.sources.tables import table_path
 
 
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of about ``BATCH_BYTES``, for the whole session.
+
+    Texts differ widely in length, so a bound on rows alone says little about memory.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` of a corpus folder."""
+    bound_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

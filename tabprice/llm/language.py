@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabprice.llm.corpus import fold_of, read_corpus
+from tabprice.llm.corpus import bound_batches, fold_of, read_corpus
 
 BUCKETS = 4096
 SAMPLE_PER_LANGUAGE = 2000  # expected number of training documents for each language
@@ -231,6 +231,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents whose language is recognised; columns stay as they are. An empty table stays empty."""
+    bound_batches(spark)
     if docs.isEmpty():
         return docs
     model = fit_languages(docs)
