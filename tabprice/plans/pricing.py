@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,15 @@ from tabprice.plans.scoring import PREDICTION_COLUMNS, merge_new_keys, score_req
 from tabprice.plans.training import load_model
 from tabprice.sources.requests import dedup_requests
 from tabprice.sources.tables import new_run_folder, read_requests, write_table
-from tabprice.streaming.request_stream import latest_counts, run_scoring_stream, run_validation_counts_stream, utc_day
-
+from tabprice.streaming.request_stream import (
+    latest_counts,
+    run_scoring_stream,
+    run_validation_counts_stream,
+    set_last_commit_aside,
+    utc_day,
+)
 
+PORTIONS = 4  # parts in which the recovery rehearsal receives its requests
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +98,54 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/out").select(*PREDICTION_COLUMNS)
 
 
+def write_in_portions(rows: DataFrame, folder: str, portions: int) -> None:
+    """Write ``rows`` to ``folder`` one portion after another, in row order. ``rows`` must be stored: each portion reads it."""
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    ends = placed.approxQuantile("_place", [i / portions for i in range(1, portions + 1)], 0.01)
+    bounds = [-1.0, *ends[:-1], float("inf")]
+    for after, upto in zip(bounds, bounds[1:]):
+        placed.where((F.col("_place") > after) & (F.col("_place") <= upto)).drop("_place").write.mode("append").parquet(folder)
+
+
+def rehearse_restart(spark: SparkSession, model: PipelineModel, source: str, folder: str, as_of: str | None) -> DataFrame:
+    """Price the files of ``source`` as a stream that is stopped twice, and compare with a stream that is not.
+
+    The first stop comes after a batch is recorded. The second comes after a batch's prices are written but before it is
+    recorded, so the restarted stream meets it again. Returns for each request what the restarted stream wrote,
+    how often, and what the other one wrote. Raises ``RuntimeError`` if they differ or a request was written twice.
+    """
+    stopped, whole = f"{folder}/stopped", f"{folder}/whole"
+    restarted = lambda one_batch: run_scoring_stream(
+        spark, model, source, f"{stopped}/out", f"{stopped}/checkpoint", as_of, 1, one_batch
+    )
+    restarted(True)
+    restarted(True)
+    set_last_commit_aside(spark, f"{stopped}/checkpoint")
+    restarted(False)
+    run_scoring_stream(spark, model, source, f"{whole}/out", f"{whole}/checkpoint", as_of, 1)
+    written = spark.read.parquet(f"{stopped}/out").groupBy("request_id").agg(
+        F.first(F.struct("predicted_price", "status", "reason")).alias("row"), F.count("*").alias("n_written")
+    )
+    expected = spark.read.parquet(f"{whole}/out").select(
+        "request_id", F.col("predicted_price").alias("whole_price"), F.col("status").alias("whole_status")
+    )
+    both = written.select("request_id", "row.*", "n_written").join(expected, "request_id", "full")
+    both = write_table(both.withColumn("n_written", F.coalesce("n_written", F.lit(0).cast("long"))), f"{folder}/compared")
+    same = F.col("predicted_price").eqNullSafe(F.col("whole_price")) & F.col("status").eqNullSafe(F.col("whole_status"))
+    wrong = both.where(~same | (F.col("n_written") != 1)).count()
+    if wrong:
+        raise RuntimeError(f"{wrong} requests differ between the restarted and the uninterrupted stream")
+    return both
+
+
+def score_request_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a stop and restart of the pricing stream over all requests, received in portions."""
+    model = load_model(spark, training_run(spark, data_dir).model_path).pipeline
+    folder = new_run_folder(spark, "stream-restart")
+    write_in_portions(read_requests(spark, data_dir), f"{folder}/requests", PORTIONS)
+    return rehearse_restart(spark, model, f"{folder}/requests", folder, EXPORT_AS_OF)
+
+
 def stream_validation_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of accepted and rejected distinct requests per UTC submission day, kept over the
     request stream."""

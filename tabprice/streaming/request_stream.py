@@ -44,11 +44,13 @@ def run_scoring_stream(
     checkpoint: str,
     as_of: str | None,
     max_files_per_trigger: int | None = None,
+    one_batch: bool = False,
 ) -> None:
     """Price every request arriving at ``source`` and append one prediction per request to ``output``.
 
     The model is loaded by the caller once per run. The file sink and the checkpoint together make
-    the output exactly-once; the query runs until the source is drained (``availableNow``).
+    the output exactly-once; the query runs until the source is drained (``availableNow``), or with
+    ``one_batch`` stops after its next micro-batch and leaves the rest unread.
     """
     stream = request_stream(spark, source, max_files_per_trigger)
     scored = score_requests(model, stream, as_of, distinct=False)
@@ -57,10 +59,27 @@ def run_scoring_stream(
         .option("path", output)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": "1000 days"} if one_batch else {"availableNow": True}))
         .start()
     )
-    query.awaitTermination()
+    if one_batch:
+        while not query.status["message"].startswith("Waiting") and not query.awaitTermination(0.2):
+            pass
+        query.stop()
+    else:
+        query.awaitTermination()
+
+
+def set_last_commit_aside(spark: SparkSession, checkpoint: str) -> None:
+    """Put ``checkpoint`` in the state that a crash leaves between writing a batch and recording it as done.
+
+    The record is kept beside the others under the name ``unrecorded``.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    commits = path(f"{checkpoint}/commits")
+    files = commits.getFileSystem(spark._jsc.hadoopConfiguration())
+    done = [f.getPath() for f in files.listStatus(commits) if f.getPath().getName().isdigit()]
+    files.rename(max(done, key=lambda record: int(record.getName())), path(f"{checkpoint}/unrecorded"))
 
 
 def utc_day(ts: F.Column) -> F.Column:

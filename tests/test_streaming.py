@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabprice.plans import model_reports as M
+from tabprice.plans import pricing
 from tabprice.plans.scoring import score_requests
 from tabprice.plans.training import load_model
 from tabprice.sources.tables import read_requests
@@ -54,6 +57,22 @@ def test_scoring_stream_resumes_from_checkpoint(spark, tmp_path):
     assert batch.exceptAll(streamed).count() == 0 and streamed.exceptAll(batch).count() == 0
 
 
+def test_restart_rehearsal_writes_every_request_once(spark, tmp_path):
+    formula = SQLTransformer(statement="SELECT *, request_id * 3.0 - 500 AS prediction FROM __THIS__")
+    model = PipelineModel(stages=[formula])
+    requests = read_requests(spark, SMALL)
+    source = str(tmp_path / "requests")
+    pricing.write_in_portions(requests.coalesce(1), source, 3)
+    pricing.write_in_portions(requests.limit(20), source, 1)  # copies on both sides of the stops
+    assert spark.read.parquet(source).count() == requests.count() + 20
+    found = pricing.rehearse_restart(spark, model, source, str(tmp_path / "run"), AS_OF)
+    assert os.path.exists(tmp_path / "run/stopped/checkpoint/unrecorded")
+    assert {r["n_written"] for r in found.select("n_written").collect()} == {1}
+    batch = score_requests(model, requests, AS_OF)
+    restarted = found.select(*batch.columns)
+    assert batch.exceptAll(restarted).count() == 0 and restarted.exceptAll(batch).count() == 0
+
+
 def test_validation_counts_resume_and_match_batch(spark, tmp_path):
     paths = _split_feed(spark, str(tmp_path / "parts"), 4)
     source, out, ckpt = str(tmp_path / "source"), str(tmp_path / "out"), str(tmp_path / "ckpt")
