@@ -257,6 +257,27 @@ def test_every_candidate_reaches_its_minimum(spark, cleaned):
     folded.unpersist()
 
 
+def test_candidates_are_fitted_in_one_job_each_at_its_minimum(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tabprice.plans.normal_equations import fit_on_statistics
+
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(400, 40)) @ rng.normal(size=(40, 40))
+    x[:, 7] = x[:, 3] + x[:, 5]  # makes the covariance singular
+    y = x[:, :9].sum(axis=1) * 100 + rng.normal(size=400)
+    x, y = x - x.mean(0), y - y.mean()
+    train = {"sxx": x.T @ x / 400, "sxy": x.T @ y / 400, "mean_x": np.zeros(40), "mean_y": 5.0, "n": 1, "yy": 25 + y @ y / 400}
+    grid = [(i, a, r) for i, (a, r) in enumerate((a, r) for a in (0.01, 1.0, 100.0) for r in (0.1, 0.5, 1.0))]
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup())
+    before = jobs()
+    with ThreadPoolExecutor(4) as pool:
+        fits = fit_on_statistics(spark, train, grid, pool)
+    assert jobs() - before < len(grid)  # a job for each candidate would send all normal equations to the driver each time
+    for cid, alpha, rho in grid:
+        assert duality_gap(train, fits[cid][0], alpha * rho, alpha * (1 - rho)) <= 1e-6 and fits[cid][1] == 5.0
+
+
 def test_statistics_pseudo_rows_reproduce_moments():
     from tabprice.plans.normal_equations import pseudo_rows
 
