@@ -6,8 +6,6 @@ once per job. Predictions are written as Parquet under the work folder and read
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,25 +60,24 @@ def prediction_summary_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests one UTC submission day at a time, in day order, merging each day's predictions
-    into one table by request_id (a day already merged adds nothing when run again).
+    """Merge the predictions of one UTC submission day after another, in day order, into one table by request_id
+    (a day already merged adds nothing when run again).
 
-    The scoring plan is built once; each day runs it under a ``ts`` range filter that reaches the
-    Parquet scan (copies of a post are whole-row equal, so the de-duplication groups on every
-    column, ``ts`` included, and the filter passes below it). The table is partitioned by day, and
-    every copy of a post falls in its own ``ts`` day, so a day's merge reads only that day's keys.
+    A price depends on its own request alone, so the daily batches are priced by one job that stores them by day.
+    Planning and compiling the model for each day would take far longer than the day's rows. The table is
+    partitioned by day too, and every copy of a post falls in its own ``ts`` day, so a day's merge reads only that
+    day's batch and keys.
     """
     run = training_run(spark, data_dir)
     model = load_model(spark, run.model_path).pipeline
-    requests = read_requests(spark, data_dir)
-    days = sorted(r["d"] for r in requests.select(utc_day(F.col("ts")).alias("d")).distinct().collect())
-    distinct = dedup_requests(requests)
-    scored = price_requests(model, distinct, EXPORT_AS_OF, distinct=False, passthrough=("ts",))
-    table = new_run_folder(spark, "predictions-daily")
-    for day in days:
-        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-        in_day = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=1)))
-        merge_new_keys(table, scored.where(in_day).drop("ts"), partition=("day", day))
+    requests = dedup_requests(read_requests(spark, data_dir)).withColumn("day", utc_day(F.col("ts")))
+    scored = price_requests(model, requests, EXPORT_AS_OF, distinct=False, passthrough=("day",))
+    folder = new_run_folder(spark, "predictions-daily")
+    batches, table = f"{folder}/batches", f"{folder}/predictions"
+    scored.write.partitionBy("day").parquet(batches)
+    rows = scored.drop("day").schema
+    for (day,) in spark.read.parquet(batches).select("day").distinct().orderBy("day").collect():
+        merge_new_keys(table, spark.read.schema(rows).parquet(f"{batches}/day={day}"), partition=("day", day))
     return spark.read.parquet(table).select(*PREDICTION_COLUMNS)
 
 

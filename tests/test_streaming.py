@@ -106,6 +106,27 @@ def test_daily_merge_inserts_new_keys_and_leaves_existing_ones(spark, tmp_path):
     assert rows == [(1, 10.0, "ok"), (2, None, "rejected"), (3, 5.0, "ok")]
 
 
+def test_daily_job_merges_stored_batches_in_day_order(spark, monkeypatch):
+    from types import SimpleNamespace
+
+    formula = SQLTransformer(statement="SELECT *, request_id * 3.0 - 500 AS prediction FROM __THIS__")
+    model = PipelineModel(stages=[formula])
+    monkeypatch.setattr(pricing, "training_run", lambda *_: SimpleNamespace(model_path=""))
+    monkeypatch.setattr(pricing, "load_model", lambda *_: SimpleNamespace(pipeline=model))
+    days, merge = [], pricing.merge_new_keys
+
+    def watched(table, batch, partition):
+        days.append(partition[1])
+        assert all(f"day={partition[1]}/" in file for file in batch.inputFiles())  # not the whole feed once more
+        merge(table, batch, partition=partition)
+
+    monkeypatch.setattr(pricing, "merge_new_keys", watched)
+    found = pricing.score_requests_daily(spark, SMALL)
+    batch = score_requests(model, read_requests(spark, SMALL), AS_OF)
+    assert len(days) > 1 and days == sorted(set(days))
+    assert batch.exceptAll(found).count() == 0 and found.exceptAll(batch).count() == 0
+
+
 def test_streams_read_a_request_table_of_several_files(spark, tmp_path):
     from tabprice.plans.pricing import stream_validation_counts_by_day
 
