@@ -34,7 +34,8 @@ RECALL = 0.999  # chance that a pair at the threshold shares a bucket
 LEADERS = 2  # members that a bucket's texts are compared with before classes are formed
 BITS = 1024  # length of the bitmap of a set
 SPREAD = 256  # rows of one hot text or bucket that are joined together
-BLOCK = 4096  # n-grams hashed at a time
+BLOCK = 4096  # n-grams hashed or compared at a time
+PART_TEXTS, PART_CHARACTERS = 2048, 1 << 22  # about how much of a class is compared with as much of it in one task
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -282,9 +283,62 @@ def similar_documents(spark: SparkSession, docs: DataFrame, similarity: float =
     )
 
 
+def common_grams(sets: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams every two sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(grams) for grams in sets])
+    _, column, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = held[column] > 1
+    owner, column = owner[several], (np.cumsum(held > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK):
+        here = slice(*np.searchsorted(column, [start, start + BLOCK]))
+        holds = np.zeros((len(sets), BLOCK), np.float32)
+        holds[owner[here], column[here] - start] = 1
+        common += holds @ holds.T
+    return common
+
+
+def count_links(docs: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``representative, n_links``: with how many other representatives of its class each one is similar.
+
+    ``classes`` comes from ``similar_documents`` and must be stored. Every two representatives of a class are compared. Pairs
+    never become rows: a large class is dealt into parts, and a task counts the links between two of them.
+    """
+    heads = classes.where("doc_id = representative").select("doc_id", "class_id")
+    several = heads.groupBy("class_id").agg(F.count("*").alias("n")).where("n > 1").select("class_id")
+    texts = docs.select("doc_id", "text").join(heads.join(several, "class_id"), "doc_id")
+    texts = texts.groupBy("class_id", "doc_id").agg(F.max("text").alias("text"))
+    parts = F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum(F.length("text")) / PART_CHARACTERS))
+    placed = texts.join(texts.groupBy("class_id").agg(parts.alias("parts")), "class_id").select(
+        "class_id", "doc_id", "text", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"),
+    )
+
+    def count(block: pd.DataFrame) -> pd.DataFrame:
+        sets = [ngram_set(text) for text in block["text"]]
+        sizes, part, other = np.array([len(grams) for grams in sets]), block["part"].to_numpy(), block["other"].to_numpy()
+        common = common_grams(sets)
+        alike = common >= (similarity - 1e-12) * (sizes[:, None] + sizes - common)
+        alike &= part[:, None] == other
+        np.fill_diagonal(alike, False)
+        return pd.DataFrame({"representative": block["doc_id"], "n_links": alike.sum(axis=1)})
+
+    pair = [F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")]
+    counted = placed.groupBy("class_id", *pair).applyInPandas(count, "representative long, n_links long")
+    return counted.groupBy("representative").agg(F.sum("n_links").alias("n_links"))
+
+
 def join_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes of similar documents over the whole ``documents`` table."""
-    return similar_documents(spark, read_corpus(spark, data_dir, "documents"))
+    """Classes of similar documents over the whole ``documents`` table, and to how many other texts each one is similar.
+
+    ``links`` are those that hold a class together; ``n_links`` counts all, each different text once.
+    """
+    docs = read_corpus(spark, data_dir, "documents")
+    classes = write_table(similar_documents(spark, docs), new_run_folder(spark, "document-classes"))
+    counted = classes.join(count_links(docs, classes), "representative", "left")
+    return counted.select(*classes.columns, F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -199,6 +199,26 @@ def test_links_are_verified_and_hold_each_class_together(spark):
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(joined))
 
 
+def test_every_link_between_different_texts_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART_TEXTS", 10)  # so that the large class is compared in parts
+    random = np.random.default_rng(5)
+    docs = []
+    for copies in (35, 4, 1):
+        words = [f"w{i}" for i in random.integers(0, 3000, 200)]  # made-up words
+        for _ in range(copies):
+            copy = list(words)
+            for at in random.integers(0, 200, int(random.integers(0, 6))):
+                copy[at] = f"changed{random.integers(0, 50)}"
+            docs.append(" ".join(copy))
+    docs += [docs[0], docs[3].upper(), None, "two words"]
+    spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r.n_links for r in near_copies.join_documents(spark, str(tmp_path)).collect()}
+    sets = [frozenset(near_copies.ngram_set(text)) for text in docs]
+    alike = lambda a, b: a != b and len(a & b) >= 0.8 * len(a | b)
+    assert found == {i: sum(alike(a, b) for b in set(sets)) for i, a in enumerate(sets)}
+    assert max(found.values()) > 20
+
+
 def test_stages_tell_rows_apart_that_share_or_lack_an_id(spark, tmp_path):
     random = np.random.default_rng(6)
     text = lambda n: " ".join(f"w{i}" for i in random.integers(0, 5000, n))  # made-up words
