@@ -34,6 +34,16 @@ def test_dedup_keeps_smallest_id_and_compares_raw_text(spark):
     assert groups == {1: (2, [2]), 4: (2, [5])}
 
 
+def test_folds_leave_rows_in_place_and_split_equal_keys(spark):
+    rows = spark.range(103, numPartitions=4).select((F.col("id") * 7 - 300).alias("id"), F.spark_partition_id().alias("part"))
+    folded = assign_folds(rows, "id", 10).select("*", F.spark_partition_id().alias("now")).orderBy("id").collect()
+    assert [r.fold for r in folded] == sorted([*range(10)] * 10 + [0, 1, 2])
+    assert all(r.part == r.now for r in folded)
+    odd = spark.createDataFrame([(5,)] * 15 + [(7,)] * 8, "id long")
+    sizes = {r.fold: r["count"] for r in assign_folds(odd, "id", 10).groupBy("fold").count().collect()}
+    assert [sizes[f] for f in range(10)] == [3, 3, 3] + [2] * 7
+
+
 def test_percentile_fences_and_filter(spark):
     df = spark.createDataFrame([(float(v),) for v in list(range(1, 11)) + [100]] + [(None,)], "v double")
     fences = fence_dict(percentile_fences(df, ["v"]))
