@@ -34,6 +34,16 @@ def test_dedup_keeps_smallest_id_and_compares_raw_text(spark):
     assert groups == {1: (2, [2]), 4: (2, [5])}
 
 
+def test_rows_without_a_copy_stay_in_their_partition(spark):
+    rows = spark.range(400, numPartitions=4).select(
+        "id", F.when(F.col("id") % 2 == 0, F.col("id")).alias("n"), F.lit(0.0).alias("x"), F.spark_partition_id().alias("part")
+    )
+    copies = rows.where("id IN (1, 3, 8)").select((F.col("id") + 1000).alias("id"), "n", F.lit(-0.0).alias("x"), F.lit(0).alias("part"))
+    found = dedup_rows(rows.union(copies).localCheckpoint(), "id").select("*", F.spark_partition_id().alias("now")).collect()
+    assert sorted(r.id for r in found) == sorted([*range(0, 100, 2), 1, *(i for i in range(100, 400) if i % 2 == 0), 101, 201, 301])
+    assert all(r.part == r.now for r in found if r.n is not None and r.n != 8)
+
+
 def test_folds_leave_rows_in_place_and_split_equal_keys(spark):
     rows = spark.range(103, numPartitions=4).select((F.col("id") * 7 - 300).alias("id"), F.spark_partition_id().alias("part"))
     folded = assign_folds(rows, "id", 10).select("*", F.spark_partition_id().alias("now")).orderBy("id").collect()
