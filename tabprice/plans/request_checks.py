@@ -14,6 +14,11 @@ from tabprice.functions.parse import is_number_text, parse_date_strict, parse_nu
 from tabprice.operators.validate import first_failure
 
 _HUGE = 1e18  # doubles this large have no fractional part
+# Plain texts of multiples of 1 and of 0.1, which need no arithmetic.
+_PLAIN = {
+    1: r"^ *[+-]?([0-9]{1,18}([.]0{0,18})?|[.]0{1,18}) *\z",
+    10: r"^ *[+-]?([0-9]{1,18}([.][0-9]?0{0,17})?|[.][0-9]0{0,17}) *\z",
+}
 
 
 def _empty(field: str) -> Column:
@@ -24,6 +29,11 @@ def _number(field: str) -> Column:
     return parse_number(field)
 
 
+def _negative(field: str) -> Column:
+    """Below zero; only a text with a minus sign has to be read as a number."""
+    return F.col(field).contains("-") & (_number(field) < 0)
+
+
 def _decimal(field: str) -> Column:
     return F.when(is_number_text(F.col(field)), F.trim(F.col(field)).try_cast("decimal(38,18)"))
 
@@ -34,7 +44,8 @@ def _multiple_of(field: str, step_scale: int) -> Column:
     # The decimal is rounded to 18 places, so it must still be the same number: 1e-30 is no multiple of 0.1.
     whole = ((dec * F.lit(step_scale)) % 1 == 0) & (dec.cast("double") == _number(field))
     huge = F.abs(_number(field)) >= F.lit(_HUGE)
-    return is_number_text(F.col(field)) & F.coalesce(whole, huge, F.lit(False))
+    exact = is_number_text(F.col(field)) & F.coalesce(whole, huge, F.lit(False))
+    return F.when(F.col(field).rlike(_PLAIN[step_scale]), F.lit(True)).otherwise(exact)
 
 
 def field_reason() -> Column:
@@ -48,10 +59,10 @@ def field_reason() -> Column:
     for field, kind in [("hand", 1), ("capacity_engine", 10), ("km", 10)]:
         code = "whole" if kind == 1 else "step"
         checks.append((f"{field}:{code}", ~_empty(field) & ~_multiple_of(field, kind)))
-        checks.append((f"{field}:min", ~_empty(field) & (_number(field) < 0)))
+        checks.append((f"{field}:min", ~_empty(field) & _negative(field)))
     checks.append(("test:date", ~_empty("test") & parse_date_strict("test").isNull()))
     checks.append(("pic_num:whole", ~_empty("pic_num") & ~_multiple_of("pic_num", 1)))
-    checks.append(("pic_num:min", ~_empty("pic_num") & (_number("pic_num") < 0)))
+    checks.append(("pic_num:min", ~_empty("pic_num") & _negative("pic_num")))
     return first_failure(checks)
 
 
@@ -65,7 +76,7 @@ def range_reason() -> Column:
     year = _range_value("year")
     checks = [("year:range", (year < 1980) | (year > 2024))]
     for field in ["km", "capacity_engine", "hand", "pic_num"]:
-        checks.append((f"{field}:min", _range_value(field) < 0))
+        checks.append((f"{field}:min", _negative(field)))
     return first_failure(checks)
 
 

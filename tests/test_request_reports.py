@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tabprice.plans import request_checks
 from tabprice.plans import request_reports as R
 from tests.conftest import assert_same_rows, run_duckdb, sf_dir
 
@@ -26,3 +27,12 @@ CASES = [
 def test_matches_sql(spark, job, sql, scale):
     folder = sf_dir(scale) if scale != "odd" else sf_dir("0.001").replace("sf0.001", "odd")
     assert_same_rows(job(spark, folder), run_duckdb(sql, folder))
+
+
+def test_plain_multiples_are_told_without_arithmetic_as_with_it(spark, monkeypatch):
+    texts = ["5", " 5 ", "-0", "+.0", "5.", ".5", "1.50", "1.55", "1e1", "1e-1", "-1.0", "x", "", " ", None, "0.0000001", "5\n", "9" * 18, "9" * 400]
+    rows = spark.createDataFrame([(t,) for t in texts], "km string")
+    judged = lambda: [tuple(r) for r in rows.select(*[request_checks._multiple_of("km", s) for s in (1, 10)]).collect()]
+    found = judged()
+    monkeypatch.setattr(request_checks, "_PLAIN", {1: "^never$", 10: "^never$"})
+    assert found == judged() and found[:5] == [(True, True)] * 5 and found[5:8] == [(False, True), (False, True), (False, False)]
