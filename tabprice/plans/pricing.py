@@ -6,6 +6,8 @@ once per job. Predictions are written as Parquet under the work folder and read
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,14 +114,15 @@ def rehearse_restart(spark: SparkSession, model: PipelineModel, source: str, fol
     how often, and what the other one wrote. Raises ``RuntimeError`` if they differ or a request was written twice.
     """
     stopped, whole = f"{folder}/stopped", f"{folder}/whole"
+    files = math.ceil(len(spark.read.parquet(source).inputFiles()) / PORTIONS)  # of one batch
     restarted = lambda one_batch: run_scoring_stream(
-        spark, model, source, f"{stopped}/out", f"{stopped}/checkpoint", as_of, 1, one_batch
+        spark, model, source, f"{stopped}/out", f"{stopped}/checkpoint", as_of, files, one_batch
     )
     restarted(True)
     restarted(True)
     set_last_commit_aside(spark, f"{stopped}/checkpoint")
     restarted(False)
-    run_scoring_stream(spark, model, source, f"{whole}/out", f"{whole}/checkpoint", as_of, 1)
+    run_scoring_stream(spark, model, source, f"{whole}/out", f"{whole}/checkpoint", as_of, files)
     written = spark.read.parquet(f"{stopped}/out").groupBy("request_id").agg(
         F.first(F.struct("predicted_price", "status", "reason")).alias("row"), F.count("*").alias("n_written")
     )

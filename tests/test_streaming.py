@@ -14,7 +14,12 @@ from tabprice.plans import pricing
 from tabprice.plans.scoring import score_requests
 from tabprice.plans.training import load_model
 from tabprice.sources.tables import read_requests
-from tabprice.streaming.request_stream import latest_counts, run_scoring_stream, run_validation_counts_stream, utc_day
+from tabprice.streaming.request_stream import (
+    latest_counts,
+    run_scoring_stream,
+    run_validation_counts_stream,
+    utc_day,
+)
 from tests.conftest import sf_dir
 
 SMALL = sf_dir("0.001")
@@ -135,3 +140,12 @@ def test_streams_read_a_request_table_of_several_files(spark, tmp_path):
     key = lambda r: (r["day"], r["accepted"])
     folder = sorted(stream_validation_counts_by_day(spark, str(tmp_path)).collect(), key=key)
     assert folder and folder == sorted(stream_validation_counts_by_day(spark, SMALL).collect(), key=key)
+
+
+def test_restart_rehearsal_takes_as_many_batches_whatever_the_number_of_files(spark, tmp_path):
+    model = PipelineModel(stages=[SQLTransformer(statement="SELECT *, 1.0 AS prediction FROM __THIS__")])
+    source = str(tmp_path / "requests")
+    read_requests(spark, SMALL).limit(60).repartition(12).write.parquet(source)
+    found = pricing.rehearse_restart(spark, model, source, str(tmp_path / "run"), AS_OF)
+    commits = [f for f in os.listdir(tmp_path / "run/whole/checkpoint/commits") if f.isdigit()]
+    assert len(commits) == pricing.PORTIONS and found.count() > 0
