@@ -30,6 +30,7 @@ def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     executors' disks, as their number grows with the feed.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", True)  # a batch stores its changes alone
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -87,6 +88,11 @@ def utc_day(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(float(_MICROS_PER_DAY))).cast("int"))
 
 
+def write_version(counts: DataFrame, output: str, version: int) -> None:
+    """Write the small table ``counts`` as one file. A shuffle gathers it, so that each of its aggregation states stays in a task of its own."""
+    counts.repartition(1).write.mode("overwrite").parquet(f"{output}/version={version}")
+
+
 def run_validation_counts_stream(
     spark: SparkSession,
     source: str,
@@ -105,12 +111,9 @@ def run_validation_counts_stream(
     )
     counts = rows.groupBy("day", "accepted").agg(F.count(F.lit(1)).alias("n_requests"))
 
-    def publish(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{output}/version={epoch}")
-
     query = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, epoch: write_version(batch, output, epoch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

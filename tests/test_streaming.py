@@ -19,6 +19,7 @@ from tabprice.streaming.request_stream import (
     run_scoring_stream,
     run_validation_counts_stream,
     utc_day,
+    write_version,
 )
 from tests.conftest import sf_dir
 
@@ -142,6 +143,12 @@ def test_streams_read_a_request_table_of_several_files(spark, tmp_path):
     assert folder and folder == sorted(stream_validation_counts_by_day(spark, SMALL).collect(), key=key)
 
 
+def test_gathering_a_version_leaves_its_states_in_their_own_tasks(spark, tmp_path):
+    states = spark.range(4, numPartitions=4).select("id", F.spark_partition_id().alias("task"))
+    write_version(states, str(tmp_path), 0)
+    assert sorted(r.task for r in latest_counts(spark, str(tmp_path)).collect()) == [0, 1, 2, 3]
+
+
 def test_restart_rehearsal_takes_as_many_batches_whatever_the_number_of_files(spark, tmp_path):
     model = PipelineModel(stages=[SQLTransformer(statement="SELECT *, 1.0 AS prediction FROM __THIS__")])
     source = str(tmp_path / "requests")
