@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tabprice.columns import LISTING_SCHEMA
 
+FILE_ROWS = 100_000
 # Field texts read as missing: blank and the usual spellings of "not available" and not-a-number.
 NULL_TOKENS = [
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -73,9 +74,13 @@ def read_csv_export(
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header, quoting where needed and NULL as an empty field."""
+    """Write ``df`` as CSV files with a header, quoting where needed and NULL as an empty field.
+
+    A file whose fields may span lines is read by one task, so none holds more than ``FILE_ROWS`` rows.
+    """
     (
         df.write.option("header", True)
+        .option("maxRecordsPerFile", FILE_ROWS)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")

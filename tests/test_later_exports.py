@@ -12,6 +12,7 @@ from tabprice.plans import later_exports as E
 from tabprice.plans import model_reports as M
 from tabprice.plans.cleaning import clean_listings
 from tabprice.plans.model_store import ModelStore
+from tabprice.sources import csv
 from tabprice.sources.csv import read_csv_export, write_csv_export
 from tabprice.sources.tables import read_listings
 from tests.conftest import assert_same_rows, run_duckdb, sf_dir
@@ -95,3 +96,11 @@ def test_csv_columns_are_found_by_the_header_of_each_file(spark, tmp_path):
     write_csv_export(rows.drop("Km"), f"{folder}/c")
     with pytest.raises(ValueError, match="Km"):
         read_csv_export(spark, f"{folder}/*")
+
+
+def test_long_exports_are_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    rows = read_listings(spark, SMALL).limit(35).coalesce(1).localCheckpoint()
+    write_csv_export(rows, str(tmp_path / "csv"))
+    written = spark.read.text(str(tmp_path / "csv")).select("_metadata.file_path").distinct().count()
+    assert written == 4 and read_csv_export(spark, str(tmp_path / "csv")).count() == 35
