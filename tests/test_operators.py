@@ -234,3 +234,10 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert read_csv_export(spark, str(tmp_path), "a int, b int").collect() == [(2, 1)]
     with pytest.raises(ValueError, match="no column c"):
         read_csv_export(spark, str(tmp_path), "a int, c int")
+
+
+def test_counts_are_ranked_without_a_broadcast(spark):
+    counts = spark.range(2000).select(F.lit("a").alias("g"), F.col("id").alias("value"), F.lit(1).alias("n"))
+    median = quantiles(counts, ["g"], [0.5])
+    assert median.first()["q0"] == 999.5
+    assert "BroadcastExchange" not in median._jdf.queryExecution().executedPlan().toString()
