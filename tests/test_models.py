@@ -228,6 +228,22 @@ def test_grid_search_from_statistics_matches_direct_fits(spark, cleaned, tmp_pat
             assert found[cid, fold][3] == pytest.approx(rmse, rel=1e-3)
 
 
+def test_fold_sums_equal_those_of_each_row(spark, monkeypatch):
+    from tabprice.plans import normal_equations
+
+    rows = [(i % 3, float(i) if i % 4 else None, 10.0 * i, "ab"[i % 2], "xyz"[i % 5] if i % 5 < 3 else None) for i in range(60)]
+    df = spark.createDataFrame(rows, "fold int, u double, Price double, a string, b string").repartition(3)
+    monkeypatch.setattr(normal_equations, "HELD_SUMS", 1)  # a task then holds the sums of one fold at a time
+    index, stats = normal_equations.fold_statistics(df, 3, ["u"], ["a", "b"])
+    expected = np.zeros_like(stats)
+    for fold, u, price, a, b in rows:
+        r = np.zeros(index.size)
+        r[:4] = 1.0, u or 0.0, u is None, price
+        r[index.pos["a", a]] = r[index.pos["b", b]] = 1.0
+        expected[fold] += np.outer(r, r)
+    assert np.allclose(stats, expected, rtol=1e-12)
+
+
 def duality_gap(train, w, l1, l2):
     """How far the objective at ``w`` may be above its minimum, as a share of it, from a feasible point of the dual problem."""
     sxx = train["sxx"] + l2 * np.eye(len(w))
