@@ -34,17 +34,21 @@ def _negative(field: str) -> Column:
     return F.col(field).contains("-") & (_number(field) < 0)
 
 
-def _decimal(field: str) -> Column:
-    return F.when(is_number_text(F.col(field)), F.trim(F.col(field)).try_cast("decimal(38,18)"))
+def _exact_multiple(text: Column, step_scale: int) -> Column:
+    dec = F.when(is_number_text(text), F.trim(text).try_cast("decimal(38,18)"))
+    # The decimal is rounded to 18 places, so it must still be the same number: 1e-30 is no multiple of 0.1.
+    whole = ((dec * F.lit(step_scale)) % 1 == 0) & (dec.cast("double") == parse_number(text))
+    huge = F.abs(parse_number(text)) >= F.lit(_HUGE)
+    return is_number_text(text) & F.coalesce(whole, huge, F.lit(False))
 
 
 def _multiple_of(field: str, step_scale: int) -> Column:
-    """The text is a number and ``value * step_scale`` is whole (``step_scale`` 1: whole, 10: 0.1 steps)."""
-    dec = _decimal(field)
-    # The decimal is rounded to 18 places, so it must still be the same number: 1e-30 is no multiple of 0.1.
-    whole = ((dec * F.lit(step_scale)) % 1 == 0) & (dec.cast("double") == _number(field))
-    huge = F.abs(_number(field)) >= F.lit(_HUGE)
-    exact = is_number_text(F.col(field)) & F.coalesce(whole, huge, F.lit(False))
+    """The text is a number and ``value * step_scale`` is whole (``step_scale`` 1: whole, 10: 0.1 steps).
+
+    Few texts need the decimal arithmetic. As a lambda it stays out of the code compiled for every row, which would
+    otherwise be too long for the JVM to optimise.
+    """
+    exact = F.exists(F.array(field), lambda text: _exact_multiple(text, step_scale))
     return F.when(F.col(field).rlike(_PLAIN[step_scale]), F.lit(True)).otherwise(exact)
 
 

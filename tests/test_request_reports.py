@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from tabprice.columns import REQUEST_FIELDS
 from tabprice.plans import request_checks
 from tabprice.plans import request_reports as R
 from tests.conftest import assert_same_rows, run_duckdb, sf_dir
@@ -36,3 +40,10 @@ def test_plain_multiples_are_told_without_arithmetic_as_with_it(spark, monkeypat
     found = judged()
     monkeypatch.setattr(request_checks, "_PLAIN", {1: "^never$", 10: "^never$"})
     assert found == judged() and found[:5] == [(True, True)] * 5 and found[5:8] == [(False, True), (False, True), (False, False)]
+
+
+def test_form_rules_compile_to_methods_that_the_jvm_optimises(spark, capsys):
+    posts = spark.range(1).select(*[F.col("id").cast("string").alias(field) for field in REQUEST_FIELDS])
+    posts.select(request_checks.request_reason()).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes, default=0) < 8000  # bytes; longer ones are interpreted
