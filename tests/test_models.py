@@ -18,7 +18,7 @@ from tabprice.plans import model_reports as M
 from tabprice.plans import pricing
 from tabprice.plans.features import FeatureState, feature_pipeline, fit_feature_state
 from tabprice.plans.scoring import score_requests
-from tabprice.plans.training import elastic_net, fit_model, load_model, penalty_params
+from tabprice.plans.training import cross_validate, elastic_net, fit_model, fit_on_sums, load_model, penalty_params, with_folds
 from tests.conftest import run_duckdb, sf_dir
 
 SMALL = sf_dir("0.001")
@@ -396,3 +396,11 @@ def test_search_summaries_follow_from_the_fold_errors(spark):
     row = run.model.pipeline.transform(run.cleaned).first()
     dense = row.features.toArray()
     assert row.prediction == pytest.approx(weights[-1] + sum(weights[i] * v for i, v in enumerate(dense)), rel=1e-9)
+
+
+def test_refit_from_sums_equals_the_fit_on_all_rows(spark, cleaned):
+    cv = cross_validate(spark, with_folds(cleaned), [(0, 0.1, 0.5)])
+    found, expected = fit_on_sums(spark, *cv.whole, 0.1, 0.5), fit_model(spark, cleaned, 0.1, 0.5)
+    assert found.state.levels == expected.state.levels and found.state.medians == expected.state.medians
+    assert found.intercept == pytest.approx(expected.intercept, rel=1e-5)
+    assert found.weights() == pytest.approx(expected.weights(), rel=1e-4, abs=1e-3)
